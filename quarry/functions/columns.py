@@ -29,7 +29,10 @@ def split_outside_quotes(line: Column | str, sep: str = ";") -> Column:
     n + 1 fields. Fields keep their quotes; see :func:`unquote`.
     """
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(line, re.escape(sep) + _OUTSIDE_QUOTES, -1)
+    plain = F.split(line, re.escape(sep), -1)
+    quoted = F.split(line, re.escape(sep) + _OUTSIDE_QUOTES, -1)
+    # Most lines hold no quote at all; they skip the quote-aware pattern.
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
 def unquote(value: Column) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import top_k_per_group
+from quarry.sources import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -68,6 +69,29 @@ def worst_routes_per_vehicle_type(history: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("vehicle_type", F.col("rank").cast("int"), "route_short_name", "mean_delay")
 
 
+# Entry points over stored tables: each takes (spark, base folder).
+
+
+def _history(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "delay_history")
+
+
+def delay_by_vehicle_type_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return delay_by_vehicle_type(_history(spark, base))
+
+
+def delay_over_time_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return delay_over_time(_history(spark, base))
+
+
+def history_as_of_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return history_as_of(_history(spark, base))
+
+
+def worst_routes_per_vehicle_type_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return worst_routes_per_vehicle_type(_history(spark, base))
+
+
 # Reference SQL (DuckDB).
 DELAY_BY_VEHICLE_TYPE_SQL = """
 SELECT vehicle_type, avg(avg_delay) AS avg_delay FROM delay_history GROUP BY vehicle_type ORDER BY vehicle_type

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.sources import read_table
 from quarry.functions import year_bucket
 from quarry.operators import top_k, top_k_per_group
 
@@ -145,6 +146,49 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+# Entry points over stored tables: each takes (spark, base folder).
+
+
+def _reviews(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "game_reviews")
+
+
+def top_games_for_platform_year_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return top_games_for_platform_year(_reviews(spark, base))
+
+
+def top_games_per_platform_year_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return top_games_per_platform_year(_reviews(spark, base))
+
+
+def score_phrase_ranges_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return score_phrase_ranges(_reviews(spark, base))
+
+
+def platform_year_stats_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return platform_year_stats(_reviews(spark, base))
+
+
+def platform_year_stats_sql_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return platform_year_stats_sql(spark, _reviews(spark, base))
+
+
+def frequent_platform_reviews_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return frequent_platform_reviews(_reviews(spark, base))
+
+
+def series_scores_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return series_scores(_reviews(spark, base))
+
+
+def series_by_period_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return series_by_period(_reviews(spark, base))
+
+
+def duplicate_reviews_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return duplicate_reviews(_reviews(spark, base))
+
+
 # Reference SQL (DuckDB) for the game jobs.
 TOP_GAMES_FOR_PLATFORM_YEAR_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY score DESC, title, review_id) AS INTEGER) AS rank, title, score

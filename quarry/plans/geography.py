@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import top_k, top_k_per_group
+from quarry.sources import read_table
 
 
 def valid_censuses(population: Column | str) -> Column:
@@ -168,6 +169,56 @@ def largest_cities_per_country(cities: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("country", F.col("rank").cast("int"), "name", "province", "population")
 
 
+# Entry points over stored tables: each takes (spark, base folder).
+
+
+def _countries(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "countries")
+
+
+def _cities(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "cities")
+
+
+def world_population_as_of_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return world_population_as_of(_countries(spark, base))
+
+
+def world_population_series_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return world_population_series(spark, _countries(spark, base))
+
+
+def top_density_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return top_density(_countries(spark, base))
+
+
+def top_urban_share_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return top_urban_share(_countries(spark, base), _cities(spark, base))
+
+
+def population_history_from_tables(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
+    """Census history of one country; without ``name``, of the alphabetically first country."""
+    countries = _countries(spark, base)
+    if name is not None:
+        return population_history(countries, name)
+    first_name = F.broadcast(countries.agg(F.min("name").alias("name")))  # one row
+    return countries.join(first_name, "name", "left_semi").select(
+        "name", F.explode("population").alias("pop_in_years")
+    )
+
+
+def census_positions_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return census_positions(_countries(spark, base))
+
+
+def city_totals_per_country_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return city_totals_per_country(_cities(spark, base))
+
+
+def largest_cities_per_country_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return largest_cities_per_country(_cities(spark, base))
+
+
 # Reference SQL (DuckDB). The as-of census is found with a correlated scan of
 # the unnested array instead of array functions.
 _AS_OF_2010 = """

@@ -21,8 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources import read_table
 from quarry.functions import field, half_up, split_outside_quotes, strict_int
 from quarry.operators import merge_summaries, summarize, top_k_per_group
+from quarry.session import scratch_path
 
 # Zero-based positions of the fields the jobs read.
 PLAYER_ID, WAGE, AGE, WEIGHT, LEAGUE_ID = 0, 11, 12, 15, 16
@@ -41,20 +43,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is NULL for a valid line, otherwise the first that applies of
     'blank', 'short', 'bad_wage', 'bad_age', 'bad_weight', 'no_league'.
     """
-    parsed = lines.where(F.col("byte_offset") != 0).select(
+    split = lines.where(F.col("byte_offset") != 0).select(
         "file_name", "byte_offset", "line", split_outside_quotes("line").alias("fields")
     )
-    typed = parsed.select(
-        "file_name",
-        "byte_offset",
-        "line",
-        F.size("fields").alias("n_fields"),
-        field(F.col("fields"), PLAYER_ID).alias("player_id"),
-        strict_int(field(F.col("fields"), WAGE)).alias("wage"),
-        strict_int(field(F.col("fields"), AGE)).alias("age"),
-        strict_int(field(F.col("fields"), WEIGHT)).alias("weight"),
-        field(F.col("fields"), LEAGUE_ID).alias("league_id"),
+    fields = F.col("fields")
+    parsed = F.struct(
+        F.size(fields).alias("n_fields"),
+        field(fields, PLAYER_ID).alias("player_id"),
+        strict_int(field(fields, WAGE)).alias("wage"),
+        strict_int(field(fields, AGE)).alias("age"),
+        strict_int(field(fields, WEIGHT)).alias("weight"),
+        field(fields, LEAGUE_ID).alias("league_id"),
     )
+    # inline() over a one-element array evaluates the parse once per line and
+    # keeps it there: later filters cannot be pushed back into the parse,
+    # which would otherwise be re-evaluated for every column that reads it.
+    typed = split.select("file_name", "byte_offset", "line", F.inline(F.array(parsed)))
     reason = (
         F.when(F.col("line") == "", "blank")
         .when(F.col("n_fields") < MIN_FIELDS, "short")
@@ -227,6 +231,53 @@ def read_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(f"{base}/player_lines.parquet"), spark.read.parquet(f"{base}/leagues.parquet")
 
 
+# Entry points over stored tables: each takes (spark, base folder).
+
+
+def _lines(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "player_lines")
+
+
+def parse_player_lines_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return parse_player_lines(_lines(spark, base))
+
+
+def player_line_rejects_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return player_line_rejects(_lines(spark, base))
+
+
+def player_file_audit_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return player_file_audit(_lines(spark, base))
+
+
+def league_player_stats_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return league_player_stats(_lines(spark, base))
+
+
+def league_ranking_report_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return league_ranking_report(_lines(spark, base), read_table(spark, base, "leagues"))
+
+
+def league_report_json_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return report_json(league_ranking_report_from_tables(spark, base))
+
+
+def league_distinct_players_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return league_distinct_players(_lines(spark, base))
+
+
+def league_wage_quantiles_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return league_wage_quantiles(_lines(spark, base))
+
+
+def merge_league_summaries_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Summarise each export file, persist the summaries, then merge them."""
+    per_file = league_summaries(parse_player_lines(_lines(spark, base)), by_file=True)
+    path = scratch_path(spark, "league-summaries")
+    per_file.write.mode("overwrite").parquet(path)
+    return merge_league_summaries(spark.read.parquet(path))
+
+
 # Reference SQL (DuckDB) for the valid-line parse: a different route to the
 # same fields, extracting each ;-prefixed field with a regular expression.
 VALID_PLAYERS_SQL = r"""

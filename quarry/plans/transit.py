@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources import read_table
 from quarry.functions import normalize_route_id, snapshot_kind, snapshot_time, vehicle_type
 
 TRIP_UPDATES = "trip_updates"
@@ -316,6 +317,60 @@ def hourly_route_delay(observations: DataFrame) -> DataFrame:
     )
 
 
+# Entry points over stored tables: each takes (spark, base folder).
+
+
+def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_table(spark, base, name)
+
+
+def flatten_trip_updates_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return flatten_trip_updates(_t(spark, base, "feed_entities"))
+
+
+def route_delay_snapshot_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return route_delay_snapshot(
+        _t(spark, base, "routes"), _t(spark, base, "trips"), _t(spark, base, "agency"), _t(spark, base, "feed_entities")
+    )
+
+
+def trip_overlap_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return trip_overlap(_t(spark, base, "trips"), _t(spark, base, "feed_entities"))
+
+
+def trip_overlap_per_snapshot_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return trip_overlap_per_snapshot(_t(spark, base, "trips"), _t(spark, base, "feed_entities"))
+
+
+def latest_trip_update_snapshot_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return latest_trip_update_snapshot(_t(spark, base, "feed_entities"))
+
+
+def snapshot_catalog_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return snapshot_catalog(_t(spark, base, "feed_entities"))
+
+
+def unscheduled_feed_trips_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return unscheduled_feed_trips(_t(spark, base, "trips"), _t(spark, base, "feed_entities"))
+
+
+def unknown_feed_routes_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return unknown_feed_routes(_t(spark, base, "routes"), _t(spark, base, "feed_entities"))
+
+
+def distinct_trips_per_route_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return distinct_trips_per_route(_t(spark, base, "feed_entities"))
+
+
+def route_delay_quantiles_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return route_delay_quantiles(_t(spark, base, "feed_entities"))
+
+
+def dedupe_replayed_snapshots_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct feed rows: a snapshot file landed twice keeps one copy of each row."""
+    return _t(spark, base, "feed_entities").distinct()
+
+
 # Reference SQL (DuckDB). It joins the timetable to the feed literally, trip
 # row by trip row, as the delay job's definition states, and lets the
 # fan-out weigh the routes.
