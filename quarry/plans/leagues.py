@@ -376,3 +376,54 @@ SELECT lc.file_name, CAST(lc.lines AS BIGINT) AS lines, coalesce(hdr.header_ok,
        CAST(coalesce(rejected, 0) AS BIGINT) AS rejected
 FROM lc LEFT JOIN hdr USING (file_name) LEFT JOIN v USING (file_name)
 """
+
+
+def run_league_report(
+    spark: SparkSession,
+    players_path: str,
+    leagues_path: str,
+    stats_path: str,
+    output_path: str,
+    stats_table: str = "league_stats",
+    leagues_table: str = "leagues",
+    max_weight: int = 100,
+    k: int = 3,
+) -> DataFrame:
+    """The league ranking job over files, end to end.
+
+    1. Read the player export files (the first line of each is a header),
+       drop malformed lines and compute per-league stats.
+    2. Write the stats as headerless ``;`` text to ``stats_path``.
+    3. Declare (if absent) the stats and leagues tables over their text.
+    4. Rank, and overwrite ``output_path`` with one JSON Lines file.
+
+    Returns the ranked report read from the declared tables.
+    """
+    from quarry.sources.delimited import write_text_lines
+    from quarry.sources.text import read_lines
+
+    stats = league_player_stats(read_lines(spark, players_path), max_weight)
+    write_text_lines(stats_text(stats), stats_path)
+    report = top_leagues_over_text(spark, stats_path, leagues_path, stats_table, leagues_table, k)
+    write_text_lines(report_json(report), output_path, single_file=True)
+    return report
+
+
+STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players INT"
+LEAGUES_TABLE_SCHEMA = "league_id STRING, league_name STRING, league_level INT"
+
+
+def top_leagues_over_text(
+    spark: SparkSession,
+    stats_path: str,
+    leagues_path: str,
+    stats_table: str = "league_stats",
+    leagues_table: str = "leagues",
+    k: int = 3,
+) -> DataFrame:
+    """The ranking stage alone, over stats and leagues stored as headerless ``;`` text."""
+    from quarry.sources.delimited import declare_delimited_table
+
+    stats = declare_delimited_table(spark, stats_table, STATS_TABLE_SCHEMA, stats_path)
+    leagues = declare_delimited_table(spark, leagues_table, LEAGUES_TABLE_SCHEMA, leagues_path)
+    return top_leagues(stats, leagues, k)

@@ -486,3 +486,46 @@ SELECT route_short_name, avg(delay) AS avg_delay,
 FROM tt JOIN obs o ON tt.route_id = o.route_id
 GROUP BY route_short_name, o.snapshot_time
 """
+
+
+def read_timetable_folder(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """``routes.txt``, ``trips.txt`` and ``agency.txt`` of an extracted timetable, every column a string."""
+    def member(name: str) -> DataFrame:
+        return spark.read.option("header", True).option("escape", '"').csv(f"{path.rstrip('/')}/{name}.txt")
+
+    return {name: member(name) for name in ("routes", "trips", "agency")}
+
+
+def run_route_delay_job(
+    spark: SparkSession,
+    timetable_path: str,
+    snapshot_dir: str,
+    history_path: str,
+    agency_id: str = CITY_AGENCY,
+    run_time: dt.datetime | None = None,
+) -> tuple[DataFrame, int]:
+    """The delay job over files: timetable folder + newest trip-updates snapshot -> history.
+
+    Picks the newest ``trip_updates_*.pb`` by the time in its name (landing
+    time only breaks ties or stands in for an unparseable name), decodes it
+    on an executor, computes the route delays and appends them to the
+    history table (partitioned by run time, created if absent). The run time
+    is fixed once, so every row and every action agree on it.
+
+    Returns the result rows and the number of trip ids the timetable and the
+    snapshot share. Without any snapshot nothing is written.
+    """
+    from quarry.sources.feed import decode_snapshots, decoded_entities, list_snapshots, newest_snapshot_path
+    from quarry.sources.history import append_history
+
+    at = run_time or dt.datetime.now(dt.timezone.utc)
+    timetable = read_timetable_folder(spark, timetable_path)
+    newest = newest_snapshot_path(list_snapshots(spark, snapshot_dir, TRIP_UPDATES)).collect()
+    feed = decoded_entities(decode_snapshots(spark, [row.path for row in newest]))
+    result = route_delay_snapshot(
+        timetable["routes"], timetable["trips"], timetable["agency"], feed, agency_id, run_time=at
+    )
+    common = trip_overlap(timetable["trips"], feed).first().common_trips if newest else 0
+    if newest:
+        append_history(result, history_path)
+    return result, common
