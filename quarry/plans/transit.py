@@ -529,3 +529,31 @@ def run_route_delay_job(
     if newest:
         append_history(result, history_path)
     return result, common
+
+
+def decoded_feed_summary(decoded: DataFrame) -> DataFrame:
+    """One row per decoded trip-update entity: ids, raw route, relationship, stop updates."""
+    from quarry.sources.feed import decoded_entities
+
+    entities = trip_update_rows(decoded_entities(decoded))
+    return entities.select(
+        "file_name",
+        "entity_id",
+        F.col("trip.trip_id").alias("trip_id"),
+        F.col("trip.route_id").alias("route_id"),
+        F.col("trip.schedule_relationship").alias("schedule_relationship"),
+        F.size(F.coalesce("stop_time_update", F.array())).alias("stop_updates"),
+    )
+
+
+TIMETABLE_FROM_ARCHIVE_SQL = """
+SELECT t.route_id, t.trip_id, r.agency_id, nullif(r.route_short_name, '') AS route_short_name
+FROM trips t JOIN routes r ON t.route_id = r.route_id JOIN agency a ON r.agency_id = a.agency_id
+"""
+
+FEED_DECODE_SNAPSHOTS_SQL = """
+SELECT DISTINCT ON (file_name, entity_id) file_name, entity_id, coalesce(trip.trip_id, '') AS trip_id,
+       coalesce(trip.route_id, '') AS route_id, coalesce(trip.schedule_relationship, 0) AS schedule_relationship,
+       CAST(coalesce(len(stop_time_update), 0) AS INTEGER) AS stop_updates
+FROM feed_entities WHERE starts_with(file_name, 'trip_updates_')
+"""
