@@ -557,3 +557,26 @@ SELECT DISTINCT ON (file_name, entity_id) file_name, entity_id, coalesce(trip.tr
        CAST(coalesce(len(stop_time_update), 0) AS INTEGER) AS stop_updates
 FROM feed_entities WHERE starts_with(file_name, 'trip_updates_')
 """
+
+
+def stop_network_components(feed: DataFrame) -> DataFrame:
+    """Stops grouped into connected networks; stops adjacent in a reported trip are linked."""
+    from quarry.operators.components import connected_components
+
+    stops = trip_update_rows(feed).select(F.col("stop_time_update.stop_id").alias("ids")).where(F.col("ids").isNotNull())
+    n = F.size("ids")
+    pairs = stops.select(
+        F.explode(
+            F.arrays_zip(
+                F.slice("ids", 1, F.greatest(n - 1, F.lit(0))).alias("a"),
+                F.slice("ids", 2, F.greatest(n - 1, F.lit(0))).alias("b"),
+            )
+        ).alias("p")
+    ).select("p.a", "p.b")
+    edges = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = stops.select(F.explode("ids").alias("node")).where(F.col("node").isNotNull())
+    return connected_components(edges, nodes).select(F.col("node").alias("stop_id"), "component")
+
+
+def stop_network_components_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return stop_network_components(_t(spark, base, "feed_entities"))
