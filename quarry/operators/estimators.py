@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Rank error of group medians: 1/1000 of a group's rows is ample for a model.
+MEDIAN_ACCURACY = 1000
+
+
 @dataclass(frozen=True)
 class Candidate:
     name: str
@@ -28,7 +32,7 @@ class Candidate:
 
 def _stat(label: str, stat: str) -> Column:
     if stat == "median":
-        return F.percentile_approx(F.col(label).cast("double"), 0.5, 10000).cast("double")
+        return F.percentile_approx(F.col(label).cast("double"), 0.5, MEDIAN_ACCURACY).cast("double")
     return F.avg(label)
 
 
@@ -68,15 +72,42 @@ def choose(
 ) -> Candidate:
     """The candidate with the lowest mean absolute error on the validation rows.
 
+    All candidates are scored in one pass: each distinct (keys, statistic)
+    table is fitted once, joined to the validation rows once, and every
+    candidate's error is one column of a single aggregate.
+
     The first candidate is the baseline; another one replaces it only when
     it is better by more than ``margin`` (relative), so noise in a small
     validation slice does not trade a robust model for a lucky one.
     """
-    errors = []
+    tables: dict[tuple, str] = {}
+    scored = validate
     for candidate in candidates:
-        error = mean_absolute_error(predict(validate, fit(train, candidate, label), "_pred"), label, "_pred")
-        errors.append(float("inf") if error is None else error)
-    best = min(range(len(candidates)), key=lambda i: errors[i])
-    if errors[best] < errors[0] * (1 - margin):
+        for keys in candidate.levels:
+            spec = (tuple(keys), candidate.stat, candidate.min_rows)
+            if spec in tables:
+                continue
+            name = f"_t{len(tables)}"
+            tables[spec] = name
+            table = (
+                train.groupBy(*keys)
+                .agg(_stat(label, candidate.stat).alias(name), F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= candidate.min_rows)
+                .drop("_n")
+            )
+            scored = scored.join(table, list(keys), "left")
+    stats = {stat: f"_all_{stat}" for stat in {c.stat for c in candidates}}
+    overall = train.agg(*[_stat(label, stat).alias(col) for stat, col in stats.items()])
+    # The overall statistics are a single row, so broadcasting them is safe.
+    scored = scored.crossJoin(F.broadcast(overall))
+    errors = []
+    for i, candidate in enumerate(candidates):
+        levels = [F.col(tables[(tuple(k), candidate.stat, candidate.min_rows)]) for k in candidate.levels]
+        prediction = F.coalesce(*levels, F.col(stats[candidate.stat]))
+        errors.append(F.avg(F.abs(F.col(label) - prediction)).alias(f"_e{i}"))
+    row = scored.agg(*errors).first()
+    values = [float("inf") if row[i] is None else row[i] for i in range(len(candidates))]
+    best = min(range(len(candidates)), key=lambda i: values[i])
+    if values[best] < values[0] * (1 - margin):
         return candidates[best]
     return candidates[0]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,11 @@ def delay_forecast(feed: DataFrame, test_start: dt.datetime = FORECAST_TEST_STAR
     Nothing from the test rows' delays is used: models are fitted on earlier
     observations only.
     """
-    obs = delay_observations(feed)
+    # Model selection reads the observations several times; keep them
+    # instead of repeating the deduplicating shuffle of the feed.
+    obs = delay_observations(feed).select(
+        "file_name", "entity_id", "stop_index", "route_id", "hour", "snapshot_time", "delay"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = F.lit(test_start).cast("timestamp")
     train = obs.where(F.col("snapshot_time") < cutoff)
     test = obs.where(F.col("snapshot_time") >= cutoff)
