@@ -196,9 +196,14 @@ def route_delay_history(
     Equals :func:`route_delay_snapshot` computed over each snapshot alone,
     but in one pass: the per-route sums are simply keyed by snapshot too.
     """
+    return delays_per_snapshot(route_weights(routes, trips, agency, agency_id), feed)
+
+
+def delays_per_snapshot(weights: DataFrame, feed: DataFrame) -> DataFrame:
+    """:func:`route_delay_history` with the timetable already reduced to route weights."""
     obs = observations_from_entities(trip_update_entities(feed))
     sums = route_delay_sums(obs, ["snapshot_time"])
-    result = weighted_route_delays(route_weights(routes, trips, agency, agency_id), sums, ["snapshot_time"])
+    result = weighted_route_delays(weights, sums, ["snapshot_time"])
     return result.select("route_short_name", "avg_delay", "vehicle_type", F.col("snapshot_time").alias("timestamp"))
 
 

@@ -8,8 +8,9 @@ exactly, without a shuffle of the lines:
    Arrow batches numbers their bytes relative to the block's first line.
 2. Each block's total bytes come from a JVM aggregate (one row per block);
    a running sum over a file's blocks gives where each block's first line
-   starts. That table has one row per block, so adaptive execution can
-   broadcast it back.
+   starts. Only blocks after a file's first need an entry, and there is at
+   most one per input split: a bound the driver already holds to schedule
+   the scan. So the table is broadcast and the lines are never shuffled.
 
 Line separators are assumed to be a single ``\\n`` byte.
 """
@@ -70,10 +71,10 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     block_first = blocks.select(
-        "file_path", "block_start", F.coalesce(F.sum("block_bytes").over(before), F.lit(0)).alias("first_line")
-    )
-    return relative.join(block_first, ["file_path", "block_start"]).select(
+        "file_path", "block_start", F.sum("block_bytes").over(before).alias("first_line")
+    ).where(F.col("block_start") > 0)
+    return relative.join(F.broadcast(block_first), ["file_path", "block_start"], "left").select(
         F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
-        (F.col("first_line") + F.col("rel_offset")).alias("byte_offset"),
+        (F.coalesce("first_line", F.lit(0)) + F.col("rel_offset")).alias("byte_offset"),
         "line",
     )

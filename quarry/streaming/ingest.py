@@ -32,11 +32,16 @@ def start_snapshot_ingest(
     agency_id: str = transit.CITY_AGENCY,
     available_now: bool = True,
 ):
-    """Start the ingest query; returns the running ``StreamingQuery``."""
+    """Start the ingest query; returns the running ``StreamingQuery``.
+
+    The timetable is reduced to one weight per route once, when the query
+    starts, and checkpointed; batches join that small table instead of
+    rescanning the trips. Restart the query to pick up a new timetable.
+    """
+    weights = transit.route_weights(routes, trips, agency, agency_id).checkpoint()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delays = transit.route_delay_history(routes, trips, agency, batch, agency_id)
-        overwrite_history_partitions(delays, history_path)
+        overwrite_history_partitions(transit.delays_per_snapshot(weights, batch), history_path)
 
     writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
