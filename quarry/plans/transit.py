@@ -36,10 +36,14 @@ def trip_update_rows(feed: DataFrame) -> DataFrame:
 
 
 def _arrival_delays() -> Column:
-    """Per stop update: NULL without arrival, else the arrival delay with unset read as 0."""
+    """Per stop update: NULL without arrival, else the arrival delay with unset read as 0.
+
+    Extracting ``stop_time_update.arrival`` before the lambda lets the Parquet
+    scan read only the arrival fields of the nested array.
+    """
     return F.transform(
-        F.col("stop_time_update"),
-        lambda u: F.when(u["arrival"].isNotNull(), F.coalesce(u["arrival"]["delay"], F.lit(0))),
+        F.col("stop_time_update.arrival"),
+        lambda arrival: F.when(arrival.isNotNull(), F.coalesce(arrival["delay"], F.lit(0))),
     )
 
 
@@ -59,7 +63,10 @@ def trip_update_entities(feed: DataFrame) -> DataFrame:
         F.col("trip.schedule_relationship").alias("schedule_relationship"),
         _arrival_delays().alias("delays"),
     )
-    distinct = pruned.dropDuplicates(["file_name", "entity_id"])
+    # Copies of a row are identical, so the distinct pruned rows are the
+    # distinct entities; grouping on all pruned columns keeps the
+    # deduplication a hash aggregate even though one column is an array.
+    distinct = pruned.distinct()
     return distinct.select(
         "file_name",
         snapshot_time("file_name").alias("snapshot_time"),
@@ -232,10 +239,9 @@ def trip_overlap_per_snapshot(trips: DataFrame, feed: DataFrame) -> DataFrame:
 
 def latest_trip_update_snapshot(feed: DataFrame) -> DataFrame:
     """The newest trip-updates snapshot by name time, with landing time and sizes."""
-    rows = newest_snapshot(feed).select(
-        "file_name", "entity_id", "file_modified", F.size(F.coalesce("stop_time_update", F.array())).alias("n")
-    )
-    distinct = rows.dropDuplicates(["file_name", "entity_id"])
+    updates = F.coalesce(F.col("stop_time_update.stop_sequence"), F.array().cast("array<int>"))
+    rows = newest_snapshot(feed).select("file_name", "entity_id", "file_modified", F.size(updates).alias("n"))
+    distinct = rows.distinct()
     return distinct.groupBy("file_name").agg(
         snapshot_time(F.first("file_name")).alias("snapshot_time"),
         F.max("file_modified").alias("landed"),

@@ -48,13 +48,24 @@ def test_core_jobs_stay_in_the_jvm(t):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
 
 
+def _read_schemas(df) -> list[str]:
+    """The ReadSchema of every file scan in the formatted plan."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [line.split("ReadSchema: ")[1] for line in text.splitlines() if line.startswith("ReadSchema: ")]
+
+
 def test_feed_scan_is_pruned(t):
-    plan = _plan(transit.route_delay_snapshot(t("routes"), t("trips"), t("agency"), t("feed_entities")))
-    feed_scans = [line for line in plan.splitlines() if "feed_entities" in line and "ReadSchema" in line]
-    assert feed_scans
-    for line in feed_scans:
-        schema = line.split("ReadSchema:")[1]
-        assert "vehicle" not in schema and "stop_sequence" not in schema and "departure" not in schema
+    df = transit.route_delay_snapshot(t("routes"), t("trips"), t("agency"), t("feed_entities"))
+    schemas = _read_schemas(df)
+    feed_schemas = [s for s in schemas if "entity_id" in s]
+    assert feed_schemas
+    for schema in feed_schemas:
+        assert "vehicle" not in schema and "stop_sequence" not in schema and "departure" not in schema, schema
+
+
+def test_feed_deduplication_hashes(t):
+    plan = _plan(transit.flatten_trip_updates(t("feed_entities")))
+    assert "SortAggregate" not in plan
 
 
 def test_filters_reach_the_scan(t):
