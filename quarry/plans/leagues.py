@@ -25,6 +25,8 @@ from quarry.sources import read_table
 from quarry.functions import field, half_up, split_outside_quotes, strict_int
 from quarry.operators import merge_summaries, summarize, top_k_per_group
 from quarry.session import scratch_path
+from quarry.sources.delimited import declare_delimited_table, write_text_lines
+from quarry.sources.text import read_lines
 
 # Zero-based positions of the fields the jobs read.
 PLAYER_ID, WAGE, AGE, WEIGHT, LEAGUE_ID = 0, 11, 12, 15, 16
@@ -399,14 +401,9 @@ def run_league_report(
 
     Returns the ranked report read from the declared tables.
     """
-    from quarry.sources.delimited import write_text_lines
-    from quarry.sources.text import read_lines
-
     stats = league_player_stats(read_lines(spark, players_path), max_weight)
     write_text_lines(stats_text(stats), stats_path)
-    report = top_leagues_over_text(spark, stats_path, leagues_path, stats_table, leagues_table, k)
-    write_text_lines(report_json(report), output_path, single_file=True)
-    return report
+    return top_leagues_over_text(spark, stats_path, leagues_path, stats_table, leagues_table, k, output_path)
 
 
 STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players INT"
@@ -420,10 +417,16 @@ def top_leagues_over_text(
     stats_table: str = "league_stats",
     leagues_table: str = "leagues",
     k: int = 3,
+    output_path: str | None = None,
 ) -> DataFrame:
-    """The ranking stage alone, over stats and leagues stored as headerless ``;`` text."""
-    from quarry.sources.delimited import declare_delimited_table
+    """The ranking stage alone, over stats and leagues stored as headerless ``;`` text.
 
+    Both tables are declared only if absent. With ``output_path`` the report
+    also overwrites that folder as one JSON Lines file with explicit nulls.
+    """
     stats = declare_delimited_table(spark, stats_table, STATS_TABLE_SCHEMA, stats_path)
     leagues = declare_delimited_table(spark, leagues_table, LEAGUES_TABLE_SCHEMA, leagues_path)
-    return top_leagues(stats, leagues, k)
+    report = top_leagues(stats, leagues, k)
+    if output_path is not None:
+        write_text_lines(report_json(report), output_path, single_file=True)
+    return report
