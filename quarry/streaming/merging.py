@@ -152,7 +152,12 @@ def trip_reports(feed: DataFrame) -> DataFrame:
 
 
 def start_trip_status(feed_stream: DataFrame, status_path: str, checkpoint: str, available_now: bool = True):
-    """Upsert each trip's newest report into a trip-status table bucketed by trip id."""
+    """Upsert each trip's newest report into a trip-status table bucketed by trip id.
+
+    The table holds one row per distinct trip, so it is bounded by the size
+    of the timetable, not by the volume of the feed; rewriting the buckets a
+    batch touches costs at most one pass over that table.
+    """
     schema = StructType.fromDDL(STATUS_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
