@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the minimum of the node's neighbourhood."""
@@ -56,11 +58,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     repeats allowed); ``nodes`` has column ``node`` and may hold isolated
     nodes, which form their own component.
     """
-    current = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct().checkpoint()
+    current = checkpointed(
+        edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = checkpointed(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

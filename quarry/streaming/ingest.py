@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans import transit
 from quarry.sources.history import overwrite_history_partitions, read_history, replace_history
 from quarry.sources.tables import read_table
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 from quarry.streaming.runner import run_to_completion, table_stream
 
 
@@ -38,7 +38,7 @@ def start_snapshot_ingest(
     starts, and checkpointed; batches join that small table instead of
     rescanning the trips. Restart the query to pick up a new timetable.
     """
-    weights = transit.route_weights(routes, trips, agency, agency_id).checkpoint()
+    weights = checkpointed(transit.route_weights(routes, trips, agency, agency_id))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         overwrite_history_partitions(transit.delays_per_snapshot(weights, batch), history_path)

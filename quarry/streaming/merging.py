@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.plans import transit
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import run_to_completion, table_stream
 
@@ -47,44 +47,50 @@ def start_hourly_route_delay(
 ):
     """Hourly mean arrival delay per feed route by snapshot time, late files included.
 
-    Per batch: per-file partial sums are stored under (hour, batch id); then
-    every hour the batch touched is recomputed from all stored partial sums
-    of that hour, counting each snapshot file once even if it landed twice.
+    Per batch: per-file partial sums are stored under (day, batch id); then
+    every day the batch touched is recomputed from all stored partial sums
+    of that day, counting each snapshot file once even if it landed twice.
+    Day partitions keep the number of folders small while a late file still
+    rewrites only its own day.
     """
     summary_schema = StructType.fromDDL(
-        "file_name string, route_id string, n long, s long, c long, window_start timestamp, batch_id long"
+        "file_name string, window_start timestamp, route_id string, n long, s long, c long, day date, batch_id long"
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         obs = transit.flatten_trip_updates(batch)
-        per_file = obs.groupBy("file_name", F.date_trunc("hour", "snapshot_time").alias("window_start"), "route_id").agg(
+        hour = F.date_trunc("hour", "snapshot_time")
+        per_file = obs.groupBy("file_name", hour.alias("window_start"), "route_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("delay").cast("long")).alias("s"), F.count("delay").alias("c")
         )
-        staged = per_file.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint()
+        staged = checkpointed(
+            per_file.select("*", F.to_date("window_start").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+        )
         if staged.isEmpty():
             return
-        _overwrite_partitions(staged.select(*summary_schema.fieldNames()), summary_path, ["window_start", "batch_id"])
-        touched = staged.select("window_start").distinct()
-        stored = spark.read.schema(summary_schema).parquet(summary_path).join(touched, "window_start", "left_semi")
+        _overwrite_partitions(staged.select(*summary_schema.fieldNames()), summary_path, ["day", "batch_id"])
+        touched = staged.select("day").distinct()
+        stored = spark.read.schema(summary_schema).parquet(summary_path).join(touched, "day", "left_semi")
         hourly = (
             stored.dropDuplicates(["file_name", "window_start", "route_id"])
-            .groupBy("window_start", "route_id")
+            .groupBy("day", "window_start", "route_id")
             .agg(F.sum("n").alias("observations"), F.sum("s").alias("s"), F.sum("c").alias("c"))
             .select(
+                "window_start",
                 "route_id",
                 "observations",
                 F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_delay"),
-                "window_start",
+                "day",
             )
         )
-        _overwrite_partitions(hourly.checkpoint(), output_path, ["window_start"])
+        _overwrite_partitions(checkpointed(hourly), output_path, ["day"])
 
     writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-HOURLY_SCHEMA = "route_id string, observations long, avg_delay double, window_start timestamp"
+HOURLY_SCHEMA = "window_start timestamp, route_id string, observations long, avg_delay double, day date"
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +168,7 @@ def start_trip_status(feed_stream: DataFrame, status_path: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = latest_reports(trip_reports(batch)).withColumn("bucket", _bucket(F.col("trip_id"))).checkpoint()
+        fresh = checkpointed(latest_reports(trip_reports(batch)).withColumn("bucket", _bucket(F.col("trip_id"))))
         if fresh.isEmpty():
             return
         current = _read_if_exists(spark, status_path, schema)
@@ -170,7 +176,7 @@ def start_trip_status(feed_stream: DataFrame, status_path: str, checkpoint: str,
             touched = current.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
             fresh = fresh.unionByName(touched)
         merged = latest_reports(fresh).withColumn("bucket", _bucket(F.col("trip_id")))
-        _overwrite_partitions(merged.checkpoint(), status_path, ["bucket"])
+        _overwrite_partitions(checkpointed(merged), status_path, ["bucket"])
 
     writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
