@@ -4,18 +4,15 @@ archives, protobuf snapshots, CSV, JSON Lines and the history table."""
 from __future__ import annotations
 
 import datetime as dt
-import io
 import json
 import os
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import leagues as L
 from quarry.plans import transit as T
 from quarry.sources import archive, delimited, feed, files, history, text
-from tests.helpers import assert_same
 from tests.test_transit import hand_feed, hand_timetable
 
 

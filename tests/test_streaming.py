@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.plans import dashboard, leagues, transit
 from quarry.sources.history import read_history
 from quarry.streaming import aggregates, ingest, merging
-from quarry.streaming.runner import run_to_completion, table_stream
+from quarry.streaming.runner import run_to_completion
 from tests.helpers import rows
 
 
