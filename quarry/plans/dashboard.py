@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import top_k_per_group
@@ -69,6 +69,25 @@ def worst_routes_per_vehicle_type(history: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("vehicle_type", F.col("rank").cast("int"), "route_short_name", "mean_delay")
 
 
+def route_delay_trend(history: DataFrame) -> DataFrame:
+    """Per route and run: its stored delay, the previous run's, and the change.
+
+    Rows of one route and run are averaged first. The previous run is the
+    route's latest earlier run. Every run holds each route at most about
+    once, so a route's rows grow with the number of runs, evenly across
+    routes: the window per route never meets a hot key.
+    """
+    per_run = history.groupBy("route_short_name", "timestamp").agg(F.avg("avg_delay").alias("avg_delay"))
+    previous = Window.partitionBy("route_short_name").orderBy("timestamp")
+    return per_run.select(
+        "route_short_name",
+        "timestamp",
+        "avg_delay",
+        F.lag("timestamp").over(previous).alias("previous_timestamp"),
+        F.lag("avg_delay").over(previous).alias("previous_avg_delay"),
+    ).withColumn("change", F.col("avg_delay") - F.col("previous_avg_delay"))
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 
@@ -92,6 +111,10 @@ def worst_routes_per_vehicle_type_from_tables(spark: SparkSession, base: str) ->
     return worst_routes_per_vehicle_type(_history(spark, base))
 
 
+def route_delay_trend_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return route_delay_trend(_history(spark, base))
+
+
 # Reference SQL (DuckDB).
 DELAY_BY_VEHICLE_TYPE_SQL = """
 SELECT vehicle_type, avg(avg_delay) AS avg_delay FROM delay_history GROUP BY vehicle_type ORDER BY vehicle_type
@@ -114,3 +137,11 @@ SELECT vehicle_type, CAST(rn AS INTEGER) AS rank, route_short_name, mean_delay F
   FROM (SELECT vehicle_type, route_short_name, avg(avg_delay) AS mean_delay FROM delay_history
         GROUP BY ALL HAVING avg(avg_delay) IS NOT NULL)) WHERE rn <= 5
 """
+
+ROUTE_DELAY_TREND_SQL = """
+SELECT route_short_name, timestamp, avg_delay,
+       lag(timestamp) OVER w AS previous_timestamp, lag(avg_delay) OVER w AS previous_avg_delay,
+       avg_delay - lag(avg_delay) OVER w AS change
+FROM (SELECT route_short_name, timestamp, avg(avg_delay) AS avg_delay FROM delay_history GROUP BY ALL)
+WINDOW w AS (PARTITION BY route_short_name ORDER BY timestamp)
+"""

@@ -233,6 +233,29 @@ def read_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(f"{base}/player_lines.parquet"), spark.read.parquet(f"{base}/leagues.parquet")
 
 
+def league_level_summary(lines: DataFrame, leagues: DataFrame, max_weight: int = 100) -> DataFrame:
+    """Per league level: leagues with players, players, and exact mean wage and age.
+
+    Means are taken over players, not over league means, from the mergeable
+    sums; a league id listed twice on one level counts once.
+    """
+    sums = league_summaries(parse_player_lines(lines), max_weight)
+    levels = leagues.select("league_id", "league_level").distinct()
+    per_level = sums.join(levels, "league_id").groupBy("league_level").agg(
+        F.count(F.lit(1)).alias("leagues"),
+        F.sum("sum_wage").alias("sum_wage"),
+        F.sum("sum_age").alias("sum_age"),
+        F.sum("count_players").alias("players"),
+    )
+    return per_level.select(
+        F.col("league_level").cast("int"),
+        "leagues",
+        "players",
+        half_up("sum_wage", "players").alias("avg_wage"),
+        half_up("sum_age", "players").alias("avg_age"),
+    )
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 
@@ -272,6 +295,10 @@ def league_wage_quantiles_from_tables(spark: SparkSession, base: str) -> DataFra
     return league_wage_quantiles(_lines(spark, base))
 
 
+def league_level_summary_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return league_level_summary(_lines(spark, base), read_table(spark, base, "leagues"))
+
+
 def merge_league_summaries_from_tables(spark: SparkSession, base: str) -> DataFrame:
     """Summarise each export file, persist the summaries, then merge them."""
     per_file = league_summaries(parse_player_lines(_lines(spark, base)), by_file=True)
@@ -354,6 +381,18 @@ SELECT trim(league_id) AS league_id, league_name, CAST(league_level AS INTEGER)
 FROM ranked WHERE rn <= 3
 """
 
+LEAGUE_LEVEL_SUMMARY_SQL = _SUMS_SQL + r"""
+, lv AS (
+  SELECT l.league_level, count(*) AS leagues, sum(sw) AS sw, sum(sa) AS sa, sum(n) AS n
+  FROM sums JOIN (SELECT DISTINCT league_id, league_level FROM leagues) l USING (league_id)
+  GROUP BY l.league_level
+)
+SELECT CAST(league_level AS INTEGER) AS league_level, leagues, CAST(n AS BIGINT) AS players,
+       CAST(sign(sw) * ((abs(sw::HUGEINT) * 200 + n) // (2 * n)) / 100.0 AS DOUBLE) AS avg_wage,
+       CAST(sign(sa) * ((abs(sa::HUGEINT) * 200 + n) // (2 * n)) / 100.0 AS DOUBLE) AS avg_age
+FROM lv
+"""
+
 PLAYER_FILE_AUDIT_SQL = VALID_PLAYERS_SQL + r"""
 , hdr AS (
   SELECT file_name,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources import read_table
 from quarry.functions import normalize_route_id, snapshot_kind, snapshot_time, vehicle_type
+from quarry.operators import top_k_per_group
 from quarry.operators.components import connected_components
 from quarry.sources.feed import decode_snapshots, decoded_entities, list_snapshots, newest_snapshot_path
 from quarry.sources.history import append_history
@@ -568,6 +569,39 @@ FROM feed_entities WHERE starts_with(file_name, 'trip_updates_')
 """
 
 
+def stop_observations(feed: DataFrame) -> DataFrame:
+    """Arrival delays by stop: one row per stop update with a stop id, distinct rows only."""
+    pruned = trip_update_rows(feed).select(
+        "file_name",
+        "entity_id",
+        F.arrays_zip(
+            F.col("stop_time_update.stop_id").alias("stop_id"), _arrival_delays().alias("delay")
+        ).alias("stops"),
+    ).distinct()
+    return pruned.select(
+        snapshot_time("file_name").alias("snapshot_time"), F.explode("stops").alias("u")
+    ).select("snapshot_time", F.col("u.stop_id").alias("stop_id"), F.col("u.delay").alias("delay")).where(
+        F.col("stop_id").isNotNull()
+    )
+
+
+def stop_delay_hotspots(feed: DataFrame, k: int = 5, min_observations: int = 3) -> DataFrame:
+    """The ``k`` stops with the highest mean arrival delay in each hour of the day (UTC).
+
+    Only stops with at least ``min_observations`` delays in that hour compete;
+    ties go to the smaller stop id.
+    """
+    per_stop = (
+        stop_observations(feed)
+        .where(F.col("delay").isNotNull())
+        .groupBy(F.hour("snapshot_time").alias("hour"), "stop_id")
+        .agg(F.count(F.lit(1)).alias("observations"), F.avg("delay").alias("avg_delay"))
+        .where(F.col("observations") >= min_observations)
+    )
+    ranked = top_k_per_group(per_stop, ["hour"], [F.col("avg_delay").desc(), F.col("stop_id").asc()], k)
+    return ranked.select(F.col("hour").cast("int"), F.col("rank").cast("int"), "stop_id", "observations", "avg_delay")
+
+
 def stop_network_components(feed: DataFrame) -> DataFrame:
     """Stops grouped into connected networks; stops adjacent in a reported trip are linked."""
     stops = trip_update_rows(feed).select(F.col("stop_time_update.stop_id").alias("ids")).where(F.col("ids").isNotNull())
@@ -587,3 +621,20 @@ def stop_network_components(feed: DataFrame) -> DataFrame:
 
 def stop_network_components_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return stop_network_components(_t(spark, base, "feed_entities"))
+
+
+def stop_delay_hotspots_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return stop_delay_hotspots(_t(spark, base, "feed_entities"))
+
+STOP_DELAY_HOTSPOTS_SQL = _FLAT + """
+, st AS (
+  SELECT hour(snapshot_time) AS hour, stu[i].stop_id AS stop_id,
+         CASE WHEN stu[i].arrival IS NULL THEN NULL ELSE coalesce(stu[i].arrival.delay, 0) END AS delay
+  FROM (SELECT *, unnest(range(1, len(stu) + 1)) AS i FROM flat WHERE len(stu) > 0)
+), agg AS (
+  SELECT hour, stop_id, count(*) AS observations, avg(delay) AS avg_delay FROM st
+  WHERE stop_id IS NOT NULL AND delay IS NOT NULL GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT CAST(hour AS INTEGER) AS hour, CAST(rn AS INTEGER) AS rank, stop_id, observations, avg_delay FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY avg_delay DESC, stop_id) AS rn FROM agg) WHERE rn <= 5
+"""

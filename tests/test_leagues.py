@@ -36,6 +36,12 @@ def test_report_matches_reference_sql(spark, sf001):
     assert_same(got, duck(sf001, L.LEAGUE_RANKING_REPORT_SQL))
 
 
+def test_level_summary_matches_reference_sql(spark, sf001):
+    leagues = spark.read.parquet(os.path.join(sf001, "leagues.parquet"))
+    got = L.league_level_summary(_lines(spark, sf001), leagues)
+    assert_same(got, duck(sf001, L.LEAGUE_LEVEL_SUMMARY_SQL))
+
+
 def test_audit_matches_reference_sql(spark, sf001):
     got = L.player_file_audit(_lines(spark, sf001))
     assert_same(got, duck(sf001, L.PLAYER_FILE_AUDIT_SQL))

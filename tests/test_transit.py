@@ -52,6 +52,8 @@ def test_route_delay_history_equals_literal_join(tables, sf001):
         (lambda t: D.delay_over_time(t["delay_history"]), D.DELAY_OVER_TIME_SQL),
         (lambda t: D.history_as_of(t["delay_history"]), D.HISTORY_AS_OF_SQL),
         (lambda t: D.worst_routes_per_vehicle_type(t["delay_history"]), D.WORST_ROUTES_PER_VEHICLE_TYPE_SQL),
+        (lambda t: D.route_delay_trend(t["delay_history"]), D.ROUTE_DELAY_TREND_SQL),
+        (lambda t: T.stop_delay_hotspots(t["feed_entities"]), T.STOP_DELAY_HOTSPOTS_SQL),
     ],
 )
 def test_matches_reference_sql(tables, sf001, job, sql):
