@@ -8,6 +8,7 @@ from quarry.functions.columns import (
     snapshot_time,
     split_outside_quotes,
     strict_int,
+    strip_tabs,
     unquote,
     vehicle_type,
     year_bucket,
@@ -21,6 +22,7 @@ __all__ = [
     "snapshot_time",
     "split_outside_quotes",
     "strict_int",
+    "strip_tabs",
     "unquote",
     "vehicle_type",
     "year_bucket",

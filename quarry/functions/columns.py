@@ -107,6 +107,12 @@ def snapshot_kind(file_name: Column | str) -> Column:
     return F.nullif(F.regexp_extract(file_name, _SNAPSHOT_NAME, 1), F.lit(""))
 
 
+def strip_tabs(value: Column | str) -> Column:
+    """The text with every tab removed (as left by key<TAB>value text writers)."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.translate(value, "\t", "")
+
+
 def year_bucket(year: Column | str, width: int = 5) -> Column:
     """Start of the ``width``-year period holding ``year`` (1999 -> 1995 for width 5)."""
     year = F.col(year) if isinstance(year, str) else year

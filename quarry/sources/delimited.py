@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quarry.functions import strip_tabs
+
 
 def declare_delimited_table(
     spark: SparkSession,
@@ -45,3 +47,10 @@ def write_text_lines(lines: DataFrame, path: str, single_file: bool = False) ->
     """
     out = lines.coalesce(1) if single_file else lines
     out.write.mode("overwrite").text(path)
+
+
+def strip_tabs_from_text(spark: SparkSession, source: str, target: str) -> None:
+    """Rewrite text files without tabs, e.g. ``league<TAB>;wage;age;count`` lines of a
+    key/value writer, so a ``;``-delimited table can be declared over them."""
+    lines = spark.read.text(source)
+    write_text_lines(lines.select(strip_tabs("value").alias("value")), target)

@@ -87,6 +87,16 @@ def test_declared_table_types_and_odd_lines(spark, workdir):
     )
 
 
+def test_tabs_stripped_before_declaring_stats(spark, workdir):
+    source, target = os.path.join(workdir, "kv"), os.path.join(workdir, "clean")
+    os.makedirs(source)
+    with open(os.path.join(source, "part-r-00000"), "w", encoding="utf-8") as out:
+        out.write("13\t;1500.50;22.50;2\n7\t;700.00;31.00;1\n")
+    delimited.strip_tabs_from_text(spark, source, target)
+    stats = delimited.declare_delimited_table(spark, "t_stats_tabs", L.STATS_TABLE_SCHEMA, target)
+    assert sorted(tuple(r) for r in stats.collect()) == [("13", 1500.5, 22.5, 2), ("7", 700.0, 31.0, 1)]
+
+
 def _zip(path, members):
     with zipfile.ZipFile(path, "w") as archive_file:
         for name, text_ in members.items():
