@@ -39,16 +39,13 @@ STATS_COLUMNS = ["league_id", "avg_wage", "avg_age", "count_players"]
 REPORT_COLUMNS = ["league_id", "league_name", "league_level", "avg_wage", "avg_age", "count_players"]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line (header excluded) with its typed fields and ``reason``.
-
-    ``reason`` is NULL for a valid line, otherwise the first that applies of
-    'blank', 'short', 'bad_wage', 'bad_age', 'bad_weight', 'no_league'.
-    """
-    split = lines.where(F.col("byte_offset") != 0).select(
-        "file_name", "byte_offset", "line", split_outside_quotes("line").alias("fields")
-    )
+def _classified(lines: DataFrame, with_header: bool) -> DataFrame:
+    source = lines if with_header else lines.where(F.col("byte_offset") != 0)
+    split = source.select("file_name", "byte_offset", "line", split_outside_quotes("line").alias("fields"))
     fields = F.col("fields")
+    header_ok = F.size(fields) >= MIN_FIELDS
+    for index, name in EXPECTED_HEADER.items():
+        header_ok = header_ok & F.coalesce(field(fields, index) == name, F.lit(False))
     parsed = F.struct(
         F.size(fields).alias("n_fields"),
         field(fields, PLAYER_ID).alias("player_id"),
@@ -56,6 +53,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         strict_int(field(fields, AGE)).alias("age"),
         strict_int(field(fields, WEIGHT)).alias("weight"),
         field(fields, LEAGUE_ID).alias("league_id"),
+        *([header_ok.alias("header_ok")] if with_header else []),
     )
     # inline() over a one-element array evaluates the parse once per line and
     # keeps it there: later filters cannot be pushed back into the parse,
@@ -72,6 +70,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every data line (header excluded) with its typed fields and ``reason``.
+
+    ``reason`` is NULL for a valid line, otherwise the first that applies of
+    'blank', 'short', 'bad_wage', 'bad_age', 'bad_weight', 'no_league'.
+    """
+    return _classified(lines, with_header=False)
+
+
 def parse_player_lines(lines: DataFrame) -> DataFrame:
     """Typed player records, one per valid line, whatever the weight."""
     return classify_lines(lines).where(F.col("reason").isNull()).select(
@@ -173,30 +180,22 @@ def report_json(report: DataFrame) -> DataFrame:
 
 
 def player_file_audit(lines: DataFrame, max_weight: int = 100) -> DataFrame:
-    """Per export file: lines read, header check, valid, too-heavy and rejected lines."""
-    header_fields = split_outside_quotes("line")
-    header_ok = F.lit(True)
-    for index, name in EXPECTED_HEADER.items():
-        header_ok = header_ok & F.coalesce(field(header_fields, index) == name, F.lit(False))
-    header_ok = header_ok & (F.size(header_fields) >= MIN_FIELDS)
-    headers = lines.where(F.col("byte_offset") == 0).select("file_name", header_ok.alias("header_ok"))
-
-    data = classify_lines(lines).groupBy("file_name").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
-        F.count(F.when(F.col("reason").isNull() & (F.col("weight") >= max_weight), 1)).alias("heavy"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-    )
-    files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    """Per export file: lines read, header check, valid, too-heavy and rejected lines.
+
+    One scan and one aggregation: every line, the header included, is
+    classified once and the counts are conditional sums per file.
+    """
+    header = F.col("byte_offset") == 0
+    valid = ~header & F.col("reason").isNull()
     return (
-        files.join(headers, "file_name", "left")
-        .join(data, "file_name", "left")
-        .select(
-            "file_name",
-            "lines",
-            F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
-            F.coalesce("valid", F.lit(0)).cast("long").alias("valid"),
-            F.coalesce("heavy", F.lit(0)).cast("long").alias("heavy"),
-            F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+        _classified(lines, with_header=True)
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.max(F.when(header, F.col("header_ok"))), F.lit(False)).alias("header_ok"),
+            F.count(F.when(valid, 1)).alias("valid"),
+            F.count(F.when(valid & (F.col("weight") >= max_weight), 1)).alias("heavy"),
+            F.count(F.when(~header & F.col("reason").isNotNull(), 1)).alias("rejected"),
         )
     )
 
