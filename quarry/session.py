@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,13 +45,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder, its lineage cut, computed once.
+    """``df`` written to the checkpoint folder now, with its lineage cut.
 
-    A reliable checkpoint recomputes its input when it writes it out unless
-    the input is cached, so it is cached for the duration of the write.
+    Writing the checkpoint re-runs only the last stage of ``df``: earlier
+    stages' shuffle outputs are reused, so no cache is needed in between.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
