@@ -47,6 +47,7 @@ def test_score_ranges_sorted_nulls_first(reviews):
 
 
 def test_platform_threshold_counts_all_years(spark):
+    # Reviews made up for the test.
     rows = [(i, "P", 1999, 5.0) for i in range(500)] + [(500, "P", 2000, 7.0)]
     rows += [(1000 + i, "Q", 2001, 1.0) for i in range(500)]
     df = spark.createDataFrame(rows, "review_id long, platform string, release_year int, score double")
@@ -55,6 +56,7 @@ def test_platform_threshold_counts_all_years(spark):
 
 
 def test_series_periods_and_first_match(spark):
+    # Reviews made up for the test.
     rows = [
         (1, "  STAR courier: Iron Valley ", 1999, 8.0),
         (2, "Iron Valley 2", 2000, 6.0),

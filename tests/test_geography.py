@@ -54,6 +54,7 @@ SCHEMA = "code string, name string, area double, population array<struct<year:bi
 
 
 def test_as_of_edge_cases(spark):
+    # Countries and censuses made up for the test.
     rows = [
         ("A", "a", 10.0, [(2011, 7), (2002, 9), (2008, 5)]),
         ("B", "b", 0.0, [(2011, 3)]),
@@ -73,6 +74,7 @@ def test_as_of_edge_cases(spark):
 
 
 def test_as_of_before_first_year_of_series(spark):
+    # Countries and censuses made up for the test.
     rows = [("A", "a", 1.0, [(1900, 5), (1960, 6)]), ("B", "b", 1.0, [(1940, 1), (1945, 2)])]
     df = spark.createDataFrame(rows, SCHEMA)
     series = {r.year: (r.total_population, r.countries) for r in Geo.world_population_series(spark, df).collect()}

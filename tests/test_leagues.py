@@ -58,6 +58,7 @@ def test_summaries_merge_law(spark, sf001):
 
 
 def _hand_lines(spark):
+    # Player export lines made up for the test, one per edge case.
     header = "player_id;a;b;c;d;e;f;g;h;i;j;wage_eur;age;dob;height_cm;weight_kg;league_id;x;y;z"
 
     def row(pid, wage, age, weight, league, name="N"):
@@ -113,6 +114,7 @@ def test_half_up_rounding_is_exact(spark):
 
 
 def test_ties_break_by_league_id(spark):
+    # Made-up league stats and names.
     stats = spark.createDataFrame(
         [("b", 10.0, 20.0, 1), ("a", 10.0, 21.0, 2), ("c", 9.0, 22.0, 3), ("d", 11.0, 23.0, 4), ("e", 5.0, 1.0, 1)],
         "league_id string, avg_wage double, avg_age double, count_players long",

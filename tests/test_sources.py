@@ -17,6 +17,7 @@ from tests.test_transit import hand_feed, hand_timetable
 
 
 def test_text_lines_have_exact_offsets_across_blocks(spark, workdir):
+    # File contents made up for the test.
     contents = {
         "a.csv": ["header;x", "ünïcödé;1", "", "plain;2"] * 30,
         "b.csv": ["h", "x" * 300, "y"],
@@ -71,6 +72,7 @@ def test_league_report_job_over_files(spark, workdir, sf0001):
 
 
 def test_declared_table_types_and_odd_lines(spark, workdir):
+    # League text made up for the test, including malformed lines.
     with open(os.path.join(workdir, "l.txt"), "w", encoding="utf-8") as out:
         out.write('league_id;league_name;league_level\n 7;Seven;1\n8;"Eight";x\n9;Nine;2;extra\n10;Ten\n11;\\N;\\N\n')
     got = delimited.declare_delimited_table(spark, "t_leagues_odd", L.LEAGUES_TABLE_SCHEMA, workdir)
@@ -88,6 +90,7 @@ def test_declared_table_types_and_odd_lines(spark, workdir):
 
 
 def test_tabs_stripped_before_declaring_stats(spark, workdir):
+    # Key/value stats lines made up for the test.
     source, target = os.path.join(workdir, "kv"), os.path.join(workdir, "clean")
     os.makedirs(source)
     with open(os.path.join(source, "part-r-00000"), "w", encoding="utf-8") as out:
@@ -104,6 +107,7 @@ def _zip(path, members):
 
 
 def test_zip_members_unzip_on_executors(spark, workdir):
+    # A timetable archive made up for the test.
     _zip(
         os.path.join(workdir, "gtfs.zip"),
         {

@@ -133,6 +133,7 @@ def hand_feed(spark):
 
 
 def hand_timetable(spark):
+    # A timetable made up for the test.
     routes = spark.createDataFrame(
         [("12", "2", "12"), ("20", "2", "20"), ("21", "2", "20"), ("99", "2", "99"), ("100", "2", "100"),
          ("T1", "2", "T1"), ("30", "2", "30"), ("40", "1", "40")],
@@ -172,6 +173,7 @@ def test_no_trip_update_file_gives_no_rows(spark):
 
 
 def test_history_as_of_ties_prefer_greatest_delay(spark):
+    # History rows made up for the test.
     ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     later = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
     rows = [("a", None, "tram", ts), ("a", 5.0, "tram", ts), ("a", 3.0, "tram", ts), ("a", 9.0, "tram", later),
