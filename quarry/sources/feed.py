@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -71,6 +72,16 @@ _SCHEDULE_RELATIONSHIP = [("SCHEDULED", 0), ("ADDED", 1), ("UNSCHEDULED", 2), ("
 _PACKAGE = "quarry.gtfsrt"
 
 # Decoded entities have the shape of the stored feed table, plus an error column.
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
 _EVENT = StructType([StructField("delay", IntegerType()), StructField("time", LongType())])
 ENTITY_SCHEMA = StructType(
     [
@@ -246,3 +257,18 @@ def decoded_entities(decoded: DataFrame) -> DataFrame:
 def decode_errors(decoded: DataFrame) -> DataFrame:
     """One row per file that failed to decode, with the error."""
     return decoded.where(F.col("error").isNotNull()).select("file_name", "error")
+
+
+def snapshot_file_stream(spark: SparkSession, directory: str, kind: str = "trip_updates",
+                         max_files: int | None = None) -> DataFrame:
+    """Snapshot files landing in ``directory`` as a stream of decoded entity rows.
+
+    Each micro-batch holds whole files (decoded on the executors); files are
+    picked up in landing order and never twice, per the query's checkpoint.
+    Files that fail to decode are dropped from the stream.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", f"{kind}_*.pb")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(directory).select("path", "modificationTime", "content")
+    return decoded_entities(files.mapInArrow(_decode_batches, ENTITY_SCHEMA))

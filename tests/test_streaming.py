@@ -141,3 +141,28 @@ def test_trip_status_late_file_never_replaces_newer(spark, feed, workdir):
         run_to_completion(merging.start_trip_status(_stream(spark, landing, feed.schema), out, ckpt))
     want = merging.latest_reports(merging.trip_reports(feed))
     assert rows(merging.read_trip_status(spark, out).toPandas()) == rows(want.toPandas())
+
+
+def test_ingest_from_landing_folder_of_protobuf_files(spark, sf001, feed, workdir):
+    """Snapshots land as .pb files in three waves; the ingest restarts between waves."""
+    import shutil
+
+    from quarry.sources.feed import snapshot_file_stream
+    from tests.test_sources import _write_snapshots
+
+    routes, trips, agency = (spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("routes", "trips", "agency"))
+    names = sorted(r.file_name for r in transit.trip_update_rows(feed).select("file_name").distinct().collect())[:30]
+    chosen = feed.where(F.col("file_name").isin(names)).dropDuplicates(["file_name", "entity_id"])
+    staged = os.path.join(workdir, "staged")
+    os.makedirs(staged)
+    _write_snapshots([r.asDict(recursive=True) for r in chosen.collect()], staged)
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    hist, ckpt = os.path.join(workdir, "history"), os.path.join(workdir, "ckpt")
+    for wave in (names[:10], names[10:20], names[20:]):
+        for name in wave:
+            shutil.copy(os.path.join(staged, name), os.path.join(landing, name))
+        stream = snapshot_file_stream(spark, landing, max_files=4)
+        run_to_completion(ingest.start_snapshot_ingest(stream, routes, trips, agency, hist, ckpt))
+    want = transit.route_delay_history(routes, trips, agency, chosen)
+    assert rows(read_history(spark, hist).toPandas()) == rows(want.toPandas())
