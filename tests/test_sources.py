@@ -241,3 +241,20 @@ def test_history_partition_overwrite_keeps_other_runs(spark, workdir):
     history.overwrite_history_partitions(spark.createDataFrame([("c", 3.0, "bus", t2)], schema), path)
     got = sorted((r.route_short_name, r.timestamp) for r in history.read_history(spark, path).collect())
     assert got == [("a", t1), ("c", t2)]
+
+
+def test_command_line_route_delays(spark, workdir, capsys):
+    from quarry.__main__ import main
+
+    routes, trips, agency = hand_timetable(spark)
+    tt_dir, snap_dir = os.path.join(workdir, "tt"), os.path.join(workdir, "rt")
+    os.makedirs(tt_dir)
+    os.makedirs(snap_dir)
+    for name, df in (("routes", routes), ("trips", trips), ("agency", agency)):
+        df.toPandas().to_csv(os.path.join(tt_dir, f"{name}.txt"), index=False)
+    _write_snapshots([r.asDict(recursive=True) for r in hand_feed(spark).dropDuplicates(["file_name", "entity_id"]).collect()], snap_dir)
+    hist = os.path.join(workdir, "history")
+    main(["route-delays", tt_dir, snap_dir, hist])
+    assert "shared by timetable and snapshot: 6" in capsys.readouterr().out
+    main(["backfill-history", snap_dir, tt_dir, os.path.join(workdir, "backfill")])
+    assert history.read_history(spark, os.path.join(workdir, "backfill")).select("timestamp").distinct().count() == 2
