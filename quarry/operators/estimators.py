@@ -36,8 +36,8 @@ def _stat(label: str, stat: str) -> Column:
     return F.avg(label)
 
 
-def fit(train: DataFrame, candidate: Candidate, label: str) -> tuple[list[tuple[Sequence[str], DataFrame]], DataFrame]:
-    """Per-level group statistics and the overall statistic (a one-row DataFrame)."""
+def fit(train: DataFrame, candidate: Candidate, label: str) -> tuple[list[tuple[Sequence[str], DataFrame]], float | None]:
+    """Per-level group statistics and the overall statistic (one number)."""
     tables = []
     for i, keys in enumerate(candidate.levels):
         table = (
@@ -47,20 +47,18 @@ def fit(train: DataFrame, candidate: Candidate, label: str) -> tuple[list[tuple[
             .drop("_n")
         )
         tables.append((keys, table))
-    overall = train.agg(_stat(label, candidate.stat).alias("_p_all"))
+    overall = train.agg(_stat(label, candidate.stat)).first()[0]
     return tables, overall
 
 
-def predict(rows: DataFrame, model: tuple[list[tuple[Sequence[str], DataFrame]], DataFrame], out: str) -> DataFrame:
+def predict(rows: DataFrame, model: tuple[list[tuple[Sequence[str], DataFrame]], float | None], out: str) -> DataFrame:
     """``rows`` with a prediction column ``out`` (most specific level that knows the row)."""
     tables, overall = model
     scored = rows
     for keys, table in tables:
         scored = scored.join(table, list(keys), "left")
-    # The overall statistic is a single row, so broadcasting it is safe.
-    scored = scored.crossJoin(F.broadcast(overall))
-    levels = [F.col(f"_p{i}") for i in range(len(tables))] + [F.col("_p_all")]
-    return scored.withColumn(out, F.coalesce(*levels)).drop(*[f"_p{i}" for i in range(len(tables))], "_p_all")
+    levels = [F.col(f"_p{i}") for i in range(len(tables))] + [F.lit(overall).cast("double")]
+    return scored.withColumn(out, F.coalesce(*levels)).drop(*[f"_p{i}" for i in range(len(tables))])
 
 
 def mean_absolute_error(scored: DataFrame, label: str, prediction: str) -> float:
@@ -96,14 +94,12 @@ def choose(
                 .drop("_n")
             )
             scored = scored.join(table, list(keys), "left")
-    stats = {stat: f"_all_{stat}" for stat in {c.stat for c in candidates}}
-    overall = train.agg(*[_stat(label, stat).alias(col) for stat, col in stats.items()])
-    # The overall statistics are a single row, so broadcasting them is safe.
-    scored = scored.crossJoin(F.broadcast(overall))
+    kinds = sorted({c.stat for c in candidates})
+    overall = dict(zip(kinds, train.agg(*[_stat(label, stat) for stat in kinds]).first()))
     errors = []
     for i, candidate in enumerate(candidates):
         levels = [F.col(tables[(tuple(k), candidate.stat, candidate.min_rows)]) for k in candidate.levels]
-        prediction = F.coalesce(*levels, F.col(stats[candidate.stat]))
+        prediction = F.coalesce(*levels, F.lit(overall[candidate.stat]).cast("double"))
         errors.append(F.avg(F.abs(F.col(label) - prediction)).alias(f"_e{i}"))
     row = scored.agg(*errors).first()
     values = [float("inf") if row[i] is None else row[i] for i in range(len(candidates))]

@@ -1,7 +1,7 @@
 """Streaming jobs that merge each batch into a keyed table.
 
 Without a transactional table format, a merge is done partition by
-partition: the table is partitioned by a coarse key (an hour, a hash
+partition: the table is partitioned by a coarse key (a day, a hash
 bucket); a batch reads only the partitions it touches, merges its rows in,
 cuts the lineage with a reliable checkpoint and overwrites just those
 partitions (dynamic partition overwrite). Replaying a batch recomputes the
