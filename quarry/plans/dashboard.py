@@ -31,28 +31,26 @@ def delay_over_time(history: DataFrame) -> DataFrame:
 def history_as_of(history: DataFrame, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per route, the stored row of its latest run at or before ``at``.
 
-    Rows of that run compete by greatest ``avg_delay`` (NULL last); the
-    choice is one ``max`` over a struct, a map-side combinable aggregate.
+    The latest run per route is a hash aggregate over a timestamp; only the
+    rows of that run are kept (one small row per route on the other side of
+    the join), and the few rows left compete by greatest ``avg_delay``
+    (NULL last), then vehicle type.
     """
+    eligible = history.where(F.col("timestamp") <= F.lit(at).cast("timestamp"))
+    latest = eligible.groupBy("route_short_name").agg(F.max("timestamp").alias("timestamp"))
+    rows = eligible.join(latest, ["route_short_name", "timestamp"], "left_semi")
     best = F.max(
         F.struct(
-            F.col("timestamp").alias("ts"),
             F.col("avg_delay").isNotNull().alias("has_delay"),
             F.col("avg_delay").alias("delay"),
             F.col("vehicle_type").alias("vt"),
         )
     )
-    cutoff = F.lit(at).cast("timestamp")
-    return (
-        history.where(F.col("timestamp") <= cutoff)
-        .groupBy("route_short_name")
-        .agg(best.alias("b"))
-        .select(
-            "route_short_name",
-            F.col("b.ts").alias("as_of"),
-            F.col("b.delay").alias("avg_delay"),
-            F.col("b.vt").alias("vehicle_type"),
-        )
+    return rows.groupBy("route_short_name", "timestamp").agg(best.alias("b")).select(
+        "route_short_name",
+        F.col("timestamp").alias("as_of"),
+        F.col("b.delay").alias("avg_delay"),
+        F.col("b.vt").alias("vehicle_type"),
     )
 
 

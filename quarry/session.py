@@ -3,6 +3,7 @@ scratch locations under the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +52,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     stages' shuffle outputs are reused, so no cache is needed in between.
     """
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession, zip_path: str) -> str:
+    """Zip this package's sources to ``zip_path`` and put it on every executor's Python path.
+
+    Needed where the package is not installed on the executors: the
+    snapshot decoder, the archive reader and the text reader run Python
+    there. ``zip_path`` is a file on the machine running the Spark driver;
+    Spark distributes it.
+    """
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(zip_path)
+    return zip_path
