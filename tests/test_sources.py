@@ -258,3 +258,13 @@ def test_command_line_route_delays(spark, workdir, capsys):
     assert "shared by timetable and snapshot: 6" in capsys.readouterr().out
     main(["backfill-history", snap_dir, tt_dir, os.path.join(workdir, "backfill")])
     assert history.read_history(spark, os.path.join(workdir, "backfill")).select("timestamp").distinct().count() == 2
+
+
+def test_ship_package_zips_the_sources(spark, workdir):
+    from quarry.session import ship_package
+
+    path = ship_package(spark, os.path.join(workdir, "quarry.zip"))
+    with zipfile.ZipFile(path) as archive:
+        names = set(archive.namelist())
+    assert {"quarry/__init__.py", "quarry/sources/feed.py", "quarry/sources/archive.py"} <= names
+    assert not any(n.endswith(".pyc") for n in names)
