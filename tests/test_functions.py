@@ -96,3 +96,23 @@ def test_split_matches_csv_module(spark, records):
             continue  # an empty line: one empty field, as a line reader would see it
         assert row.n == len(fields), (lines[i], fields)
         assert [row[f"c{j}"] for j in range(len(fields))] == fields, (lines[i], fields)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(-(10**15), 10**15), st.integers(1, 10**6)),
+        min_size=50,
+        max_size=50,
+    )
+)
+def test_half_up_matches_decimal_rounding(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from quarry.functions import half_up
+
+    df = spark.createDataFrame(pairs, "total long, n long")
+    got = [r[0] for r in df.select(half_up("total", "n")).collect()]
+    for (total, n), value in zip(pairs, got):
+        want = (Decimal(total) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert value == float(want), (total, n, value, want)

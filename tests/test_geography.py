@@ -79,3 +79,33 @@ def test_as_of_before_first_year_of_series(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     series = {r.year: (r.total_population, r.countries) for r in Geo.world_population_series(spark, df).collect()}
     assert series[1950] == (7, 2) and series[1960] == (8, 2)
+
+
+def _brute_force_series(countries, first=1950, last=2016):
+    out = {}
+    for year in range(first, last + 1):
+        values = []
+        for _, _, _, censuses in countries:
+            eligible = [(y, v) for y, v in (censuses or []) if y is not None and v is not None and y <= year]
+            if eligible:
+                values.append(max(eligible)[1])
+        out[year] = (sum(values) if values else None, len(values))
+    return out
+
+
+def test_series_matches_brute_force_on_random_censuses(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(60):
+        years = rng.sample(range(1900, 2030), rng.randint(0, 6))
+        censuses = [(y, rng.randint(0, 10**9)) for y in years]
+        if censuses and rng.random() < 0.2:
+            censuses.append((None, 5))
+        if censuses and rng.random() < 0.2:
+            censuses.append((rng.randint(1900, 2030), None))
+        rows.append((f"C{i}", f"c{i}", 1.0, censuses if rng.random() > 0.1 else None))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.year: (r.total_population, r.countries) for r in Geo.world_population_series(spark, df).collect()}
+    assert got == _brute_force_series(rows)
