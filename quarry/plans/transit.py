@@ -28,11 +28,10 @@ from quarry.operators.components import connected_components
 from quarry.sources.feed import decode_snapshots, decoded_entities, list_snapshots, newest_snapshot_path
 from quarry.sources.history import append_history
 
+# File-name kind of trip-update snapshots, and the agency id of the city operator.
 TRIP_UPDATES = "trip_updates"
 CITY_AGENCY = "2"
 
-HISTORY_COLUMNS = ["route_short_name", "avg_delay", "vehicle_type", "timestamp"]
-
 
 def trip_update_rows(feed: DataFrame) -> DataFrame:
     """Rows of trip-updates snapshot files only (vehicle positions are ignored)."""
@@ -332,6 +331,109 @@ def hourly_route_delay(observations: DataFrame) -> DataFrame:
     )
 
 
+def stop_observations(feed: DataFrame) -> DataFrame:
+    """Arrival delays by stop: one row per stop update with a stop id, distinct rows only."""
+    pruned = trip_update_rows(feed).select(
+        "file_name",
+        "entity_id",
+        F.arrays_zip(
+            F.col("stop_time_update.stop_id").alias("stop_id"), _arrival_delays().alias("delay")
+        ).alias("stops"),
+    ).distinct()
+    return pruned.select(
+        snapshot_time("file_name").alias("snapshot_time"), F.explode("stops").alias("u")
+    ).select("snapshot_time", F.col("u.stop_id").alias("stop_id"), F.col("u.delay").alias("delay")).where(
+        F.col("stop_id").isNotNull()
+    )
+
+
+def stop_delay_hotspots(feed: DataFrame, k: int = 5, min_observations: int = 3) -> DataFrame:
+    """The ``k`` stops with the highest mean arrival delay in each hour of the day (UTC).
+
+    Only stops with at least ``min_observations`` delays in that hour compete;
+    ties go to the smaller stop id.
+    """
+    per_stop = (
+        stop_observations(feed)
+        .where(F.col("delay").isNotNull())
+        .groupBy(F.hour("snapshot_time").alias("hour"), "stop_id")
+        .agg(F.count(F.lit(1)).alias("observations"), F.avg("delay").alias("avg_delay"))
+        .where(F.col("observations") >= min_observations)
+    )
+    ranked = top_k_per_group(per_stop, ["hour"], [F.col("avg_delay").desc(), F.col("stop_id").asc()], k)
+    return ranked.select(F.col("hour").cast("int"), F.col("rank").cast("int"), "stop_id", "observations", "avg_delay")
+
+
+def stop_network_components(feed: DataFrame) -> DataFrame:
+    """Stops grouped into connected networks; stops adjacent in a reported trip are linked."""
+    stops = trip_update_rows(feed).select(F.col("stop_time_update.stop_id").alias("ids")).where(F.col("ids").isNotNull())
+    n = F.size("ids")
+    pairs = stops.select(
+        F.explode(
+            F.arrays_zip(
+                F.slice("ids", 1, F.greatest(n - 1, F.lit(0))).alias("a"),
+                F.slice("ids", 2, F.greatest(n - 1, F.lit(0))).alias("b"),
+            )
+        ).alias("p")
+    ).select("p.a", "p.b")
+    edges = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = stops.select(F.explode("ids").alias("node")).where(F.col("node").isNotNull())
+    return connected_components(edges, nodes).select(F.col("node").alias("stop_id"), "component")
+
+
+def read_timetable_folder(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """``routes.txt``, ``trips.txt`` and ``agency.txt`` of an extracted timetable, every column a string."""
+    def member(name: str) -> DataFrame:
+        return spark.read.option("header", True).option("escape", '"').csv(f"{path.rstrip('/')}/{name}.txt")
+
+    return {name: member(name) for name in ("routes", "trips", "agency")}
+
+
+def run_route_delay_job(
+    spark: SparkSession,
+    timetable_path: str,
+    snapshot_dir: str,
+    history_path: str,
+    agency_id: str = CITY_AGENCY,
+    run_time: dt.datetime | None = None,
+) -> tuple[DataFrame, int]:
+    """The delay job over files: timetable folder + newest trip-updates snapshot -> history.
+
+    Picks the newest ``trip_updates_*.pb`` by the time in its name (landing
+    time only breaks ties or stands in for an unparseable name), decodes it
+    on an executor, computes the route delays and appends them to the
+    history table (partitioned by run time, created if absent). The run time
+    is fixed once, so every row and every action agree on it.
+
+    Returns the result rows and the number of trip ids the timetable and the
+    snapshot share. Without any snapshot nothing is written.
+    """
+    at = run_time or dt.datetime.now(dt.timezone.utc)
+    timetable = read_timetable_folder(spark, timetable_path)
+    newest = newest_snapshot_path(list_snapshots(spark, snapshot_dir, TRIP_UPDATES)).collect()
+    feed = decoded_entities(decode_snapshots(spark, [row.path for row in newest]))
+    result = route_delay_snapshot(
+        timetable["routes"], timetable["trips"], timetable["agency"], feed, agency_id, run_time=at
+    )
+    common = trip_overlap(timetable["trips"], feed).first().common_trips if newest else 0
+    if newest:
+        append_history(result, history_path)
+    return result, common
+
+
+def decoded_feed_summary(decoded: DataFrame) -> DataFrame:
+    """One row per decoded trip-update entity: ids, raw route, relationship, stop updates."""
+    entities = trip_update_rows(decoded_entities(decoded))
+    return entities.select(
+        "file_name",
+        "entity_id",
+        F.col("trip.trip_id").alias("trip_id"),
+        F.col("trip.route_id").alias("route_id"),
+        F.col("trip.schedule_relationship").alias("schedule_relationship"),
+        F.size(F.coalesce("stop_time_update", F.array())).alias("stop_updates"),
+    )
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 
@@ -386,9 +488,17 @@ def dedupe_replayed_snapshots_from_tables(spark: SparkSession, base: str) -> Dat
     return _t(spark, base, "feed_entities").distinct()
 
 
+def stop_network_components_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return stop_network_components(_t(spark, base, "feed_entities"))
+
+
+def stop_delay_hotspots_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return stop_delay_hotspots(_t(spark, base, "feed_entities"))
+
+
 # Reference SQL (DuckDB). It joins the timetable to the feed literally, trip
-# row by trip row, as the delay job's definition states, and lets the
-# fan-out weigh the routes.
+# row by trip row, as the delay job's definition states, and lets the fan-out
+# weigh the routes.
 _FLAT = r"""
 WITH ent AS (
   SELECT DISTINCT ON (file_name, entity_id) * FROM feed_entities WHERE starts_with(file_name, 'trip_updates_')
@@ -414,15 +524,15 @@ WITH ent AS (
 )
 """
 
+_NEWEST = _FLAT + """
+, newest AS (SELECT file_name FROM flat ORDER BY snapshot_time DESC, file_name DESC LIMIT 1)
+"""
+
 FLATTEN_TRIP_UPDATES_SQL = _FLAT + """
 SELECT file_name, snapshot_time, entity_id, stop_index, route_id, trip_id, schedule_relationship,
        CAST(delay AS INTEGER) AS delay FROM obs
 """
 
-_NEWEST = _FLAT + """
-, newest AS (SELECT file_name FROM flat ORDER BY snapshot_time DESC, file_name DESC LIMIT 1)
-"""
-
 ROUTE_DELAY_SNAPSHOT_SQL = _NEWEST + """
 , tt AS (
   SELECT r.route_id, r.route_short_name FROM routes r JOIN trips t ON r.route_id = t.route_id
@@ -502,60 +612,6 @@ FROM tt JOIN obs o ON tt.route_id = o.route_id
 GROUP BY route_short_name, o.snapshot_time
 """
 
-
-def read_timetable_folder(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """``routes.txt``, ``trips.txt`` and ``agency.txt`` of an extracted timetable, every column a string."""
-    def member(name: str) -> DataFrame:
-        return spark.read.option("header", True).option("escape", '"').csv(f"{path.rstrip('/')}/{name}.txt")
-
-    return {name: member(name) for name in ("routes", "trips", "agency")}
-
-
-def run_route_delay_job(
-    spark: SparkSession,
-    timetable_path: str,
-    snapshot_dir: str,
-    history_path: str,
-    agency_id: str = CITY_AGENCY,
-    run_time: dt.datetime | None = None,
-) -> tuple[DataFrame, int]:
-    """The delay job over files: timetable folder + newest trip-updates snapshot -> history.
-
-    Picks the newest ``trip_updates_*.pb`` by the time in its name (landing
-    time only breaks ties or stands in for an unparseable name), decodes it
-    on an executor, computes the route delays and appends them to the
-    history table (partitioned by run time, created if absent). The run time
-    is fixed once, so every row and every action agree on it.
-
-    Returns the result rows and the number of trip ids the timetable and the
-    snapshot share. Without any snapshot nothing is written.
-    """
-    at = run_time or dt.datetime.now(dt.timezone.utc)
-    timetable = read_timetable_folder(spark, timetable_path)
-    newest = newest_snapshot_path(list_snapshots(spark, snapshot_dir, TRIP_UPDATES)).collect()
-    feed = decoded_entities(decode_snapshots(spark, [row.path for row in newest]))
-    result = route_delay_snapshot(
-        timetable["routes"], timetable["trips"], timetable["agency"], feed, agency_id, run_time=at
-    )
-    common = trip_overlap(timetable["trips"], feed).first().common_trips if newest else 0
-    if newest:
-        append_history(result, history_path)
-    return result, common
-
-
-def decoded_feed_summary(decoded: DataFrame) -> DataFrame:
-    """One row per decoded trip-update entity: ids, raw route, relationship, stop updates."""
-    entities = trip_update_rows(decoded_entities(decoded))
-    return entities.select(
-        "file_name",
-        "entity_id",
-        F.col("trip.trip_id").alias("trip_id"),
-        F.col("trip.route_id").alias("route_id"),
-        F.col("trip.schedule_relationship").alias("schedule_relationship"),
-        F.size(F.coalesce("stop_time_update", F.array())).alias("stop_updates"),
-    )
-
-
 TIMETABLE_FROM_ARCHIVE_SQL = """
 SELECT t.route_id, t.trip_id, r.agency_id, nullif(r.route_short_name, '') AS route_short_name
 FROM trips t JOIN routes r ON t.route_id = r.route_id JOIN agency a ON r.agency_id = a.agency_id
@@ -568,64 +624,6 @@ SELECT DISTINCT ON (file_name, entity_id) file_name, entity_id, coalesce(trip.tr
 FROM feed_entities WHERE starts_with(file_name, 'trip_updates_')
 """
 
-
-def stop_observations(feed: DataFrame) -> DataFrame:
-    """Arrival delays by stop: one row per stop update with a stop id, distinct rows only."""
-    pruned = trip_update_rows(feed).select(
-        "file_name",
-        "entity_id",
-        F.arrays_zip(
-            F.col("stop_time_update.stop_id").alias("stop_id"), _arrival_delays().alias("delay")
-        ).alias("stops"),
-    ).distinct()
-    return pruned.select(
-        snapshot_time("file_name").alias("snapshot_time"), F.explode("stops").alias("u")
-    ).select("snapshot_time", F.col("u.stop_id").alias("stop_id"), F.col("u.delay").alias("delay")).where(
-        F.col("stop_id").isNotNull()
-    )
-
-
-def stop_delay_hotspots(feed: DataFrame, k: int = 5, min_observations: int = 3) -> DataFrame:
-    """The ``k`` stops with the highest mean arrival delay in each hour of the day (UTC).
-
-    Only stops with at least ``min_observations`` delays in that hour compete;
-    ties go to the smaller stop id.
-    """
-    per_stop = (
-        stop_observations(feed)
-        .where(F.col("delay").isNotNull())
-        .groupBy(F.hour("snapshot_time").alias("hour"), "stop_id")
-        .agg(F.count(F.lit(1)).alias("observations"), F.avg("delay").alias("avg_delay"))
-        .where(F.col("observations") >= min_observations)
-    )
-    ranked = top_k_per_group(per_stop, ["hour"], [F.col("avg_delay").desc(), F.col("stop_id").asc()], k)
-    return ranked.select(F.col("hour").cast("int"), F.col("rank").cast("int"), "stop_id", "observations", "avg_delay")
-
-
-def stop_network_components(feed: DataFrame) -> DataFrame:
-    """Stops grouped into connected networks; stops adjacent in a reported trip are linked."""
-    stops = trip_update_rows(feed).select(F.col("stop_time_update.stop_id").alias("ids")).where(F.col("ids").isNotNull())
-    n = F.size("ids")
-    pairs = stops.select(
-        F.explode(
-            F.arrays_zip(
-                F.slice("ids", 1, F.greatest(n - 1, F.lit(0))).alias("a"),
-                F.slice("ids", 2, F.greatest(n - 1, F.lit(0))).alias("b"),
-            )
-        ).alias("p")
-    ).select("p.a", "p.b")
-    edges = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    nodes = stops.select(F.explode("ids").alias("node")).where(F.col("node").isNotNull())
-    return connected_components(edges, nodes).select(F.col("node").alias("stop_id"), "component")
-
-
-def stop_network_components_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    return stop_network_components(_t(spark, base, "feed_entities"))
-
-
-def stop_delay_hotspots_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    return stop_delay_hotspots(_t(spark, base, "feed_entities"))
-
 STOP_DELAY_HOTSPOTS_SQL = _FLAT + """
 , st AS (
   SELECT hour(snapshot_time) AS hour, stu[i].stop_id AS stop_id,
