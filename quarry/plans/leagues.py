@@ -35,9 +35,12 @@ MIN_FIELDS = LEAGUE_ID + 1
 # Header names expected at the used positions of a player export file.
 EXPECTED_HEADER = {WAGE: "wage_eur", AGE: "age", WEIGHT: "weight_kg", LEAGUE_ID: "league_id"}
 
-STATS_COLUMNS = ["league_id", "avg_wage", "avg_age", "count_players"]
 REPORT_COLUMNS = ["league_id", "league_name", "league_level", "avg_wage", "avg_age", "count_players"]
 
+# Declared schemas of the stats and leagues tables over headerless text.
+STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players INT"
+LEAGUES_TABLE_SCHEMA = "league_id STRING, league_name STRING, league_level INT"
+
 
 def _classified(lines: DataFrame, with_header: bool) -> DataFrame:
     source = lines if with_header else lines.where(F.col("byte_offset") != 0)
@@ -227,11 +230,6 @@ def league_wage_quantiles(lines: DataFrame, max_weight: int = 100, accuracy: int
     )
 
 
-def read_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """The player line table and the leagues table stored as Parquet under ``base``."""
-    return spark.read.parquet(f"{base}/player_lines.parquet"), spark.read.parquet(f"{base}/leagues.parquet")
-
-
 def league_level_summary(lines: DataFrame, leagues: DataFrame, max_weight: int = 100) -> DataFrame:
     """Per league level: leagues with players, players, and exact mean wage and age.
 
@@ -255,6 +253,54 @@ def league_level_summary(lines: DataFrame, leagues: DataFrame, max_weight: int =
     )
 
 
+def run_league_report(
+    spark: SparkSession,
+    players_path: str,
+    leagues_path: str,
+    stats_path: str,
+    output_path: str,
+    stats_table: str = "league_stats",
+    leagues_table: str = "leagues",
+    max_weight: int = 100,
+    k: int = 3,
+) -> DataFrame:
+    """The league ranking job over files, end to end.
+
+    1. Read the player export files (the first line of each is a header),
+       drop malformed lines and compute per-league stats.
+    2. Write the stats as headerless ``;`` text to ``stats_path``.
+    3. Declare (if absent) the stats and leagues tables over their text.
+    4. Rank, and overwrite ``output_path`` with one JSON Lines file.
+
+    Returns the ranked report read from the declared tables.
+    """
+    stats = league_player_stats(read_lines(spark, players_path), max_weight)
+    write_text_lines(stats_text(stats), stats_path)
+    return top_leagues_over_text(spark, stats_path, leagues_path, stats_table, leagues_table, k, output_path)
+
+
+def top_leagues_over_text(
+    spark: SparkSession,
+    stats_path: str,
+    leagues_path: str,
+    stats_table: str = "league_stats",
+    leagues_table: str = "leagues",
+    k: int = 3,
+    output_path: str | None = None,
+) -> DataFrame:
+    """The ranking stage alone, over stats and leagues stored as headerless ``;`` text.
+
+    Both tables are declared only if absent. With ``output_path`` the report
+    also overwrites that folder as one JSON Lines file with explicit nulls.
+    """
+    stats = declare_delimited_table(spark, stats_table, STATS_TABLE_SCHEMA, stats_path)
+    leagues = declare_delimited_table(spark, leagues_table, LEAGUES_TABLE_SCHEMA, leagues_path)
+    report = top_leagues(stats, leagues, k)
+    if output_path is not None:
+        write_text_lines(report_json(report), output_path, single_file=True)
+    return report
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 
@@ -417,54 +463,3 @@ SELECT lc.file_name, CAST(lc.lines AS BIGINT) AS lines, coalesce(hdr.header_ok,
 FROM lc LEFT JOIN hdr USING (file_name) LEFT JOIN v USING (file_name)
 """
 
-
-def run_league_report(
-    spark: SparkSession,
-    players_path: str,
-    leagues_path: str,
-    stats_path: str,
-    output_path: str,
-    stats_table: str = "league_stats",
-    leagues_table: str = "leagues",
-    max_weight: int = 100,
-    k: int = 3,
-) -> DataFrame:
-    """The league ranking job over files, end to end.
-
-    1. Read the player export files (the first line of each is a header),
-       drop malformed lines and compute per-league stats.
-    2. Write the stats as headerless ``;`` text to ``stats_path``.
-    3. Declare (if absent) the stats and leagues tables over their text.
-    4. Rank, and overwrite ``output_path`` with one JSON Lines file.
-
-    Returns the ranked report read from the declared tables.
-    """
-    stats = league_player_stats(read_lines(spark, players_path), max_weight)
-    write_text_lines(stats_text(stats), stats_path)
-    return top_leagues_over_text(spark, stats_path, leagues_path, stats_table, leagues_table, k, output_path)
-
-
-STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players INT"
-LEAGUES_TABLE_SCHEMA = "league_id STRING, league_name STRING, league_level INT"
-
-
-def top_leagues_over_text(
-    spark: SparkSession,
-    stats_path: str,
-    leagues_path: str,
-    stats_table: str = "league_stats",
-    leagues_table: str = "leagues",
-    k: int = 3,
-    output_path: str | None = None,
-) -> DataFrame:
-    """The ranking stage alone, over stats and leagues stored as headerless ``;`` text.
-
-    Both tables are declared only if absent. With ``output_path`` the report
-    also overwrites that folder as one JSON Lines file with explicit nulls.
-    """
-    stats = declare_delimited_table(spark, stats_table, STATS_TABLE_SCHEMA, stats_path)
-    leagues = declare_delimited_table(spark, leagues_table, LEAGUES_TABLE_SCHEMA, leagues_path)
-    report = top_leagues(stats, leagues, k)
-    if output_path is not None:
-        write_text_lines(report_json(report), output_path, single_file=True)
-    return report
