@@ -45,10 +45,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points from a larger node to a centre that has no smaller neighbour."""
-    centres = edges.select(F.col("b").alias("n")).distinct()
-    leaves = edges.select(F.col("a").alias("n")).distinct()
-    return centres.join(leaves, "n", "left_semi").isEmpty()
+    """True when every edge points from a larger node to a centre that has no smaller neighbour.
+
+    One grouped aggregate over node roles: no node may be both a leaf (``a``)
+    and a centre (``b``).
+    """
+    roles = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("a").alias("n"), F.lit(True).alias("leaf")),
+                F.struct(F.col("b").alias("n"), F.lit(False).alias("leaf")),
+            )
+        ).alias("r")
+    ).select("r.n", "r.leaf")
+    both = roles.groupBy("n").agg(F.max("leaf").alias("is_leaf"), F.min("leaf").alias("only_leaf"))
+    return both.where(F.col("is_leaf") & ~F.col("only_leaf")).isEmpty()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
