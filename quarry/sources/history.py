@@ -51,6 +51,8 @@ def replace_history(df: DataFrame, path: str) -> None:
     )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All runs of the history."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """All runs of the history: ``table`` is a catalog table name or the table's folder."""
+    if "/" not in table and spark.catalog.tableExists(table):
+        return spark.table(table).select(*HISTORY_SCHEMA.fieldNames())
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table)

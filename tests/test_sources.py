@@ -268,3 +268,17 @@ def test_ship_package_zips_the_sources(spark, workdir):
         names = set(archive.namelist())
     assert {"quarry/__init__.py", "quarry/sources/feed.py", "quarry/sources/archive.py"} <= names
     assert not any(n.endswith(".pyc") for n in names)
+
+
+def test_history_by_table_name_or_folder(spark, workdir):
+    path = os.path.join(workdir, "hist")
+    t1 = dt.datetime(2026, 3, 2, 1)
+    history.append_history(spark.createDataFrame([("a", 1.0, "tram", t1)], history.HISTORY_SCHEMA), path)
+    spark.sql(
+        "CREATE TABLE t_history_named (route_short_name STRING, avg_delay DOUBLE, vehicle_type STRING, "
+        f"timestamp TIMESTAMP) USING parquet PARTITIONED BY (timestamp) LOCATION '{path}'"
+    )
+    spark.sql("ALTER TABLE t_history_named RECOVER PARTITIONS")
+    by_name = history.read_history(spark, "t_history_named").collect()
+    by_path = history.read_history(spark, path).collect()
+    assert by_name == by_path and [r.route_short_name for r in by_name] == ["a"]
