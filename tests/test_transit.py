@@ -181,3 +181,12 @@ def test_history_as_of_ties_prefer_greatest_delay(spark):
     df = spark.createDataFrame(rows, "route_short_name string, avg_delay double, vehicle_type string, timestamp timestamp")
     got = {r.route_short_name: (r.avg_delay, r.as_of) for r in D.history_as_of(df).collect()}
     assert got["a"][0] == 5.0 and got["b"][0] is None
+
+
+def test_snapshot_job_equals_history_for_newest_snapshot(tables):
+    t = tables
+    newest = T.newest_trip_update_file(t["feed_entities"]).first().file_name
+    one = T.route_delay_snapshot(t["routes"], t["trips"], t["agency"], t["feed_entities"]).drop("timestamp")
+    history = T.route_delay_history(t["routes"], t["trips"], t["agency"], t["feed_entities"])
+    at_newest = history.where(history.timestamp == T.snapshot_time(F.lit(newest))).drop("timestamp")
+    assert sorted(one.collect()) == sorted(at_newest.collect())
