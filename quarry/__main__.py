@@ -4,6 +4,8 @@
     python -m quarry route-delays TIMETABLE SNAPSHOTS HISTORY
     python -m quarry ingest-snapshots LANDING TIMETABLE HISTORY CHECKPOINT [--continuous]
     python -m quarry backfill-history SNAPSHOTS TIMETABLE HISTORY
+    python -m quarry trip-status LANDING STATUS CHECKPOINT [--continuous]
+    python -m quarry hourly-delays LANDING SUMMARIES OUTPUT CHECKPOINT [--continuous]
 
 On a cluster, submit this file with spark-submit and ship the package with
 --py-files (or install it on the executors); without a configured master
@@ -18,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from quarry.plans import leagues, transit
 from quarry.sources.feed import decode_snapshots, decoded_entities, snapshot_file_stream
-from quarry.streaming import ingest
+from quarry.streaming import ingest, merging
 from quarry.streaming.runner import run_to_completion
 
 
@@ -61,6 +63,19 @@ def main(argv: list[str] | None = None) -> None:
     backfill.add_argument("history")
     backfill.add_argument("--agency", default=transit.CITY_AGENCY)
 
+    status = sub.add_parser("trip-status", help="landing folder of snapshots -> newest report per trip")
+    status.add_argument("landing")
+    status.add_argument("status")
+    status.add_argument("checkpoint")
+    status.add_argument("--continuous", action="store_true")
+
+    hourly = sub.add_parser("hourly-delays", help="landing folder of snapshots -> hourly mean delay per route")
+    hourly.add_argument("landing")
+    hourly.add_argument("summaries")
+    hourly.add_argument("output")
+    hourly.add_argument("checkpoint")
+    hourly.add_argument("--continuous", action="store_true")
+
     args = parser.parse_args(argv)
     spark = _session()
     if args.job == "league-report":
@@ -79,6 +94,20 @@ def main(argv: list[str] | None = None) -> None:
             args.history, args.checkpoint, args.agency, available_now=not args.continuous,
         )
         run_to_completion(query)
+    elif args.job == "trip-status":
+        run_to_completion(
+            merging.start_trip_status(
+                snapshot_file_stream(spark, args.landing), args.status, args.checkpoint,
+                available_now=not args.continuous,
+            )
+        )
+    elif args.job == "hourly-delays":
+        run_to_completion(
+            merging.start_hourly_route_delay(
+                snapshot_file_stream(spark, args.landing), args.summaries, args.output, args.checkpoint,
+                available_now=not args.continuous,
+            )
+        )
     elif args.job == "backfill-history":
         tt = transit.read_timetable_folder(spark, args.timetable)
         feed = decoded_entities(decode_snapshots(spark, args.snapshots))

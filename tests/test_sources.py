@@ -258,6 +258,13 @@ def test_command_line_route_delays(spark, workdir, capsys):
     assert "shared by timetable and snapshot: 6" in capsys.readouterr().out
     main(["backfill-history", snap_dir, tt_dir, os.path.join(workdir, "backfill")])
     assert history.read_history(spark, os.path.join(workdir, "backfill")).select("timestamp").distinct().count() == 2
+    main(["trip-status", snap_dir, os.path.join(workdir, "status"), os.path.join(workdir, "ck1")])
+    from quarry.streaming import merging
+
+    status = {r.trip_id: r.last_delay for r in merging.read_trip_status(spark, os.path.join(workdir, "status")).collect()}
+    assert status["t20"] == 100 and status["t12a"] is None
+    main(["hourly-delays", snap_dir, os.path.join(workdir, "summ"), os.path.join(workdir, "hourly"), os.path.join(workdir, "ck2")])
+    assert merging.read_hourly(spark, os.path.join(workdir, "hourly")).count() > 0
 
 
 def test_ship_package_zips_the_sources(spark, workdir):
