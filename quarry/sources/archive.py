@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _member_rows(member: str, columns: Sequence[str]):
+# Rows per Arrow batch handed back to Spark, so a large member is never held whole.
+ROWS_PER_BATCH = 50_000
+
+
+def _member_rows(member: str, columns: Sequence[str], rows_per_batch: int):
     names = list(columns)
+    schema = pa.schema([(n, pa.string()) for n in ["archive", *names]])
+
+    def emit(out: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(out, schema=schema)
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            out = {n: [] for n in ["archive", *names]}
             for path, content in zip(paths, contents):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     if member not in archive.namelist():
@@ -34,22 +41,29 @@ def _member_rows(member: str, columns: Sequence[str]):
                         reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
                         header = next(reader, None) or []
                         position = {h: i for i, h in enumerate(header)}
+                        out = {n: [] for n in ["archive", *names]}
                         for record in reader:
                             out["archive"].append(path)
                             for n in names:
                                 i = position.get(n)
                                 value = record[i] if i is not None and i < len(record) else None
                                 out[n].append(value if value != "" else None)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(n, pa.string()) for n in out]))
+                            if len(out["archive"]) >= rows_per_batch:
+                                yield emit(out)
+                                out = {n: [] for n in ["archive", *names]}
+                        if out["archive"]:
+                            yield emit(out)
 
     return unzip
 
 
-def read_zip_csv(spark: SparkSession, path: str, member: str, columns: Sequence[str]) -> DataFrame:
+def read_zip_csv(
+    spark: SparkSession, path: str, member: str, columns: Sequence[str], rows_per_batch: int = ROWS_PER_BATCH
+) -> DataFrame:
     """Rows of CSV ``member`` of every ZIP at ``path``, with ``columns`` as strings."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
     schema = ", ".join(f"`{c}` string" for c in ["archive", *columns])
-    return archives.mapInArrow(_member_rows(member, columns), schema).drop("archive")
+    return archives.mapInArrow(_member_rows(member, columns, rows_per_batch), schema).drop("archive")
 
 
 def read_timetable(spark: SparkSession, path: str) -> dict[str, DataFrame]:

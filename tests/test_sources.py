@@ -121,6 +121,14 @@ def test_zip_members_unzip_on_executors(spark, workdir):
     assert sorted(tuple(r) for r in joined.collect()) == [("007", "t1", "2", "7"), ("12", "t2", "2", None)]
 
 
+def test_zip_member_in_small_batches(spark, workdir):
+    # A made-up member with more rows than one batch holds.
+    body = "route_id,trip_id\n" + "".join(f"r{i % 3},t{i}\n" for i in range(11))
+    _zip(os.path.join(workdir, "big.zip"), {"trips.txt": body})
+    got = archive.read_zip_csv(spark, workdir, "trips.txt", ["trip_id", "route_id"], rows_per_batch=2)
+    assert sorted(tuple(r) for r in got.collect()) == sorted((f"t{i}", f"r{i % 3}") for i in range(11))
+
+
 def _write_snapshots(rows, directory, extra=None):
     """Encode feed rows as GTFS-Realtime files, one per file name."""
     message_class = feed.feed_message_class()
