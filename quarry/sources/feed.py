@@ -186,14 +186,20 @@ def _entity_row(file_name, modified, entity) -> dict:
     }
 
 
+# Decoded entities per Arrow batch handed back to Spark, so a batch of large
+# snapshot files is never held whole as Python objects.
+ENTITIES_PER_BATCH = 20_000
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decode every snapshot file of each batch into entity rows; a bad file gives one error row."""
     from google.protobuf.message import DecodeError
+    from pyspark.sql.pandas.types import to_arrow_schema
 
     message_class = feed_message_class()
-    arrow_schema = None
+    arrow_schema = to_arrow_schema(ENTITY_SCHEMA)
+    rows: list[dict] = []
     for batch in batches:
-        rows = []
         for path, modified, content in zip(
             batch.column("path").to_pylist(),
             batch.column("modificationTime").to_pylist(),
@@ -206,11 +212,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             except DecodeError as exc:
                 rows.append({"file_name": file_name, "file_modified": modified, "error": f"{path}: {exc}"})
                 continue
-            rows.extend(_entity_row(file_name, modified, e) for e in feed.entity)
-        if arrow_schema is None:
-            from pyspark.sql.pandas.types import to_arrow_schema
-
-            arrow_schema = to_arrow_schema(ENTITY_SCHEMA)
+            for entity in feed.entity:
+                rows.append(_entity_row(file_name, modified, entity))
+                if len(rows) >= ENTITIES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                    rows = []
+    if rows:
         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
 
