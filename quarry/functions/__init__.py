@@ -10,6 +10,9 @@ from quarry.functions.columns import (
     strict_int,
     strip_tabs,
     unquote,
+    utc_date,
+    utc_hour_of_day,
+    utc_hour_start,
     vehicle_type,
     year_bucket,
 )
@@ -24,6 +27,9 @@ __all__ = [
     "strict_int",
     "strip_tabs",
     "unquote",
+    "utc_date",
+    "utc_hour_of_day",
+    "utc_hour_start",
     "vehicle_type",
     "year_bucket",
 ]

@@ -101,6 +101,24 @@ def snapshot_time(file_name: Column | str) -> Column:
     )
 
 
+def utc_hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_hour_of_day(ts: Column | str) -> Column:
+    """Hour of the day (0-23) of ``ts`` in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of ``ts`` in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def snapshot_kind(file_name: Column | str) -> Column:
     """The feed kind of a snapshot file name ('trip_updates', 'vehicle_positions')."""
     file_name = F.col(file_name) if isinstance(file_name, str) else file_name

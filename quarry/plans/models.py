@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import utc_hour_of_day
 from quarry.operators.estimators import Candidate, choose, fit, mean_absolute_error, predict
 from quarry.plans import transit
 from quarry.sources.tables import read_table
@@ -48,7 +49,7 @@ SCORE_CANDIDATES = (
 def delay_observations(feed: DataFrame) -> DataFrame:
     """Observations with a delay, and the features the forecast may use."""
     obs = transit.flatten_trip_updates(feed).where(F.col("delay").isNotNull())
-    return obs.withColumn("hour", F.hour("snapshot_time"))
+    return obs.withColumn("hour", utc_hour_of_day("snapshot_time"))
 
 
 def delay_forecast(feed: DataFrame, test_start: dt.datetime = FORECAST_TEST_START) -> DataFrame:

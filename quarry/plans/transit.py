@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources import read_table
-from quarry.functions import normalize_route_id, snapshot_kind, snapshot_time, vehicle_type
+from quarry.functions import (
+    normalize_route_id,
+    snapshot_kind,
+    snapshot_time,
+    utc_hour_of_day,
+    utc_hour_start,
+    vehicle_type,
+)
 from quarry.operators import top_k_per_group
 from quarry.operators.components import connected_components
 from quarry.sources.feed import decode_snapshots, decoded_entities, list_snapshots, newest_snapshot_path
@@ -326,7 +333,7 @@ def route_delay_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def hourly_route_delay(observations: DataFrame) -> DataFrame:
     """Observations and mean delay per (hour of snapshot time, route)."""
-    return observations.groupBy(F.date_trunc("hour", "snapshot_time").alias("window_start"), "route_id").agg(
+    return observations.groupBy(utc_hour_start("snapshot_time").alias("window_start"), "route_id").agg(
         F.count(F.lit(1)).alias("observations"), F.avg("delay").alias("avg_delay")
     )
 
@@ -356,7 +363,7 @@ def stop_delay_hotspots(feed: DataFrame, k: int = 5, min_observations: int = 3)
     per_stop = (
         stop_observations(feed)
         .where(F.col("delay").isNotNull())
-        .groupBy(F.hour("snapshot_time").alias("hour"), "stop_id")
+        .groupBy(utc_hour_of_day("snapshot_time").alias("hour"), "stop_id")
         .agg(F.count(F.lit(1)).alias("observations"), F.avg("delay").alias("avg_delay"))
         .where(F.col("observations") >= min_observations)
     )

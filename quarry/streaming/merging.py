@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.functions import utc_date, utc_hour_start
 from quarry.plans import transit
 from quarry.session import checkpointed, scratch_path
 from quarry.sources.tables import read_table
@@ -60,12 +61,12 @@ def start_hourly_route_delay(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         obs = transit.flatten_trip_updates(batch)
-        hour = F.date_trunc("hour", "snapshot_time")
+        hour = utc_hour_start("snapshot_time")
         per_file = obs.groupBy("file_name", hour.alias("window_start"), "route_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("delay").cast("long")).alias("s"), F.count("delay").alias("c")
         )
         staged = checkpointed(
-            per_file.select("*", F.to_date("window_start").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+            per_file.select("*", utc_date("window_start").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
         )
         if staged.isEmpty():
             return

@@ -69,6 +69,22 @@ def test_snapshot_time_ignores_session_zone(spark):
     assert in_new_york == df.first().s == int(dt.datetime(2026, 3, 2, 0, 0, 9, tzinfo=dt.timezone.utc).timestamp())
 
 
+def test_utc_helpers_ignore_session_zone(spark):
+    from quarry.functions import utc_date, utc_hour_of_day, utc_hour_start
+
+    df = _one_column(spark, ["trip_updates_20260302233009.pb"]).select(snapshot_time("v").alias("t"))
+    cols = [F.unix_seconds(utc_hour_start("t")).alias("h"), utc_hour_of_day("t").alias("d"), utc_date("t").alias("day")]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = df.select(*cols).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    in_utc = df.select(*cols).first()
+    assert shifted == in_utc
+    assert in_utc.h == int(dt.datetime(2026, 3, 2, 23, tzinfo=dt.timezone.utc).timestamp())
+    assert in_utc.d == 23 and in_utc.day == dt.date(2026, 3, 2)
+
+
 def test_year_bucket(spark):
     got = [r[0] for r in _one_column(spark, [1999, 2000, 2004, 2005, 1970], "int").select(year_bucket("v")).collect()]
     assert got == [1995, 2000, 2000, 2005, 1970]
