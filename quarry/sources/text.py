@@ -12,7 +12,9 @@ exactly, without a shuffle of the lines:
    most one per input split: a bound the driver already holds to schedule
    the scan. So the table is broadcast and the lines are never shuffled.
 
-Line separators are assumed to be a single ``\\n`` byte.
+Lines are split on ``\\n``; a ``\\r`` before it (Windows line ends) counts
+toward the offsets and is removed from the returned line, so offsets are
+exact for both conventions.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     ``file_name`` is the file's base name; ``byte_offset`` is where the line
     starts in its file (0 for the first line).
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
@@ -76,5 +78,5 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return relative.join(F.broadcast(block_first), ["file_path", "block_start"], "left").select(
         F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
         (F.coalesce("first_line", F.lit(0)) + F.col("rel_offset")).alias("byte_offset"),
-        "line",
+        F.regexp_replace("line", "\r$", "").alias("line"),
     )

@@ -39,6 +39,18 @@ def test_text_lines_have_exact_offsets_across_blocks(spark, workdir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_text_lines_with_windows_line_ends(spark, workdir):
+    # File contents made up for the test: \r\n line ends and a blank line.
+    lines = ["header;x", "a;1", "", "b;2"]
+    with open(os.path.join(workdir, "w.csv"), "wb") as out:
+        out.write("\r\n".join(lines).encode() + b"\r\n")
+    expected, offset = [], 0
+    for line in lines:
+        expected.append(("w.csv", offset, line))
+        offset += len(line.encode()) + 2
+    assert sorted(tuple(r) for r in text.read_lines(spark, workdir).collect()) == sorted(expected)
+
+
 def test_league_report_job_over_files(spark, workdir, sf0001):
     lines = spark.read.parquet(os.path.join(sf0001, "player_lines.parquet"))
     players_dir = os.path.join(workdir, "players")
