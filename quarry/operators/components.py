@@ -7,8 +7,8 @@ log(n), unlike label propagation, whose rounds grow with the graph's
 diameter (long transit lines make that large). Every round's edge set is
 checkpointed to the cluster's checkpoint folder to cut the lineage.
 
-The component label is the smallest node id of the component in Spark's
-(binary) string order.
+The component label is the smallest node id of the component in Spark's order
+(binary for strings).
 """
 
 from __future__ import annotations
@@ -45,39 +45,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points from a larger node to a centre that has no smaller neighbour.
+    """True when every node ``a`` has one edge, to a node ``b`` that has none of its own.
 
-    One grouped aggregate over node roles: no node may be both a leaf (``a``)
-    and a centre (``b``).
+    A leaf with edges to two centres still links their stars, so it counts as
+    unfinished just like a centre that is itself a leaf.
     """
-    roles = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("a").alias("n"), F.lit(True).alias("leaf")),
-                F.struct(F.col("b").alias("n"), F.lit(False).alias("leaf")),
-            )
-        ).alias("r")
-    ).select("r.n", "r.leaf")
-    both = roles.groupBy("n").agg(F.max("leaf").alias("is_leaf"), F.min("leaf").alias("only_leaf"))
-    return both.where(F.col("is_leaf") & ~F.col("only_leaf")).isEmpty()
+    ends = edges.select(
+        F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e")
+    ).select("e.node", "e.up")
+    roles = ends.groupBy("node").agg(F.sum("up").alias("centres"), F.count(F.lit(1)).alias("edges"))
+    return roles.where((F.col("centres") > 1) | ((F.col("centres") == 1) & (F.col("edges") > 1))).isEmpty()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id it is connected to.
 
-    ``edges`` has string columns ``a`` and ``b`` (undirected; self-loops and
-    repeats allowed); ``nodes`` has column ``node`` and may hold isolated
-    nodes, which form their own component.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type (undirected;
+    self-loops and repeats allowed); ``nodes`` has column ``node`` and may hold
+    isolated nodes, which form their own component. Runs rounds until every
+    component is a star around its smallest node.
     """
     current = checkpointed(
         edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = checkpointed(_small_star(_large_star(current)))
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
