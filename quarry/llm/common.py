@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 #: The characters that count as white space: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\x0c\r"
 #: A word: a run of anything else.
@@ -48,3 +50,12 @@ def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
     once = found.where("copies = 1").select("row.*")
     repeated = found.where("copies > 1").dropDuplicates(["key_id", "key_text"]).select("row.*")
     return once.unionByName(repeated)
+
+
+def broadcast_if_small(small: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``small``, stored, and marked for broadcasting if it has no more than ``rows`` rows.
+
+    Saves the other side of a join its shuffle; beyond that size Spark plans the join.
+    """
+    stored = checkpointed(small)
+    return F.broadcast(stored) if stored.count() <= rows else stored

@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.common import table
+from quarry.llm.common import broadcast_if_small, table
 from quarry.session import checkpointed
 
 #: The id that ends a document.
 END = 1
 #: Tokens that a source must have earned before it takes a turn, unless its queue ends sooner.
 TURN = 64
-#: Documents whose ids are put together at a time.
-SLICE = 1000
+#: Documents that are encoded, and documents whose ids are put together, at a time.
+ENCODED, SLICE = 5000, 1000
+# Byte-level vocabularies write each byte as one character: itself if printable, else one of those after 255.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 @lru_cache(maxsize=1)
@@ -42,6 +47,45 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=1)
+def _splits_plainly(path: str) -> bool:
+    """Whether the tokenizer takes letters in lower case and marks on their own, so that plain words can skip its text handling."""
+    ids = lambda text: _tokenizer(path).encode(text, add_special_tokens=False).ids
+    direct = [i for word in ("hexlin", ",", "qué", ".") for i in _direct(word, path)]
+    return ids("Hexlin, QUÉ.") == direct == ids("hexlin,") + ids("qué.")
+
+
+def _direct(part: str, path: str) -> list[int]:
+    """The ids of lower-case letters or of marks, past the tokenizer's text handling."""
+    return [t.id for t in _tokenizer(path).model.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_BYTES))]
+
+
+def _plain(word: str) -> tuple[str, str] | None:
+    """Letters in lower case and the comma or full stop after them; None for words of any other kind."""
+    letters, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
+    lower = letters.lower()
+    if not letters.isalpha() or not letters.isascii() and ("Σ" in letters or not lower.isalpha() or not is_normalized("NFC", letters) or not is_normalized("NFC", lower)):
+        return None
+    return lower, mark
+
+
+def _encoded(words: list[str], path: str) -> list[list[int]]:
+    """The ids of each word."""
+    tokenizer, found, out = _tokenizer(path), {"": []}, []
+    for word in words:
+        parts = _plain(word) if _splits_plainly(path) else None
+        for part in parts or ():
+            if part not in found:
+                found[part] = _direct(part, path)
+        out.append(None if parts is None else found[parts[0]] + found[parts[1]])
+    rest = [k for k, known in enumerate(out) if known is None]
+    for at in range(0, len(rest), 5000):
+        some = rest[at : at + 5000]
+        for k, encoding in zip(some, tokenizer.encode_batch_fast([words[k] for k in some], add_special_tokens=False)):
+            out[k] = encoding.ids
+    return out
+
+
 def token_ids(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids of ``SLICE`` texts at a time, ``END`` after each text, and where each text starts in them.
 
@@ -50,9 +94,9 @@ def token_ids(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarr
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    encoded = [x.ids for x in _tokenizer(path).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)] + [[END]]
+    encoded = _encoded(coded.dictionary.to_pylist(), path) + [[END]]
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    pool = np.fromiter((i for ids in encoded for i in ids), np.uint32, sizes.sum())
+    pool = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
     starts = np.cumsum(sizes) - sizes
     which, offsets = coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
     for at in range(0, len(texts), SLICE):
@@ -70,7 +114,7 @@ def _queued(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, totals = TaskContext.get().partitionId(), {}
         narrow = np.uint16 if _tokenizer(path).get_vocab_size() <= 1 << 16 else np.uint32
-        for batch in batches:
+        for batch in (whole.slice(at, ENCODED) for whole in batches for at in range(0, len(whole), ENCODED)):
             at = 0
             for ids, offsets in token_ids(batch["text"].cast(pa.string()), path):
                 n = len(offsets) - 1
@@ -172,7 +216,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, pro
     rate = F.greatest(F.lit(float(TURN)), F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(1))) * block)
     queues = tasks.join(shares.withColumn("rate", rate).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     placed = queued.join(
-        queues.select(F.col("source").alias("of"), F.col("task").alias("by"), "before", "rate"), F.col("source").eqNullSafe(F.col("of")) & (F.col("task") == F.col("by"))
+        broadcast_if_small(queues.select(F.col("source").alias("of"), F.col("task").alias("by"), "before", "rate")), F.col("source").eqNullSafe(F.col("of")) & (F.col("task") == F.col("by"))
     ).withColumn("first", F.col("before") + F.col("start")).withColumn("last", F.col("first") + F.col("tokens"))
     blocks = F.sequence(F.greatest(F.lit(0).cast("long"), F.floor(F.col("first") / F.col("rate")) - 1), F.floor(F.col("last") / F.col("rate")) + 1)
     low = F.greatest("first", F.floor(F.col("block") * F.col("rate")))
@@ -183,7 +227,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, pro
     starts = sizes.withColumn("span", F.expr("block div 1000")).join(spans, "span").select(
         "block", (F.col("span_start") + _before("size", "block", F.col("span"))).alias("block_start"))
     width = F.octet_length("ids") / F.col("tokens")
-    cut = pieces.join(starts, "block").select(
+    cut = pieces.join(broadcast_if_small(starts), "block").select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("queue"), "position", "length", "tokens", "block", "block_start",
         (F.col("position") - F.col("first")).alias("doc_start"), (F.col("block") * F.col("rate") % 1).alias("carried"),
         F.substring("ids", ((F.col("position") - F.col("first")) * width + 1).cast("int"), (F.col("length") * width).cast("int")).alias("ids"),
