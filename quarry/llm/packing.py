@@ -35,7 +35,7 @@ END = 1
 #: Tokens that a source must have earned before it takes a turn, unless its queue ends sooner.
 TURN = 64
 #: Documents that are encoded, and documents whose ids are put together, at a time.
-ENCODED, SLICE = 5000, 1000
+ENCODED, SLICE = 10_000, 1000
 # Byte-level vocabularies write each byte as one character: itself if printable, else one of those after 255.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}

@@ -26,7 +26,7 @@ from quarry.llm.words import least_within, windows, word_hashes
 from quarry.session import checkpointed
 
 #: Words to a window that counts as repeated, and to a run that the automaton looks for.
-WINDOW, RUN = 20, 6
+WINDOW, RUN = 20, 8
 #: Documents to an automaton.
 SHARD = 500
 
@@ -60,10 +60,12 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 last = np.fromiter((e for e, _ in automaton.iter(text)), np.int64) if len(automaton) else np.zeros(0, np.int64)
                 spaces = np.array([m.start() for m in re.finditer(" ", text)])
                 runs = np.searchsorted(spaces, last) - RUN  # the word at which each located run starts
-                covered = np.zeros(max(0, end - start - WINDOW + 1) + 1, np.int64)
-                np.add.at(covered, np.clip(runs - (WINDOW - RUN), 0, len(covered) - 1), 1)
-                np.add.at(covered, np.clip(runs + 1, 0, len(covered) - 1), -1)
-                starts = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+                # Of all windows, those whose representative is one of the located runs.
+                hashed = windows(hashes[start:end], RUN)
+                located = np.full(len(hashed), np.iinfo(np.uint64).max)
+                located[runs] = hashed[runs]
+                size = WINDOW - RUN + 1
+                starts = np.flatnonzero(least_within(located, size) == least_within(hashed, size))
                 one, two = (windows(hashes[start:end], WINDOW, seed)[starts] for seed in (1, 2))
                 _, first = np.unique(np.stack([one, two]), axis=1, return_index=True) if len(starts) else (0, starts)
                 first = np.sort(first)
@@ -102,10 +104,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     (words joined by one space), ``n_words`` and ``n_removed``. A null text has
     no words. Of rows that repeat in id and text, all have the same result.
     """
-    copies, anchors = repeated_anchors(documents, _runs)
-    texts = documents.select(*row_key(), "text")
-    named = anchors.select(F.col("key_id").alias("id"), F.col("key_text").alias("sum"), "anchors")
-    held = texts.join(named, F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))).select("key_id", "key_text", "text", "anchors")
+    copies, held = repeated_anchors(documents, _runs)
     schema = f"key_id {documents.schema['doc_id'].dataType.simpleString()}, key_text long, starts array<long>, one array<long>, two array<long>, later array<long>"
     located = checkpointed(held.mapInArrow(_located, schema))
     places = located.select("key_id", "key_text", F.explode(F.arrays_zip("starts", "one", "two")).alias("w")).select("key_id", "key_text", "w.*")

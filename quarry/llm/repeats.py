@@ -28,8 +28,7 @@ def _sampled(represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarr
                 rows = np.repeat(np.arange(len(batch)), [len(v) for v, _ in lists[1:]])
                 values, again = (np.concatenate(c) for c in zip(*lists))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["key_id"].take(pa.array(rows)), batch["key_text"].take(pa.array(rows)), pa.array(values.view(np.int64)), pa.array(again)],
-                    ["key_id", "key_text", "anchor", "again"])
+                    [batch["key_text"].take(pa.array(rows)), pa.array(values.view(np.int64)), pa.array(again)], ["key_text", "anchor", "again"])
 
     return sample
 
@@ -40,17 +39,17 @@ def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Itera
     ``represent`` gives for each text its distinct 64-bit representatives and
     whether each occurs again in the same text. Returns two tables: key_id,
     key_text of every row whose whole text also stands in a row with a smaller
-    id; and, of the other rows, key_id, key_text and ``anchors``, the
-    representatives that occur in another text or again in this one.
+    id; and, of the other rows that have any, key_id, key_text, text and ``anchors``,
+    the representatives that occur in another text or again in this one.
     """
     keys = documents.select(*row_key(), F.xxhash64(F.lit(1), "text").alias("same")).distinct()
     # A null id comes before all others.
     firsts = keys.groupBy("key_text", "same").agg(F.min(F.struct("key_id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = checkpointed(keys.join(firsts, ["key_text", "same"]).where(~F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text"))
-    schema = f"key_id {documents.schema['doc_id'].dataType.simpleString()}, key_text long, anchor long, again boolean"
-    sampled = documents.select(*row_key(), "text").mapInArrow(_sampled(represent), schema)
+    sampled = documents.select(F.xxhash64("text").alias("key_text"), "text").mapInArrow(_sampled(represent), "key_text long, anchor long, again boolean")
     holders = Window.partitionBy("anchor")
     shared = sampled.withColumns({"low": F.min("key_text").over(holders), "high": F.max("key_text").over(holders)}).where("low != high OR again")
-    anchors = shared.groupBy("key_id", "key_text").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = shared.groupBy("key_text").agg(F.collect_set("anchor").alias("anchors"))
     named = copies.select(F.col("key_id").alias("id"), F.col("key_text").alias("sum"))
-    return copies, anchors.join(named, F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum")), "left_anti")
+    texts = documents.select(*row_key(), "text").join(anchors, "key_text")
+    return copies, texts.join(named, F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum")), "left_anti").select("key_id", "key_text", "text", "anchors")

@@ -24,7 +24,7 @@ from quarry.llm.repeats import repeated_anchors
 from quarry.llm.words import changes, least_within, windows
 
 #: Bytes to a repeated string, and to the runs that represent it.
-LENGTH, RUN = 50, 24
+LENGTH, RUN = 50, 20
 #: Strings put in order at a time, unless more share one run.
 SORTED = 400_000
 
@@ -146,10 +146,8 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     ``n_spans``, the number of unbroken runs removed. A null text is empty. Rows
     that repeat in id and text count as one and have the same result.
     """
-    copies, anchors = repeated_anchors(documents, _runs)
-    named = anchors.select(F.col("key_id").alias("id"), F.col("key_text").alias("sum"), "anchors")
+    copies, held = repeated_anchors(documents, _runs)
     match = F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))
-    held = documents.select(*row_key(), "text").join(named, match).select("key_id", "key_text", "text", "anchors")
     key = f"key_id {documents.schema['doc_id'].dataType.simpleString()}, key_text long"
     pieces = held.mapInArrow(_cut_out, f"{key}, run long, start long, piece binary")
     spans = pieces.repartition("run").sortWithinPartitions("run", "key_id", "key_text", "start").mapInPandas(_ordered, f"{key}, start long, end long")
