@@ -108,7 +108,9 @@ def fit(texts: list[str | None], toxic: list[int], folds: int = 4) -> ToxicityMo
     labels = np.array(toxic, float)
     if len(labels) == 0 or labels.min() == labels.max():
         return ToxicityModel({}, b"", b"", np.zeros(1), np.full(1, labels.mean() if len(labels) else 0.0))
-    gains, fold = np.zeros(len(labels)), np.arange(len(labels)) % folds
+    gains, fold = np.zeros(len(labels)), np.zeros(len(labels), int)
+    for label in (0, 1):  # each fold gets its part of both kinds
+        fold[labels == label] = np.arange((labels == label).sum()) % folds
     for k in range(folds):
         made = _dictionaries([t for t, f in zip(texts, fold) if f != k], labels[fold != k])
         gains[fold == k] = np.fromiter(made.gained(t for t, f in zip(texts, fold) if f == k), float)
