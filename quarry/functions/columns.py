@@ -11,10 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A separator counts only when an even number of double quotes follows it up
-# to the end of the line, i.e. when it stands outside a quoted field.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # An optional sign followed by ASCII digits only: no spaces, decimals or units.
 _SIGNED_DIGITS = "^[+-]?[0-9]+$"
 
@@ -26,13 +22,14 @@ def split_outside_quotes(line: Column | str, sep: str = ";") -> Column:
     """Split a delimited line into its raw fields, ignoring separators inside quotes.
 
     Trailing empty fields are kept, so a line of n separators always gives
-    n + 1 fields. Fields keep their quotes; see :func:`unquote`.
+    n + 1 fields. After a quote that is never closed, the rest of the line is one
+    field. Fields keep their quotes; see :func:`unquote`.
     """
     line = F.col(line) if isinstance(line, str) else line
-    plain = F.split(line, re.escape(sep), -1)
-    quoted = F.split(line, re.escape(sep) + _OUTSIDE_QUOTES, -1)
-    # Most lines hold no quote at all; they skip the quote-aware pattern.
-    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
+    # Between quotes, text is by turns outside and inside of them, from the left.
+    # Outside, separators become line feeds, which a line can't hold.
+    parts = F.transform(F.split(line, '"', -1), lambda part, n: F.when(n % 2 == 0, F.translate(part, sep, "\n")).otherwise(part))
+    return F.when(F.instr(line, '"') == 0, F.split(line, re.escape(sep), -1)).otherwise(F.split(F.array_join(parts, '"'), "\n", -1))
 
 
 def unquote(value: Column) -> Column:

@@ -38,7 +38,7 @@ EXPECTED_HEADER = {WAGE: "wage_eur", AGE: "age", WEIGHT: "weight_kg", LEAGUE_ID:
 REPORT_COLUMNS = ["league_id", "league_name", "league_level", "avg_wage", "avg_age", "count_players"]
 
 # Declared schemas of the stats and leagues tables over headerless text.
-STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players INT"
+STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players BIGINT"
 LEAGUES_TABLE_SCHEMA = "league_id STRING, league_name STRING, league_level INT"
 
 

@@ -30,6 +30,7 @@ def _member_rows(member: str, columns: Sequence[str], rows_per_batch: int):
         return pa.RecordBatch.from_pydict(out, schema=schema)
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 31)
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()

@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet files matching ``file_glob`` under ``folder`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """What matches ``file_glob`` under ``folder``, Parquet files or folders of them, as a stream, oldest file first."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -50,3 +50,10 @@ def test_stop_network_matches_union_find(spark, sf001):
         nodes.update(i for i in ids if i is not None)
         edges.extend((a, b) for a, b in zip(ids, ids[1:]) if a is not None and b is not None)
     assert got == _union_find(edges, sorted(nodes))
+
+
+def test_leaf_between_two_centres_joins_them(spark):
+    edges = [("a", "d"), ("d", "c"), ("c", "e"), ("e", "b")]
+    nodes = list("abcde")
+    got = connected_components(spark.createDataFrame(edges, "a string, b string"), spark.createDataFrame([(n,) for n in nodes], "node string"))
+    assert sorted(map(tuple, got.collect())) == [(n, "a") for n in nodes]

@@ -132,3 +132,11 @@ def test_half_up_matches_decimal_rounding(spark, pairs):
     for (total, n), value in zip(pairs, got):
         want = (Decimal(total) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert value == float(want), (total, n, value, want)
+
+
+def test_split_counts_quotes_from_the_left(spark):
+    """Made-up lines: a quote that is never closed, and more quotes than a recursive pattern could take."""
+    many = "1;" + '""' * 20_000 + ";x"
+    rows = spark.createDataFrame([('1;a"b;c;d',), ('"p;q";r;',), (many,)], "line string")
+    got = [r[0] for r in rows.select(split_outside_quotes("line")).collect()]
+    assert got == [["1", 'a"b;c;d'], ['"p;q"', "r", ""], ["1", '""' * 20_000, "x"]]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.plans import dashboard, leagues, transit
 from quarry.sources.history import read_history
 from quarry.streaming import aggregates, ingest, merging
-from quarry.streaming.runner import run_to_completion
+from quarry.streaming.runner import run_to_completion, table_stream
 from tests.helpers import rows
 
 
@@ -166,3 +166,12 @@ def test_ingest_from_landing_folder_of_protobuf_files(spark, sf001, feed, workdi
         run_to_completion(ingest.start_snapshot_ingest(stream, routes, trips, agency, hist, ckpt))
     want = transit.route_delay_history(routes, trips, agency, chosen)
     assert rows(read_history(spark, hist).toPandas()) == rows(want.toPandas())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, workdir):
+    rows = spark.read.parquet(os.path.join(sf0001, "delay_history.parquet"))
+    rows.repartition(3).write.parquet(os.path.join(workdir, "delay_history.parquet"))
+    stream = table_stream(spark, workdir, "delay_history.parquet", rows.schema)
+    query = stream.writeStream.format("memory").queryName("history_folder").trigger(availableNow=True).start()
+    run_to_completion(query)
+    assert spark.table("history_folder").count() == rows.count()
