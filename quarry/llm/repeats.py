@@ -50,6 +50,7 @@ def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Itera
     holders = Window.partitionBy("anchor")
     shared = sampled.withColumns({"low": F.min("key_text").over(holders), "high": F.max("key_text").over(holders)}).where("low != high OR again")
     anchors = shared.groupBy("key_text").agg(F.collect_set("anchor").alias("anchors"))
-    named = copies.select(F.col("key_id").alias("id"), F.col("key_text").alias("sum"))
-    texts = documents.select(*row_key(), "text").join(anchors, "key_text")
-    return copies, texts.join(named, F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum")), "left_anti").select("key_id", "key_text", "text", "anchors")
+    # Of equal texts the first alone goes on; told by the small side, so that texts move once.
+    only = firsts.select("key_text", "first").dropDuplicates(["key_text"])
+    texts = documents.select(*row_key(), "text").join(anchors.join(only, "key_text", "left"), "key_text")
+    return copies, texts.where(F.col("first").isNull() | F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text", "text", "anchors")

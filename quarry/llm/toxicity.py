@@ -37,7 +37,7 @@ RECURRING, FEWEST = 0.05, 4
 
 @dataclass
 class ToxicityModel:
-    """Two dictionaries, the digests of the words they know, and a rising curve from gained bytes to a score."""
+    """Two dictionaries, the digests of the words they know, and rising steps from gained bytes to a score."""
 
     codes: dict[str, bytes]
     toxic: bytes
@@ -59,7 +59,8 @@ class ToxicityModel:
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """Per text a number from 0 to 1, higher for texts that are likelier toxic."""
-        return np.interp(np.fromiter(self.gained(texts), float), self.gains, self.scores)
+        step = np.searchsorted(self.gains, np.fromiter(self.gained(texts), float), side="right") - 1
+        return self.scores[np.maximum(step, 0)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
