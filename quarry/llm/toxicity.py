@@ -59,8 +59,8 @@ class ToxicityModel:
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """Per text a number from 0 to 1, higher for texts that are likelier toxic."""
-        step = np.searchsorted(self.gains, np.fromiter(self.gained(texts), float), side="right") - 1
-        return self.scores[np.maximum(step, 0)]
+        between = (self.gains[1:] + self.gains[:-1]) / 2
+        return self.scores[np.searchsorted(between, np.fromiter(self.gained(texts), float))]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
