@@ -91,10 +91,10 @@ def _dictionaries(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     for text, label in zip(texts, labels):
         seen[int(label)].update(set(_WORD.findall((text or "").lower())))
     least = max(FEWEST, RECURRING * labels.sum())
-    recurring = Counter({w: n for w, n in seen[1].items() if n >= least})
+    recurring = {w: n for w, n in seen[1].items() if n >= least}
     codes = {w: xxhash.xxh64_digest(w) for w in recurring}
     # In the same order, so that a word that both know costs about the same with either.
-    order = [w for w, _ in reversed(recurring.most_common())]
+    order = sorted(recurring, key=lambda w: (recurring[w], w))
     content = [b"".join(codes[w] for w in order if w in known) for known in seen[::-1]]
     return ToxicityModel(codes, *content, np.zeros(1), np.zeros(1))
 
