@@ -213,7 +213,8 @@ def league_distinct_players(lines: DataFrame, lg_config_k: int = 14) -> DataFram
     players = parse_player_lines(lines)
     return players.groupBy("league_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_config_k)).alias("players_approx"),
+        # The sketch passes over empty strings, so none is given to it.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "player_id"), lg_config_k)).alias("players_approx"),
     )
 
 

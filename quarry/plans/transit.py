@@ -318,7 +318,8 @@ def distinct_trips_per_route(feed: DataFrame, lg_config_k: int = 14) -> DataFram
         normalize_route_id("trip.route_id").alias("route_id"), F.col("trip.trip_id").alias("trip_id")
     )
     return rows.groupBy("route_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", lg_config_k)).alias("trips_approx")
+        # The sketch passes over empty strings, so none is given to it.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "trip_id"), lg_config_k)).alias("trips_approx")
     )
 
 
