@@ -4,6 +4,9 @@ Each stretch of a given length is represented by the smallest hash of the short
 runs in it. Equal stretches have equal representatives, and neighbours mostly
 share theirs, so a text has few. Those that occur once in the whole corpus can't
 belong to a repeated stretch.
+
+The representatives travel packed: one row holds those that a batch of texts has
+in one part of the hash range.
 """
 
 from __future__ import annotations
@@ -12,25 +15,68 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import row_key
+from quarry.llm.words import changes
 from quarry.session import checkpointed
 
+#: Texts whose representatives are packed together.
+BATCH = 1000
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """``values`` as lists that begin at ``starts``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
+
+
+def _packed(represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]], parts: int):
+    """(key_text, text) to the representatives by part of the hash range, whose they are, and which are known to recur.
 
-def _sampled(represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]):
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A representative that several texts of a batch have is known to recur. One
+    of them is enough to tell the others in its part; the rest go to parts by
+    their text, so a common passage fills no part.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                lists = [(np.zeros(0, np.uint64), np.zeros(0, bool)), *represent(batch["text"])]
-                rows = np.repeat(np.arange(len(batch)), [len(v) for v, _ in lists[1:]])
-                values, again = (np.concatenate(c) for c in zip(*lists))
+            for at in range(0, len(whole), BATCH):
+                batch = whole.slice(at, BATCH)
+                texts, first = np.unique(batch["key_text"].to_numpy(), return_index=True)
+                lists = [(np.zeros(0, np.uint64), np.zeros(0, bool)), *represent(batch["text"].take(pa.array(first)))]
+                anchors, known = (np.concatenate(c) for c in zip(*lists))
+                keys = np.repeat(texts, [len(v) for v, _ in lists[1:]])
+                order = np.argsort(anchors, kind="stable")
+                anchors, known, keys = anchors[order], known[order], keys[order]
+                start = changes(anchors)
+                several = np.diff(np.append(start, len(anchors))) > 1
+                known |= np.repeat(several, np.diff(np.append(start, len(anchors))))
+                tells = np.zeros(len(anchors), bool)
+                tells[start] = True
+                part = (np.where(tells, anchors, keys.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+                # By text within a part: equal neighbours compress well.
+                order = np.lexsort((keys, part))
+                start = changes(part[order])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["key_text"].take(pa.array(rows)), pa.array(values.view(np.int64)), pa.array(again)], ["key_text", "anchor", "again"])
+                    [pa.array(part[order][start]), *(_lists(v[order], start) for v in (keys, anchors.view(np.int64), known))],
+                    ["part", "keys", "anchors", "known"])
+
+    return pack
+
 
-    return sample
+def _recurring(rows: pa.Table) -> pa.Table:
+    """The representatives in one part of the hash range that several texts have, by text."""
+    keys, anchors, known = (np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in rows[n].chunks]) for n in ("keys", "anchors", "known"))
+    order = np.argsort(anchors, kind="stable")
+    keys, anchors, known = keys[order], anchors[order], known[order]
+    start = changes(anchors)
+    differ = np.minimum.reduceat(keys, start) != np.maximum.reduceat(keys, start)
+    shared = known | np.repeat(differ, np.diff(np.append(start, len(anchors))))
+    keys, anchors = keys[shared], anchors[shared]
+    order = np.argsort(keys, kind="stable")
+    start = changes(keys[order])
+    return pa.table({"key_text": pa.array(keys[order][start], pa.int64()), "anchors": _lists(anchors[order], start)})
 
 
 def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]) -> tuple[DataFrame, DataFrame]:
@@ -46,10 +92,12 @@ def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Itera
     # A null id comes before all others.
     firsts = keys.groupBy("key_text", "same").agg(F.min(F.struct("key_id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = checkpointed(keys.join(firsts, ["key_text", "same"]).where(~F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text"))
-    sampled = documents.select(F.xxhash64("text").alias("key_text"), "text").mapInArrow(_sampled(represent), "key_text long, anchor long, again boolean")
-    holders = Window.partitionBy("anchor")
-    shared = sampled.withColumns({"low": F.min("key_text").over(holders), "high": F.max("key_text").over(holders)}).where("low != high OR again")
-    anchors = shared.groupBy("key_text").agg(F.collect_set("anchor").alias("anchors"))
+    # Several parts to a task keep what a task holds at a time small.
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = documents.select(F.xxhash64("text").alias("key_text"), "text").mapInArrow(
+        _packed(represent, parts), "part int, keys array<long>, anchors array<long>, known array<boolean>")
+    shared = packed.groupBy("part").applyInArrow(_recurring, "key_text long, anchors array<long>")
+    anchors = shared.groupBy("key_text").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
     # Of equal texts the first alone goes on; told by the small side, so that texts move once.
     only = firsts.select("key_text", "first").dropDuplicates(["key_text"])
     texts = documents.select(*row_key(), "text").join(anchors.join(only, "key_text", "left"), "key_text")
