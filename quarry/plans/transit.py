@@ -219,7 +219,11 @@ def route_delay_history(
 def delays_per_snapshot(weights: DataFrame, feed: DataFrame) -> DataFrame:
     """:func:`route_delay_history` with the timetable already reduced to route weights."""
     obs = observations_from_entities(trip_update_entities(feed))
-    sums = route_delay_sums(obs, ["snapshot_time"])
+    return snapshot_delays(weights, route_delay_sums(obs, ["snapshot_time"]))
+
+
+def snapshot_delays(weights: DataFrame, sums: DataFrame) -> DataFrame:
+    """History rows from delay sums per snapshot time and route."""
     result = weighted_route_delays(weights, sums, ["snapshot_time"])
     return result.select("route_short_name", "avg_delay", "vehicle_type", F.col("snapshot_time").alias("timestamp"))
 
@@ -237,13 +241,14 @@ def trip_overlap(trips: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def trip_overlap_per_snapshot(trips: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per trip-updates snapshot: distinct feed trips and how many the timetable knows."""
-    pairs = _feed_trip_ids(trip_update_entities(feed)).select("file_name", "snapshot_time", "trip_id").distinct()
+    """Per trip-updates snapshot: distinct feed trips and how many the timetable knows, zeros included."""
+    reported = F.when(F.size(F.coalesce("delays", F.array())) > 0, F.col("trip_id")).alias("trip_id")
+    pairs = trip_update_entities(feed).select("file_name", "snapshot_time", reported).distinct()
     known = trips.select("trip_id").distinct().withColumn("known", F.lit(1))
     return (
         pairs.join(known, "trip_id", "left")
         .groupBy("file_name", "snapshot_time")
-        .agg(F.count(F.lit(1)).alias("feed_trips"), F.count("known").alias("common_trips"))
+        .agg(F.count("trip_id").alias("feed_trips"), F.count("known").alias("common_trips"))
     )
 
 
@@ -560,9 +565,9 @@ SELECT count(*) AS common_trips FROM (
 """
 
 TRIP_OVERLAP_PER_SNAPSHOT_SQL = _FLAT + """
-SELECT file_name, snapshot_time, count(DISTINCT trip_id) AS feed_trips,
-       count(DISTINCT trip_id) FILTER (WHERE trip_id IN (SELECT trip_id FROM trips)) AS common_trips
-FROM flat WHERE len(stu) > 0 AND trip_id IS NOT NULL GROUP BY file_name, snapshot_time
+SELECT file_name, snapshot_time, count(DISTINCT trip_id) FILTER (WHERE len(stu) > 0) AS feed_trips,
+       count(DISTINCT trip_id) FILTER (WHERE len(stu) > 0 AND trip_id IN (SELECT trip_id FROM trips)) AS common_trips
+FROM flat GROUP BY file_name, snapshot_time
 """
 
 LATEST_TRIP_UPDATE_SNAPSHOT_SQL = _NEWEST + """

@@ -1,9 +1,8 @@
 """Incremental route-delay history: one partition per trip-updates snapshot.
 
-Every micro-batch holds whole snapshot files (a file source never splits a
-file across batches). For each trip-updates snapshot in the batch the route
-delays are computed over that snapshot alone and its history partition,
-keyed by the snapshot time, is overwritten. So:
+A snapshot's rows may arrive in one batch or in several. Every batch stores the
+delay sums of its entities, then recomputes the snapshots it touches from all
+their stored entities and overwrites their history partitions. So:
 
 * a restart resumes from the checkpoint and skips processed files;
 * a replayed batch rewrites the same partitions with the same rows;
@@ -14,12 +13,14 @@ keyed by the snapshot time, is overwritten. So:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import transit
 from quarry.sources.history import overwrite_history_partitions, read_history, replace_history
 from quarry.sources.tables import read_table
 from quarry.session import checkpointed, scratch_path
 from quarry.streaming.runner import run_to_completion, table_stream
+from quarry.streaming.snapshots import add_delay_sums
 
 
 def start_snapshot_ingest(
@@ -36,12 +37,20 @@ def start_snapshot_ingest(
 
     The timetable is reduced to one weight per route once, when the query
     starts, and checkpointed; batches join that small table instead of
-    rescanning the trips. Restart the query to pick up a new timetable.
+    rescanning the trips. Restart the query to pick up a new timetable. The
+    stored delay sums live and go with the query's progress, in ``checkpoint``.
     """
     weights = checkpointed(transit.route_weights(routes, trips, agency, agency_id))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_history_partitions(transit.delays_per_snapshot(weights, batch), history_path)
+        sums = add_delay_sums(batch, batch_id, f"{checkpoint}/delay-sums")
+        if sums is None:
+            return
+        fresh, stored = sums
+        touched = fresh.select(F.col("snapshot_time").alias("touched")).distinct()
+        whole = stored.join(touched, F.col("snapshot_time").eqNullSafe(F.col("touched")), "left_semi")
+        per_route = whole.groupBy("snapshot_time", "route_id").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+        overwrite_history_partitions(transit.snapshot_delays(weights, per_route), history_path)
 
     writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

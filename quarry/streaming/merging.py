@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions import utc_date, utc_hour_start
+from quarry.functions import utc_hour_start
 from quarry.plans import transit
 from quarry.session import checkpointed, scratch_path
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import run_to_completion, table_stream
+from quarry.streaming.snapshots import add_delay_sums, overwrite_partitions
 
 STATUS_BUCKETS = 64
 
@@ -31,15 +32,6 @@ def _read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataF
         return None
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 # ---------------------------------------------------------------- hourly delays
 
 
@@ -48,33 +40,19 @@ def start_hourly_route_delay(
 ):
     """Hourly mean arrival delay per feed route by snapshot time, late files included.
 
-    Per batch: per-file partial sums are stored under (day, batch id); then
-    every day the batch touched is recomputed from all stored partial sums
-    of that day, counting each snapshot file once even if it landed twice.
+    Per batch: delay sums per entity are stored by day and batch; then every
+    day the batch touches is recomputed from all stored entities of that day,
+    each counted once even if its file landed twice or in several pieces.
     Day partitions keep the number of folders small while a late file still
     rewrites only its own day.
     """
-    summary_schema = StructType.fromDDL(
-        "file_name string, window_start timestamp, route_id string, n long, s long, c long, day date, batch_id long"
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        obs = transit.flatten_trip_updates(batch)
-        hour = utc_hour_start("snapshot_time")
-        per_file = obs.groupBy("file_name", hour.alias("window_start"), "route_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("delay").cast("long")).alias("s"), F.count("delay").alias("c")
-        )
-        staged = checkpointed(
-            per_file.select("*", utc_date("window_start").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
-        )
-        if staged.isEmpty():
+        sums = add_delay_sums(batch, batch_id, summary_path)
+        if sums is None:
             return
-        _overwrite_partitions(staged.select(*summary_schema.fieldNames()), summary_path, ["day", "batch_id"])
-        touched = staged.select("day").distinct()
-        stored = spark.read.schema(summary_schema).parquet(summary_path).join(touched, "day", "left_semi")
         hourly = (
-            stored.dropDuplicates(["file_name", "window_start", "route_id"])
+            sums[1].withColumn("window_start", utc_hour_start("snapshot_time"))
             .groupBy("day", "window_start", "route_id")
             .agg(F.sum("n").alias("observations"), F.sum("s").alias("s"), F.sum("c").alias("c"))
             .select(
@@ -85,7 +63,7 @@ def start_hourly_route_delay(
                 "day",
             )
         )
-        _overwrite_partitions(checkpointed(hourly), output_path, ["day"])
+        overwrite_partitions(checkpointed(hourly), output_path, ["day"])
 
     writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -177,7 +155,7 @@ def start_trip_status(feed_stream: DataFrame, status_path: str, checkpoint: str,
             touched = current.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
             fresh = fresh.unionByName(touched)
         merged = latest_reports(fresh).withColumn("bucket", _bucket(F.col("trip_id")))
-        _overwrite_partitions(checkpointed(merged), status_path, ["bucket"])
+        overwrite_partitions(checkpointed(merged), status_path, ["bucket"])
 
     writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -77,6 +77,30 @@ def test_ingest_survives_restart_replay_and_relanding(spark, sf001, feed, workdi
     assert rows(read_history(spark, hist).toPandas()) == rows(want.toPandas())
 
 
+def test_snapshots_spread_over_batches_lose_nothing(spark, sf0001, workdir):
+    """Every snapshot's rows land in three pieces, one batch each; the last piece lands twice."""
+    import shutil
+
+    feed, routes, trips, agency = (
+        spark.read.parquet(os.path.join(sf0001, f"{n}.parquet")) for n in ("feed_entities", "routes", "trips", "agency")
+    )
+    staged = _land(feed, os.path.join(workdir, "staged"), "entity_id", 3)
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    hist, hourly = os.path.join(workdir, "history"), os.path.join(workdir, "hourly")
+    for i, piece in enumerate([*staged, staged[2]]):
+        shutil.copytree(piece, os.path.join(landing, f"land_{i}"))
+        if i == 1:
+            continue  # two pieces wait for the next start
+        stream = _stream(spark, landing, feed.schema)
+        run_to_completion(ingest.start_snapshot_ingest(stream, routes, trips, agency, hist, os.path.join(workdir, "c1")))
+        run_to_completion(merging.start_hourly_route_delay(stream, os.path.join(workdir, "sums"), hourly, os.path.join(workdir, "c2")))
+    want = transit.route_delay_history(routes, trips, agency, feed)
+    assert rows(read_history(spark, hist).toPandas()) == rows(want.toPandas())
+    want = transit.hourly_route_delay(transit.flatten_trip_updates(feed))
+    assert rows(merging.read_hourly(spark, hourly).toPandas()) == rows(want.toPandas())
+
+
 def test_backfill_is_repeatable(spark, sf001, feed, workdir):
     routes, trips, agency = (spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("routes", "trips", "agency"))
     path = os.path.join(workdir, "h")
