@@ -9,7 +9,7 @@ a 128-bit digest, and a window is a repeat when its digest has an earlier place.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 
 import ahocorasick
@@ -34,11 +34,13 @@ SHARD = 500
 def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text the hashes of the runs that represent its windows, and which of them occur again in it."""
     words, offsets = word_hashes(texts)
+    runs = windows(words, RUN)
+    represented = least_within(runs, WINDOW - RUN + 1)
     for start, end in zip(offsets[:-1], offsets[1:]):
-        runs = windows(words[start:end], RUN)
-        least = np.unique(least_within(runs, WINDOW - RUN + 1))
-        found, times = np.unique(runs, return_counts=True)
-        yield least, np.isin(least, found[times > 1])
+        least = np.unique(represented[start : max(start, end - WINDOW + 1)])
+        own = np.sort(runs[start : max(start, end - RUN + 1)])
+        twice = own[1:][own[1:] == own[:-1]]
+        yield least, np.isin(least, twice) if len(twice) else np.zeros(len(least), bool)
 
 
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,33 +49,35 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(whole), SHARD):
             batch = whole.slice(at, SHARD)
             hashes, offsets = word_hashes(batch["text"])
-            again = np.unique(batch["anchors"].flatten().to_numpy().view(np.uint64))
-            automaton, spoken = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []
-            for text, start, end in zip(batch["text"].to_pylist(), offsets[:-1], offsets[1:]):
-                words = text.encode().split()
-                spoken.append(" " + b" ".join(words).decode() + " ")
-                for k in np.flatnonzero(np.isin(windows(hashes[start:end], RUN), again)):
-                    automaton.add_word(" " + b" ".join(words[k : k + RUN]).decode() + " ")
+            document = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            runs = windows(hashes, RUN)
+            # The automaton reads one character for each word. Should words run out of characters
+            # and share one, it locates too much, which the digests put right.
+            number = np.unique(hashes, return_inverse=True)[1] % (sys.maxunicode + 1)
+            spoken = number.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+            known, place = np.unique(runs, return_index=True)
+            for k in place[np.isin(known, batch["anchors"].flatten().to_numpy().view(np.uint64))].tolist():
+                automaton.add_word(spoken[k : k + RUN])
             automaton.make_automaton()
-            out = {"starts": [], "one": [], "two": [], "later": []}
-            for text, start, end in zip(spoken, offsets[:-1], offsets[1:]):
-                last = np.fromiter((e for e, _ in automaton.iter(text)), np.int64) if len(automaton) else np.zeros(0, np.int64)
-                spaces = np.array([m.start() for m in re.finditer(" ", text)])
-                runs = np.searchsorted(spaces, last) - RUN  # the word at which each located run starts
-                # Of all windows, those whose representative is one of the located runs.
-                hashed = windows(hashes[start:end], RUN)
-                located = np.full(len(hashed), np.iinfo(np.uint64).max)
-                located[runs] = hashed[runs]
-                size = WINDOW - RUN + 1
-                starts = np.flatnonzero(least_within(located, size) == least_within(hashed, size))
-                one, two = (windows(hashes[start:end], WINDOW, seed)[starts] for seed in (1, 2))
-                _, first = np.unique(np.stack([one, two]), axis=1, return_index=True) if len(starts) else (0, starts)
-                first = np.sort(first)
-                out["starts"].append(starts[first])
-                out["one"].append(one[first].view(np.int64))
-                out["two"].append(two[first].view(np.int64))
-                out["later"].append(np.delete(starts, first))
-            yield pa.RecordBatch.from_arrays([batch["key_id"], batch["key_text"], *(pa.array(v, pa.list_(pa.int64())) for v in out.values())], ["key_id", "key_text", *out])
+            last = np.fromiter((e for e, _ in automaton.iter(spoken)), np.int64) if len(automaton) else np.zeros(0, np.int64)
+            located = np.full(len(runs), np.iinfo(np.uint64).max)
+            located[last - RUN + 1] = runs[last - RUN + 1]
+            # Of all windows inside a document, those whose representative is one of the located runs.
+            size = WINDOW - RUN + 1
+            starts = np.flatnonzero(least_within(located, size) == least_within(runs, size))
+            starts = starts[document[starts] == document[starts + WINDOW - 1]]
+            one, two = (windows(hashes, WINDOW, seed)[starts].view(np.int64) for seed in (1, 2))
+            later = pd.DataFrame({"document": document[starts], "one": one, "two": two}).duplicated().to_numpy()
+            within = starts - offsets[document[starts]]
+
+            def by_document(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+                ends = np.searchsorted(document[starts[chosen]], np.arange(len(batch) + 1))
+                return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[chosen], pa.int64()))
+
+            yield pa.RecordBatch.from_arrays(
+                [batch["key_id"], batch["key_text"], *(by_document(v, ~later) for v in (within, one, two)), by_document(within, later)],
+                ["key_id", "key_text", "starts", "one", "two", "later"])
 
 
 _CUT = T.StructType([T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
