@@ -16,6 +16,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ from quarry.session import checkpointed
 #: Words to a window that counts as repeated, and to a run that the automaton looks for.
 WINDOW, RUN = 20, 8
 #: Documents to an automaton.
-SHARD = 500
+SHARD = 1000
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,10 +45,12 @@ def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key_id, key_text, text, anchors) to the first place of each window around a recurring run, and to later ones."""
+    """(key_id, key_text, text, anchors) to the places of windows around recurring runs: the first of each in a batch, and later ones."""
     for whole in batches:
         for at in range(0, len(whole), SHARD):
+            # In document order, so that of equal windows in here only the first has to meet others.
             batch = whole.slice(at, SHARD)
+            batch = batch.take(pc.sort_indices(batch.select(["key_id", "key_text"]), [("key_id", "ascending"), ("key_text", "ascending")], null_placement="at_start"))
             hashes, offsets = word_hashes(batch["text"])
             document = np.repeat(np.arange(len(batch)), np.diff(offsets))
             runs = windows(hashes, RUN)
@@ -68,7 +71,7 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.flatnonzero(least_within(located, size) == least_within(runs, size))
             starts = starts[document[starts] == document[starts + WINDOW - 1]]
             one, two = (windows(hashes, WINDOW, seed)[starts].view(np.int64) for seed in (1, 2))
-            later = pd.DataFrame({"document": document[starts], "one": one, "two": two}).duplicated().to_numpy()
+            later = pd.DataFrame({"one": one, "two": two}).duplicated().to_numpy()
             within = starts - offsets[document[starts]]
 
             def by_document(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
@@ -112,6 +115,8 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     schema = f"key_id {documents.schema['doc_id'].dataType.simpleString()}, key_text long, starts array<long>, one array<long>, two array<long>, later array<long>"
     located = checkpointed(held.mapInArrow(_located, schema))
     places = located.select("key_id", "key_text", F.explode(F.arrays_zip("starts", "one", "two")).alias("w")).select("key_id", "key_text", "w.*")
+    # Dealt out once, for the grouping and the join.
+    places = places.repartition("one", "two")
     firsts = places.groupBy("one", "two").agg(F.min(F.struct("key_id", "key_text")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = places.join(firsts, ["one", "two"]).where(~F.struct("key_id", "key_text").eqNullSafe(F.col("first"))).select("key_id", "key_text", F.array("starts").alias("starts"))
     gone = repeated.unionByName(located.where(F.size("later") > 0).select("key_id", "key_text", F.col("later").alias("starts")))
