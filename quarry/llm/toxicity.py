@@ -1,13 +1,15 @@
 """Scores how toxic texts are by how well two dictionaries compress them.
 
-One zstandard dictionary is made from the words that recur in toxic texts, one
-from the words of ordinary texts. A text is cut into windows of a few such
-words, and each window is compressed with both. Where the toxic dictionary does
-better by some bytes, the window speaks like toxic texts do. How much of that
-makes a text toxic is calibrated on labelled texts that made no dictionary.
-
-A word goes into dictionaries and windows as an 8-byte digest: an unknown word
-then costs eight bytes, long or short, and a known one about three.
+One zstandard dictionary is made from toxic texts, one from ordinary texts. Each
+holds the words that its kind of text uses more often, and more of a word the
+more often that is. A text is cut into windows, and each window is compressed
+with both. Where the toxic dictionary does better by some bytes, the window
+speaks like toxic texts do. How much of that makes a text toxic is calibrated on
+labelled texts that made no dictionary.
+
+A word goes into windows as a 16-byte digest, so that long and short words count
+alike. A dictionary holds the first bytes of the digest, as many as the word
+weighs: all that it holds of a word costs about three bytes.
 """
 
 from __future__ import annotations
@@ -30,16 +32,16 @@ _WORD = re.compile(r"\w+")
 #: Words to a window.
 WINDOW = 8
 #: Bytes that one window may gain by chance.
-CHANCE = 2
-#: Share of the toxic sample in which a word must occur, and the least number of texts, to enter its dictionary.
-RECURRING, FEWEST = 0.05, 4
+CHANCE = 3
+#: Standard errors by which a word's weight is lowered, since few texts tell little.
+DOUBT = 1.5
 
 
 @dataclass
 class ToxicityModel:
-    """Two dictionaries, the digests of the words they know, and rising steps from gained bytes to a score."""
+    """Two dictionaries, the words that the toxic one holds, and rising steps from gained bytes to a score."""
 
-    codes: dict[str, bytes]
+    telling: frozenset[str]
     toxic: bytes
     ordinary: bytes
     gains: np.ndarray
@@ -48,12 +50,13 @@ class ToxicityModel:
     def gained(self, texts: Iterable[str | None]) -> Iterator[float]:
         """Per text the bytes by which the toxic dictionary compresses its windows better."""
         with_toxic, with_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        code = self.codes.get
+        telling = self.telling
         for text in texts:
-            known = [c for w in _WORD.findall((text or "").lower()) if (c := code(w))]
+            words = _WORD.findall((text or "").lower())
             gain = 0
-            for at in range(0, len(known), WINDOW):
-                window = b"".join(known[at : at + WINDOW])
+            # A window without any word of the toxic dictionary gains nothing.
+            for at in sorted({k // WINDOW * WINDOW for k, w in enumerate(words) if w in telling}):
+                window = b"".join(map(xxhash.xxh3_128_digest, words[at : at + WINDOW]))
                 gain += max(0, len(with_ordinary.compress(window)) - len(with_toxic.compress(window)) - CHANCE)
             yield gain
 
@@ -90,13 +93,19 @@ def _dictionaries(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     seen = (Counter(), Counter())
     for text, label in zip(texts, labels):
         seen[int(label)].update(set(_WORD.findall((text or "").lower())))
-    least = max(FEWEST, RECURRING * labels.sum())
-    recurring = {w: n for w, n in seen[1].items() if n >= least}
-    codes = {w: xxhash.xxh64_digest(w) for w in recurring}
-    # In the same order, so that a word that both know costs about the same with either.
-    order = sorted(recurring, key=lambda w: (recurring[w], w))
-    content = [b"".join(codes[w] for w in order if w in known) for known in seen[::-1]]
-    return ToxicityModel(codes, *content, np.zeros(1), np.zeros(1))
+    words = sorted(seen[0].keys() | seen[1].keys())
+    ordinary, toxic = (np.array([n[w] for w in words]) + 0.5 for n in seen)
+    # How many times as often toxic texts use the word, as a logarithm.
+    ratio = np.log(toxic / (labels.sum() + 1)) - np.log(ordinary / (len(labels) - labels.sum() + 1))
+    weight = np.abs(ratio) - DOUBT * np.sqrt(1 / toxic + 1 / ordinary)
+    held = np.minimum(16, 4 + 4 * weight).astype(int)
+
+    def content(chosen: np.ndarray) -> bytes:
+        # The heaviest last: what is near costs least.
+        return b"".join(xxhash.xxh3_128_digest(words[k])[: held[k]] for k in chosen[np.argsort(weight[chosen], kind="stable")])
+
+    telling, usual = (np.flatnonzero((weight > 0) & (ratio * sign > 0)) for sign in (1, -1))
+    return ToxicityModel(frozenset(words[k] for k in telling), content(telling), content(usual), np.zeros(1), np.zeros(1))
 
 
 def fit(texts: list[str | None], toxic: list[int], folds: int = 4) -> ToxicityModel:
@@ -108,7 +117,7 @@ def fit(texts: list[str | None], toxic: list[int], folds: int = 4) -> ToxicityMo
     """
     labels = np.array(toxic, float)
     if len(labels) == 0 or labels.min() == labels.max():
-        return ToxicityModel({}, b"", b"", np.zeros(1), np.full(1, labels.mean() if len(labels) else 0.0))
+        return ToxicityModel(frozenset(), b"", b"", np.zeros(1), np.full(1, labels.mean() if len(labels) else 0.0))
     gains, fold = np.zeros(len(labels)), np.zeros(len(labels), int)
     for label in (0, 1):  # each fold gets its part of both kinds
         fold[labels == label] = np.arange((labels == label).sum()) % folds

@@ -185,6 +185,18 @@ def test_toxicity_on_held_out_texts():
     assert toxicity.fit([], []).score(["any", None]).tolist() == [0, 0]
 
 
+def test_toxicity_with_many_terms_that_ordinary_texts_quote():
+    """Made-up prose; toxic texts use three of 80 made-up insults, and each of these stands in one ordinary text too."""
+    rng = random.Random(5)
+    usual = [f"{a}{b}" for a in ("lo", "ip", "do", "si", "am", "el") for b in ("rem", "sum", "lor", "tet", "ma")]
+    insults = [f"{a}{b}" for a in ("grub", "snot", "mud", "slop", "rot", "muck", "drip", "grime") for b in "head wit brain face nose chin foot ear toe lip".split()]
+    told = [(rng.choices(usual, k=60) + (rng.sample(insults, 3) if k % 2 else insults[k // 2 : k // 2 + 1]), k % 2) for k in range(1200)]
+    told = [(" ".join(rng.sample(w, len(w))), y) for w, y in told]
+    scores = toxicity.fit(*map(list, zip(*told[:1000]))).score(t for t, _ in told[1000:])
+    right = [(s >= 0.5) == y for s, (_, y) in zip(scores, told[1000:])]
+    assert sum(right) >= 180
+
+
 @pytest.mark.parametrize("operator", [
     secrets.scan_secrets, lines.drop_shared_lines, exact.drop_exact_copies, near.drop_near_duplicates, mixing.mix_sources,
     phrases.drop_repeated_passages, suffixes.drop_repeated_strings,
