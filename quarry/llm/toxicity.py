@@ -74,18 +74,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=9, dict_data=made, write_content_size=False)
 
 
-def _rising(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rising steps nearest to the points: merges neighbours while they fall."""
+def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rising steps nearest to the weighted points: merges neighbours while they fall."""
     steps: list[list[float]] = []
     for value in np.unique(x):
-        at = y[x == value]
-        steps.append([value, at.sum(), len(at)])
+        at = x == value
+        steps.append([value, (y * weight)[at].sum(), weight[at].sum()])
         while len(steps) > 1 and steps[-2][1] / steps[-2][2] >= steps[-1][1] / steps[-1][2]:
             _, total, n = steps.pop()
             steps[-1][1] += total
             steps[-1][2] += n
     # One text more on either side keeps scores off 0 and 1 where few texts speak.
-    return np.array([s[0] for s in steps]), np.array([(s[1] + y.mean()) / (s[2] + 1) for s in steps])
+    return np.array([s[0] for s in steps]), np.array([(s[1] + np.average(y, weights=weight)) / (s[2] + 1) for s in steps])
 
 
 def _dictionaries(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
@@ -108,9 +108,13 @@ def _dictionaries(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel(frozenset(words[k] for k in telling), content(telling), content(usual), np.zeros(1), np.zeros(1))
 
 
-def fit(texts: list[str | None], toxic: list[int], folds: int = 4) -> ToxicityModel:
+def fit(texts: list[str | None], toxic: list[int], folds: int = 4, counts: tuple[int, int] | None = None) -> ToxicityModel:
     """A model from labelled texts.
 
+    ``counts`` has how many ordinary and toxic texts there are where these come
+    from, if a sample holds the two in other shares: a score tells how likely a
+    text from there is toxic.
+
     The curve comes from what each text gains under dictionaries made without
     its fold. With one kind of text only, every text scores that kind's label;
     without any text, 0.
@@ -125,7 +129,9 @@ def fit(texts: list[str | None], toxic: list[int], folds: int = 4) -> ToxicityMo
         made = _dictionaries([t for t, f in zip(texts, fold) if f != k], labels[fold != k])
         gains[fold == k] = np.fromiter(made.gained(t for t, f in zip(texts, fold) if f == k), float)
     model = _dictionaries(texts, labels)
-    model.gains, model.scores = _rising(gains, labels)
+    sampled = np.bincount(labels.astype(int))
+    weight = (np.array(counts or sampled) / sampled)[labels.astype(int)]
+    model.gains, model.scores = _rising(gains, labels, weight / weight.mean())
     return model
 
 
@@ -134,17 +140,18 @@ def learn(documents: DataFrame, labels: DataFrame, per_label: int = 3000, longes
 
     ``labels`` has doc_id and toxic (1 or 0). At most ``per_label`` documents of
     each label, chosen by a hash of the id, of at most ``longest`` characters
-    each, come to the driver. Ids or labels that are null are left out; of
+    each, come to the driver, and count for all of their label. Ids or labels that are null are left out; of
     repeated ids, the highest label counts.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    counts = {int(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]).select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")))
     rows = (
         documents.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("id"))
         .where(F.length("text") <= longest).orderBy(F.xxhash64("doc_id", "text")).select("text", "toxic").collect()
     )
-    return fit([r.text for r in rows], [r.toxic for r in rows])
+    return fit([r.text for r in rows], [r.toxic for r in rows], counts=(counts.get(0, 0), counts.get(1, 0)))
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:

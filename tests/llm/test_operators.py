@@ -197,6 +197,16 @@ def test_toxicity_with_many_terms_that_ordinary_texts_quote():
     assert sum(right) >= 180
 
 
+@pytest.mark.parametrize("per_label", [60, 3000])
+def test_toxicity_scores_mean_the_same_in_every_sample(spark, per_label):
+    """One made-up text in ten is labelled toxic, and no word tells which."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices("lorem ipsum dolor sit amet elit".split(), k=30)), int(i % 10 == 0)) for i in range(600)]
+    told = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(told.select("doc_id", "text"), told.select("doc_id", "toxic"), per_label)
+    assert model.score(["lorem ipsum"])[0] == pytest.approx(0.1, abs=0.03)
+
+
 @pytest.mark.parametrize("operator", [
     secrets.scan_secrets, lines.drop_shared_lines, exact.drop_exact_copies, near.drop_near_duplicates, mixing.mix_sources,
     phrases.drop_repeated_passages, suffixes.drop_repeated_strings,
