@@ -51,6 +51,9 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # In document order, so that of equal windows in here only the first has to meet others.
             batch = whole.slice(at, SHARD)
             batch = batch.take(pc.sort_indices(batch.select(["key_id", "key_text"]), [("key_id", "ascending"), ("key_text", "ascending")], null_placement="at_start"))
+            # Rows that repeat in id and text are one document, whose windows don't repeat themselves.
+            ids, texts = batch["key_id"].dictionary_encode(null_encoding="encode").indices.to_numpy(), batch["key_text"].to_numpy()
+            batch = batch.filter(pa.array(np.concatenate([[True], (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1])])))
             hashes, offsets = word_hashes(batch["text"])
             document = np.repeat(np.arange(len(batch)), np.diff(offsets))
             runs = windows(hashes, RUN)

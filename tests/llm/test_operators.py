@@ -112,7 +112,9 @@ def test_repeated_strings(documents, texts):
     assert {r[0]: tuple(r[1:]) for r in got.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()} == want
 
 
-def test_repeated_passages(documents, texts):
+@pytest.mark.parametrize("times", [1, 2])
+def test_repeated_passages(documents, texts, times):
+    """Also where every row stands twice: both keep what one would."""
     seen, want = set(), {}
     for i, text in enumerate(texts):
         words, gone = (text or "").encode().split(), set()
@@ -121,8 +123,8 @@ def test_repeated_passages(documents, texts):
             gone |= set(range(s, s + 20)) if window in seen else set()
             seen.add(window)
         want[i] = (len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode())
-    got = phrases.drop_repeated_passages(documents)
-    assert {r[0]: tuple(r[1:]) for r in got.select("document.doc_id", "n_words", "n_removed", "kept").collect()} == want
+    got = phrases.drop_repeated_passages(documents if times == 1 else documents.unionByName(documents))
+    assert sorted(map(tuple, got.select("document.doc_id", "n_words", "n_removed", "kept").collect())) == sorted((i, *w) for i, w in want.items() for _ in range(times))
 
 
 def test_near_duplicates(documents, texts):
