@@ -43,6 +43,8 @@ ESCAPES = (
     (re.compile(r"(?:\\u[0-9A-Fa-f]{4})+"), "\\u", "utf-16-be", 2),
 )
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: What any find or encoded run in decoded data has at least: the shortest find is "token:" and 8 characters.
+_TELLING = re.compile(rb"[ -~]{14}")
 #: How compressed data starts, and what unpacks it.
 PACKED = (
     (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
@@ -96,12 +98,9 @@ def _unescaped(layer: Layer, run: re.Pattern, prefix: str, encoding: str, unit:
     return Layer("".join([*parts, layer.text[at:]]), starts, ends)
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+def _text(data: bytes) -> str | None:
+    """The data as text, each invalid byte as one character, or None if it is too short for any find."""
+    return data.decode("utf-8", "surrogateescape") if _TELLING.search(data) else None
 
 
 def _unpacked(data: bytes) -> bytes | None:
@@ -130,14 +129,14 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
             blob = _unpacked(data)
             while blob is not None and (inner := _unpacked(blob)) is not None and inner != blob:
                 blob = inner
-            text = _readable(data if blob is None else blob)
+            text = _text(data if blob is None else blob)
             if text is None:
                 continue
             if blob is not None:
                 first, end = layer.span(start, start + len(body))
                 yield Layer(text, np.full(len(text), first), np.full(len(text), end))
                 continue
-            ends = np.cumsum([len(c.encode()) for c in text])
+            ends = np.cumsum([len(c.encode("utf-8", "surrogateescape")) for c in text])
             starts = np.concatenate([[0], ends[:-1]])
             firsts, lasts = start + starts * 8 // 6, start + (ends * 8 - 1) // 6
             yield Layer(text, firsts if layer.first is None else layer.first[firsts], lasts + 1 if layer.end is None else layer.end[lasts])

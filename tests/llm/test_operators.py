@@ -62,6 +62,14 @@ def test_secrets_in_every_layer():
     assert secrets.find_secrets("x" + "0af3" * 8 + " AKIA" + "Z9" * 6) == [("hex", 1, 33, False), ("access", 34, 50, False)]
 
 
+@pytest.mark.parametrize("odd", ["\ufeff", "\u00a0", "\u200d", "\x1b[0m", "\0", b"\xff\xe9"])
+def test_secrets_beside_odd_characters(odd):
+    """The credential is made up."""
+    data = (odd if isinstance(odd, bytes) else odd.encode()) + b" password: made-up-value-1"
+    for coded in (data, gzip.compress(data)):
+        assert [x[0] for x in secrets.find_secrets(f"see {base64.b64encode(coded).decode()} there")] == ["assign"]
+
+
 def test_secret_scan_keeps_every_row(repeated):
     assert secrets.scan_secrets(repeated).select("document.*", "secrets").count() == repeated.count()
 
