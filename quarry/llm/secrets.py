@@ -11,7 +11,6 @@ characters of the original text that it came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
@@ -43,6 +42,8 @@ ESCAPES = (
     (re.compile(r"(?:\\u[0-9A-Fa-f]{4})+"), "\\u", "utf-16-be", 2),
 )
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: Lines of base64, by alphabet; the last one may be short.
+_WRAPPED = tuple(re.compile(rf"[{x}]{{16,}}(?:[ \t]*\r?\n[ \t]*[{x}]{{16,}})*[ \t]*\r?\n[ \t]*[{x}]+") for x in ("A-Za-z0-9+/", "A-Za-z0-9_-"))
 #: What any find or encoded run in decoded data has at least: the shortest find is "token:" and 8 characters.
 _TELLING = re.compile(rb"[ -~]{14}")
 #: How compressed data starts, and what unpacks it.
@@ -116,30 +117,55 @@ def _unpacked(data: bytes) -> bytes | None:
     return None
 
 
+def _runs(text: str) -> Iterator[tuple[np.ndarray, int]]:
+    """The places of the characters of each base64 run, and how many of them a last line holds if it is wrapped."""
+    for run in _BASE64.finditer(text):
+        alphabets = [r"[A-Za-z0-9+/]{16,}"] + [r"[A-Za-z0-9_-]{16,}"] * bool(re.search("[_-]", run[0]))
+        for m in (m for alphabet in alphabets for m in re.finditer(alphabet, run[0])):
+            yield np.arange(run.start() + m.start(), run.start() + m.end()), 0
+    for wrapped in _WRAPPED:
+        for run in wrapped.finditer(text):
+            lines = [np.arange(run.start() + m.start(), run.start() + m.end()) for m in re.finditer(r"[^\s]+", run[0])]
+            places, phases = np.concatenate(lines), set()
+            # What stands before the data may end like a line of it. So each of the four ways to
+            # divide the characters is tried, and each line that starts like compressed data.
+            for line, at in zip(lines, np.cumsum([0, *map(len, lines[:-1])]).tolist()):
+                head = _bytes(text[line[0] : line[0] + 8]) if len(line) >= 8 else b""
+                if at % 4 not in phases or any(head.startswith(magic[:6]) for magic, _ in PACKED):
+                    phases.add(at % 4)
+                    yield places[at:], len(lines[-1]) if line is not lines[-1] else 0
+
+
+def _bytes(body: str) -> bytes:
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body.translate({45: 43, 95: 47}) + "=" * (-len(body) % 4))
+
+
 def _decoded(layer: Layer) -> Iterator[Layer]:
     """What the base64 runs of a layer hold, unpacked where it is compressed."""
-    for run in _BASE64.finditer(layer.text):
-        alphabets = [re.finditer(r"[A-Za-z0-9_-]{16,}", run[0])] if re.search("[_-]", run[0]) else []
-        for m in [*re.finditer(r"[A-Za-z0-9+/]{16,}", run[0]), *(m for found in alphabets for m in found)]:
-            start, body = run.start() + m.start(), m[0][: len(m[0]) - (len(m[0]) % 4 == 1)]
+    for places, last in _runs(layer.text):
+        data = _bytes("".join(layer.text[places[0] : places[-1] + 1].split()))
+        blob = _unpacked(data)
+        while blob is not None and (inner := _unpacked(blob)) is not None and inner != blob:
+            blob = inner
+        if blob is None and last:
+            # A last line that gives no text is what follows the data, such as a word.
+            before = (len(places) - last) * 6 // 8
             try:
-                data = base64.b64decode(body.translate({45: 43, 95: 47}) + "=" * (-len(body) % 4))
-            except binascii.Error:
-                continue
-            blob = _unpacked(data)
-            while blob is not None and (inner := _unpacked(blob)) is not None and inner != blob:
-                blob = inner
-            text = _text(data if blob is None else blob)
-            if text is None:
-                continue
-            if blob is not None:
-                first, end = layer.span(start, start + len(body))
-                yield Layer(text, np.full(len(text), first), np.full(len(text), end))
-                continue
-            ends = np.cumsum([len(c.encode("utf-8", "surrogateescape")) for c in text])
-            starts = np.concatenate([[0], ends[:-1]])
-            firsts, lasts = start + starts * 8 // 6, start + (ends * 8 - 1) // 6
-            yield Layer(text, firsts if layer.first is None else layer.first[firsts], lasts + 1 if layer.end is None else layer.end[lasts])
+                data[before:].lstrip(bytes(range(128, 192))).decode()
+            except UnicodeDecodeError:
+                data = data[:before]
+        text = _text(data if blob is None else blob)
+        if text is None:
+            continue
+        if blob is not None:
+            first, end = layer.span(int(places[0]), int(places[len(places) - (len(places) % 4 == 1) - 1]) + 1)
+            yield Layer(text, np.full(len(text), first), np.full(len(text), end))
+            continue
+        ends = np.cumsum([len(c.encode("utf-8", "surrogateescape")) for c in text])
+        starts = np.concatenate([[0], ends[:-1]])
+        firsts, lasts = places[starts * 8 // 6], places[(ends * 8 - 1) // 6]
+        yield Layer(text, firsts if layer.first is None else layer.first[firsts], lasts + 1 if layer.end is None else layer.end[lasts])
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
@@ -153,7 +179,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
             found.setdefault((first, kind, last), layer.first is not None)
         inner = [_unescaped(layer, *escape) for escape in ESCAPES if escape[1] in layer.text]
         for new in [x for x in inner if x is not None] + [*_decoded(layer)]:
-            digest = hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest() + str(new.span(0, len(new.text))).encode()
+            digest = hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest() + str(new.span(0, len(new.text))[0]).encode()
             if digest not in seen:
                 seen.add(digest)
                 work.append(new)

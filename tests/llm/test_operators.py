@@ -70,6 +70,25 @@ def test_secrets_beside_odd_characters(odd):
         assert [x[0] for x in secrets.find_secrets(f"see {base64.b64encode(coded).decode()} there")] == ["assign"]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    "])
+def test_secrets_in_wrapped_base64(end):
+    """The credential is made up."""
+    data = "".join(f"line {k * k}, " for k in range(40)).encode() + b"password: made-up-value-1" + b" and more" * 9
+    for before in range(60):
+        for coded, exact in ((data[before:], True), (gzip.compress(data[before:]), False)):
+            body = base64.b64encode(coded).decode()
+            text = "a-heading/that/is/long" + end + end.join(body[k : k + 76] for k in range(0, len(body), 76)) + end + "after"
+            found = {x[1:3] for x in secrets.find_secrets(text) if x[0] == "assign"}
+            assert found, (before, exact)
+            if exact:
+                at = data.index(b"password") - before
+                start = 22 + len(end) + (c := at * 8 // 6) + c // 76 * len(end)
+                assert start in {s for s, _ in found}
+    for coded in (b"password: made-up-value-12", gzip.compress(b"password: made-up-value-12", mtime=0)):
+        body = base64.b64encode(coded + b" " * (-len(coded) % 3)).decode()
+        assert len(secrets.find_secrets(f"{body}{end}Then")) == 1
+
+
 def test_secret_scan_keeps_every_row(repeated):
     assert secrets.scan_secrets(repeated).select("document.*", "secrets").count() == repeated.count()
 
