@@ -43,7 +43,7 @@ ESCAPES = (
 )
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 #: Lines of base64, by alphabet; the last one may be short.
-_WRAPPED = tuple(re.compile(rf"[{x}]{{16,}}(?:[ \t]*\r?\n[ \t]*[{x}]{{16,}})*[ \t]*\r?\n[ \t]*[{x}]+") for x in ("A-Za-z0-9+/", "A-Za-z0-9_-"))
+_WRAPPED = tuple(re.compile(rf"(?<![{x}])[{x}]{{16,}}+(?:[ \t]*+\r?\n[ \t]*+[{x}]{{16,}}+)*[ \t]*+\r?\n[ \t]*+[{x}]++") for x in ("A-Za-z0-9+/", "A-Za-z0-9_-"))
 #: What any find or encoded run in decoded data has at least: the shortest find is "token:" and 8 characters.
 _TELLING = re.compile(rb"[ -~]{14}")
 #: How compressed data starts, and what unpacks it.
