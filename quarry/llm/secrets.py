@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import bz2
+import gzip
 import hashlib
+import io
 import lzma
 import re
 import zlib
@@ -46,14 +48,53 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _WRAPPED = tuple(re.compile(rf"(?<![{x}])[{x}]{{16,}}+(?:[ \t]*+\r?\n[ \t]*+[{x}]{{16,}}+)*[ \t]*+\r?\n[ \t]*+[{x}]++") for x in ("A-Za-z0-9+/", "A-Za-z0-9_-"))
 #: What any find or encoded run in decoded data has at least: the shortest find is "token:" and 8 characters.
 _TELLING = re.compile(rb"[ -~]{14}")
-#: How compressed data starts, and what unpacks it.
+#: Bytes of unpacked data scanned at a time, and how many of them are scanned again with the next.
+PIECE, OVERLAP = 1 << 26, 1 << 24
+_FAULTS = (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError, zstandard.ZstdError)
+
+
+class _Zlib:
+    """Reads zlib streams in a row, as the readers of the other formats do."""
+
+    def __init__(self, source: io.BufferedIOBase):
+        self.source, self.stream, self.rest = source, zlib.decompressobj(), b""
+
+    def read1(self, size: int) -> bytes:
+        while True:
+            if self.stream.eof:
+                self.rest, self.stream = self.stream.unused_data, zlib.decompressobj()
+            self.rest = self.rest or self.source.read(1 << 16)
+            ended = not self.rest
+            got = self.stream.decompress(self.rest, size)
+            self.rest = self.stream.unconsumed_tail
+            if got or ended:
+                return got
+
+
+class _Unpacked(io.RawIOBase):
+    """What a reader of compressed data gives, up to the first fault."""
+
+    def __init__(self, reader):
+        self.reader = reader
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into) -> int:
+        try:
+            got = self.reader.read1(len(into))
+        except _FAULTS:
+            return 0
+        into[: len(got)] = got
+        return len(got)
+
+
+#: How compressed data starts, and what reads all its streams.
 PACKED = (
-    (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
-    (b"\x78\x01", zlib.decompressobj), (b"\x78\x5e", zlib.decompressobj), (b"\x78\x9c", zlib.decompressobj), (b"\x78\xda", zlib.decompressobj),
-    (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\x00", lzma.LZMADecompressor), (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()),
+    (b"\x1f\x8b", lambda source: gzip.GzipFile(fileobj=source)),
+    (b"\x78\x01", _Zlib), (b"\x78\x5e", _Zlib), (b"\x78\x9c", _Zlib), (b"\x78\xda", _Zlib),
+    (b"BZh", bz2.BZ2File), (b"\xfd7zXZ\x00", lzma.LZMAFile), (b"\x28\xb5\x2f\xfd", lambda source: zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True)),
 )
-#: Bytes up to which compressed data is unpacked; what a larger layer holds beyond them is not scanned.
-LARGEST_LAYER = 1 << 26
 
 
 class Layer(NamedTuple):
@@ -104,19 +145,36 @@ def _text(data: bytes) -> str | None:
     return data.decode("utf-8", "surrogateescape") if _TELLING.search(data) else None
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """What compressed data holds, or None if it isn't compressed."""
+def _reader(head: bytes):
+    """What reads data that starts like this, or None if it isn't compressed."""
     for magic, opened in PACKED:
-        if data.startswith(magic):
+        if head.startswith(magic):
             try:
-                if magic == b"\x28\xb5\x2f\xfd":
-                    return zstandard.ZstdDecompressor().stream_reader(data).read(LARGEST_LAYER)
-                return opened().decompress(data, LARGEST_LAYER)
-            except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError, zstandard.ZstdError):
+                # Text may start like zlib data, and even give some bytes.
+                if opened is _Zlib and not zlib.decompressobj().decompress(head, PIECE):
+                    continue
+                opened(io.BytesIO(head)).read1(1)
+            except EOFError:  # the head alone is too short to tell
+                pass
+            except _FAULTS:
                 continue
+            return opened
     return None
 
 
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What compressed data holds, also if it was compressed repeatedly, in pieces that overlap; none if it isn't compressed."""
+    source, heads = io.BufferedReader(io.BytesIO(data)), set()
+    # Data that unpacks to itself starts as it did before.
+    while (head := source.peek()) not in heads and (opened := _reader(head)):
+        heads.add(head)
+        source = io.BufferedReader(_Unpacked(opened(source)))
+    before = b""
+    while heads and (new := source.read(PIECE)):
+        yield before + new
+        before = (before + new)[-OVERLAP:]
+
+
 def _runs(text: str) -> Iterator[tuple[np.ndarray, int]]:
     """The places of the characters of each base64 run, and how many of them a last line holds if it is wrapped."""
     for run in _BASE64.finditer(text):
@@ -145,44 +203,56 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
     """What the base64 runs of a layer hold, unpacked where it is compressed."""
     for places, last in _runs(layer.text):
         data = _bytes("".join(layer.text[places[0] : places[-1] + 1].split()))
-        blob = _unpacked(data)
-        while blob is not None and (inner := _unpacked(blob)) is not None and inner != blob:
-            blob = inner
-        if blob is None and last:
+        packed = False
+        for piece in _unpacked(data):
+            packed = True
+            if text := _text(piece):
+                first, end = layer.span(int(places[0]), int(places[len(places) - (len(places) % 4 == 1) - 1]) + 1)
+                yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(end, len(text)))
+        if packed:
+            continue
+        if last:
             # A last line that gives no text is what follows the data, such as a word.
             before = (len(places) - last) * 6 // 8
             try:
                 data[before:].lstrip(bytes(range(128, 192))).decode()
             except UnicodeDecodeError:
                 data = data[:before]
-        text = _text(data if blob is None else blob)
+        text = _text(data)
         if text is None:
             continue
-        if blob is not None:
-            first, end = layer.span(int(places[0]), int(places[len(places) - (len(places) % 4 == 1) - 1]) + 1)
-            yield Layer(text, np.full(len(text), first), np.full(len(text), end))
-            continue
         ends = np.cumsum([len(c.encode("utf-8", "surrogateescape")) for c in text])
         starts = np.concatenate([[0], ends[:-1]])
         firsts, lasts = places[starts * 8 // 6], places[(ends * 8 - 1) // 6]
         yield Layer(text, firsts if layer.first is None else layer.first[firsts], lasts + 1 if layer.end is None else layer.end[lasts])
 
 
+def _inner(layer: Layer) -> Iterator[Layer]:
+    """What a layer holds in encoded form."""
+    for escape in ESCAPES:
+        if escape[1] in layer.text and (new := _unescaped(layer, *escape)):
+            yield new
+    yield from _decoded(layer)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end and whether it was encoded, by start and then kind; positions in code points."""
     found: dict[tuple[int, int, int], bool] = {}
-    work, seen = [Layer(text)], {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
+    # One layer of each depth is held at a time.
+    work, seen = [iter([Layer(text)])], set()
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        digest = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest() + str(layer.span(0, len(layer.text))[0]).encode()
+        if digest in seen:
+            continue
+        seen.add(digest)
         for kind, start, end in _scan(layer.text):
             first, last = layer.span(start, end)
             found.setdefault((first, kind, last), layer.first is not None)
-        inner = [_unescaped(layer, *escape) for escape in ESCAPES if escape[1] in layer.text]
-        for new in [x for x in inner if x is not None] + [*_decoded(layer)]:
-            digest = hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest() + str(new.span(0, len(new.text))[0]).encode()
-            if digest not in seen:
-                seen.add(digest)
-                work.append(new)
+        work.append(_inner(layer))
     return [(KINDS[kind][0], start, end, encoded) for (start, kind, end), encoded in sorted(found.items())]
 
 

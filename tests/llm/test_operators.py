@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from urllib.parse import quote
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from quarry.llm import exact, lines, mixing, near, packing, phrases, secrets, suffixes, topk, toxicity
@@ -89,6 +93,15 @@ def test_secrets_in_wrapped_base64(end):
         assert len(secrets.find_secrets(f"{body}{end}Then")) == 1
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+def test_secrets_in_later_streams_and_far_into_data(pack):
+    """The credential is made up."""
+    secret = b" password: made-up-value-1"
+    for data in (pack(b"first") + pack(secret), pack(pack(b"first") + pack(secret)), pack(b"\n" * ((1 << 26) - 9) + secret)):
+        assert [x[0] for x in secrets.find_secrets(base64.b64encode(data).decode())] == ["assign"]
+    assert [x[0] for x in secrets.find_secrets(base64.b64encode(pack(b"x^2" + secret)).decode())] == ["assign"]
+
+
 def test_secret_scan_keeps_every_row(repeated):
     assert secrets.scan_secrets(repeated).select("document.*", "secrets").count() == repeated.count()
 
