@@ -199,3 +199,11 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, workdir):
     query = stream.writeStream.format("memory").queryName("history_folder").trigger(availableNow=True).start()
     run_to_completion(query)
     assert spark.table("history_folder").count() == rows.count()
+
+
+def test_stream_reads_a_table_stored_as_one_file(spark, sf0001):
+    rows = spark.read.parquet(os.path.join(sf0001, "delay_history.parquet"))
+    stream = table_stream(spark, sf0001, "delay_history.parquet", rows.schema)
+    query = stream.writeStream.format("memory").queryName("history_file").trigger(availableNow=True).start()
+    run_to_completion(query)
+    assert spark.table("history_file").count() == rows.count()
