@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import checkpointed
+from quarry.session import checkpointed, scratch_path
 
 #: The characters that count as white space: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -59,3 +61,43 @@ def broadcast_if_small(small: DataFrame, rows: int = 200_000) -> DataFrame:
     """
     stored = checkpointed(small)
     return F.broadcast(stored) if stored.count() <= rows else stored
+
+
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written to the shared folder and read again, and where it lies."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Deletes what ``stored`` wrote to ``path`` in this run, once nothing needs it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of numbers as compressed bytes; signed integers lose the bytes that none of them needs."""
+    out = [bytes([len(arrays)])]
+    for a in arrays:
+        a = np.asarray(a)
+        if a.dtype.kind in "bi":
+            a = a.astype(np.int64)
+            low, high = (int(a.min()), int(a.max())) if len(a) else (0, 0)
+            a = a.astype(np.int64 if low < 0 or high >> 32 else np.min_scalar_type(high))
+        # The numbers' first bytes, then their second ones, and so on: like stands by like.
+        body = zstandard.compress(np.ascontiguousarray(a.view(np.uint8).reshape(len(a), a.itemsize).T).tobytes(), 3)
+        out += [a.dtype.str.encode().ljust(4), len(body).to_bytes(8, "little"), body]
+    return b"".join(out)
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    """The arrays that ``pack`` was given; all but unsigned ones of 64 bits come back as int64 or as floats."""
+    found, at = [], 1
+    for _ in range(data[0]):
+        kind, size = np.dtype(data[at : at + 4].decode().strip()), int.from_bytes(data[at + 4 : at + 12], "little")
+        body = np.frombuffer(zstandard.decompress(data[at + 12 : at + 12 + size]), np.uint8)
+        a = np.ascontiguousarray(body.reshape(kind.itemsize, len(body) // kind.itemsize).T).view(kind).ravel()
+        found.append(a.astype(np.int64) if kind.kind in "iu" and kind != np.uint64 else a)
+        at += 12 + size
+    return found
