@@ -36,7 +36,7 @@ from quarry.llm.common import pack, remove_stored, stored, table, text_of, unpac
 from quarry.llm.words import changes, word_hashes
 
 #: Words to a chunk of texts, and to a part of either table.
-CHUNK, PART = 3_000_000, 4_000_000
+CHUNK, PART = 2_000_000, 3_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: The hash that stands for the end of a text, and the number that stands for its start.
