@@ -16,10 +16,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored, table
+from quarry.llm.common import stored
 
 #: Numbers to a block of vectors.
 BLOCK = 1 << 19
@@ -183,12 +183,3 @@ def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
 
     kind = "id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
     return blocks.mapInArrow(rows, kind) if kept else blocks.sparkSession.createDataFrame([], kind)
-
-
-def whitened_report(spark: SparkSession, base: str) -> DataFrame:
-    """Whitened embeddings, their values first taken as 1024ths above -100000."""
-    embeddings = table(spark, base, "embeddings")
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long") + 100000)
-    found = whiten(embeddings.where(finite).select(F.col("vec_id").cast("long").alias("id"), scaled.alias("values")))
-    return found.withColumnRenamed("id", "vec_id")

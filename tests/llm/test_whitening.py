@@ -56,8 +56,3 @@ def test_close_singular_values_with_one_zero():
 @pytest.mark.parametrize("rows", [[], [(1, [4, 5])], [(1, [4, 5]), (1, [4, 5])], [(1, None)]])
 def test_vectors_that_do_not_differ_give_no_rows(spark, rows):
     assert whitening.whiten(spark.createDataFrame(rows, "id long, values array<long>")).collect() == []
-
-
-def test_report_covers_every_finite_vector(spark, sf0001):
-    got = whitening.whitened_report(spark, sf0001)
-    assert got.count() == 8 * spark.read.parquet(f"{sf0001}/embeddings.parquet").where("embedding is not null").count()
