@@ -57,9 +57,11 @@ def _arrival_delays() -> Column:
     )
 
 
-def trip_update_entities(feed: DataFrame) -> DataFrame:
+def trip_update_entities(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct entity of the trip-updates files, pruned to what the jobs read.
 
+    Jobs that copies of a row don't affect can save the shuffle with ``distinct=False``.
+
     Columns: file_name, snapshot_time, entity_id, trip_id, raw_route_id,
     route_id (normalised), schedule_relationship, delays (arrival delay per
     stop update, NULL when there is none; NULL array when the entity has no
@@ -76,8 +78,7 @@ def trip_update_entities(feed: DataFrame) -> DataFrame:
     # Copies of a row are identical, so the distinct pruned rows are the
     # distinct entities; grouping on all pruned columns keeps the
     # deduplication a hash aggregate even though one column is an array.
-    distinct = pruned.distinct()
-    return distinct.select(
+    return (pruned.distinct() if distinct else pruned).select(
         "file_name",
         snapshot_time("file_name").alias("snapshot_time"),
         "entity_id",

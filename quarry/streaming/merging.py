@@ -1,17 +1,15 @@
 """Streaming jobs that merge each batch into a keyed table.
 
-Without a transactional table format, a merge is done partition by
-partition: the table is partitioned by a coarse key (a day, a hash
-bucket); a batch reads only the partitions it touches, merges its rows in,
-cuts the lineage with a reliable checkpoint and overwrites just those
-partitions (dynamic partition overwrite). Replaying a batch recomputes the
-same partitions from the same inputs, so the result does not change.
+No transactional table format is needed. The hourly delays are kept by day: a
+batch recomputes the days it touches from their stored inputs and overwrites
+just those. The trips' newest reports are kept in the stream's own state, and
+each batch only adds what it changed. Replaying a batch writes the same rows to
+the same folders, so the result does not change.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,16 +20,6 @@ from quarry.sources.tables import read_table
 from quarry.streaming.runner import run_to_completion, table_stream
 from quarry.streaming.snapshots import add_delay_sums, overwrite_partitions
 
-STATUS_BUCKETS = 64
-
-
-def _read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 # ---------------------------------------------------------------- hourly delays
 
 
@@ -94,17 +82,13 @@ def hourly_route_delay_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trip status
 
-STATUS_SCHEMA = (
-    "trip_id string, snapshot_time timestamp, entity_id string, route_id string, "
-    "schedule_relationship int, stop_updates int, last_delay int, bucket int"
-)
 STATUS_COLUMNS = [
     "trip_id", "snapshot_time", "entity_id", "route_id", "schedule_relationship", "stop_updates", "last_delay"
 ]
-
-
-def _bucket(trip_id: Column) -> Column:
-    return F.pmod(F.xxhash64(trip_id), F.lit(STATUS_BUCKETS)).cast("int")
+STATUS_SCHEMA = (
+    "trip_id string, snapshot_time timestamp, entity_id string, route_id string, "
+    "schedule_relationship int, stop_updates int, last_delay int, batch_id long"
+)
 
 
 def latest_reports(entities: DataFrame) -> DataFrame:
@@ -122,8 +106,8 @@ def latest_reports(entities: DataFrame) -> DataFrame:
 
 
 def trip_reports(feed: DataFrame) -> DataFrame:
-    """One report per trip-update entity with a trip id."""
-    entities = transit.trip_update_entities(feed).where(F.col("trip_id").isNotNull())
+    """One report per row of a trip-update entity with a trip id."""
+    entities = transit.trip_update_entities(feed, distinct=False).where(F.col("trip_id").isNotNull())
     n = F.size(F.coalesce("delays", F.array())).cast("int")
     return entities.select(
         "trip_id",
@@ -137,32 +121,27 @@ def trip_reports(feed: DataFrame) -> DataFrame:
 
 
 def start_trip_status(feed_stream: DataFrame, status_path: str, checkpoint: str, available_now: bool = True):
-    """Upsert each trip's newest report into a trip-status table bucketed by trip id.
-
-    The table holds one row per distinct trip, so it is bounded by the size
-    of the timetable, not by the volume of the feed; rewriting the buckets a
-    batch touches costs at most one pass over that table.
+    """Keep each trip's newest report in the query's state; write down those a batch changes.
+
+    The state holds one report per trip, so a late file never replaces a newer
+    report. Each batch adds the trips it touches to the status table, in a folder of
+    its own: nothing stored is read or rewritten, so the cost of a batch depends on
+    the batch alone, and one that is cut short and repeated replaces only its own
+    rows. For many trips, keep the state on disk: set
+    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
     """
-    schema = StructType.fromDDL(STATUS_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = checkpointed(latest_reports(trip_reports(batch)).withColumn("bucket", _bucket(F.col("trip_id"))))
-        if fresh.isEmpty():
-            return
-        current = _read_if_exists(spark, status_path, schema)
-        if current is not None:
-            touched = current.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
-            fresh = fresh.unionByName(touched)
-        merged = latest_reports(fresh).withColumn("bucket", _bucket(F.col("trip_id")))
-        overwrite_partitions(checkpointed(merged), status_path, ["bucket"])
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), status_path, ["batch_id"])
 
-    writer = feed_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    newest = latest_reports(trip_reports(feed_stream))
+    writer = newest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_trip_status(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(StructType.fromDDL(STATUS_SCHEMA)).parquet(path).select(*STATUS_COLUMNS)
+    """Each trip's newest report of all that :func:`start_trip_status` has written."""
+    return latest_reports(spark.read.schema(StructType.fromDDL(STATUS_SCHEMA)).parquet(path)).select(*STATUS_COLUMNS)
 
 
 def latest_trip_status_from_tables(spark: SparkSession, base: str) -> DataFrame:

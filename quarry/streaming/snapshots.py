@@ -63,7 +63,9 @@ def add_delay_sums(batch: DataFrame, batch_id: int, path: str) -> tuple[DataFram
     if fresh.isEmpty():
         return None
     overwrite_partitions(fresh, path, ["day", "batch_id"])
-    days = fresh.select(F.col("day").alias("touched")).distinct()
+    # As literals, the days reach the scan, which then opens no other day's folder.
+    days = [row.day for row in fresh.select("day").distinct().collect()]
+    touched = F.col("day").isin([day for day in days if day is not None])
     stored = batch.sparkSession.read.schema(schema).parquet(path)
-    stored = stored.join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+    stored = stored.where(touched | F.col("day").isNull() if None in days else touched)
     return fresh, stored.dropDuplicates(["file_name", "entity"])

@@ -309,3 +309,18 @@ def test_history_by_table_name_or_folder(spark, workdir):
     by_name = history.read_history(spark, "t_history_named").collect()
     by_path = history.read_history(spark, path).collect()
     assert by_name == by_path and [r.route_short_name for r in by_name] == ["a"]
+
+
+def test_history_times_do_not_depend_on_the_session_time_zone(spark, workdir):
+    """Two runs an hour apart, stored in one zone, read and extended in others."""
+    path = os.path.join(workdir, "history")
+    rows = "SELECT '1' route_short_name, 1.5D avg_delay, 'tram' vehicle_type, timestamp_seconds({}) timestamp"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for k, name in enumerate(("Europe/Warsaw", "America/Lima", "UTC")):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            history.append_history(spark.sql(rows.format(1_772_409_600 + 3600 * k)), path)
+            seconds = history.read_history(spark, path).selectExpr("unix_seconds(timestamp) s").collect()
+            assert sorted(r.s for r in seconds) == [1_772_409_600 + 3600 * i for i in range(k + 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -207,3 +207,32 @@ def test_stream_reads_a_table_stored_as_one_file(spark, sf0001):
     query = stream.writeStream.format("memory").queryName("history_file").trigger(availableNow=True).start()
     run_to_completion(query)
     assert spark.table("history_file").count() == rows.count()
+
+
+def test_trip_status_batch_cut_short_is_repeated(spark, sf0001, workdir):
+    """The second batch fails after writing; the restart repeats it and no report is lost."""
+    import shutil
+
+    feed = spark.read.parquet(os.path.join(sf0001, "feed_entities.parquet"))
+    staged = _land(feed, os.path.join(workdir, "staged"), "file_modified", 3, whole="file_name")
+    landing, out, ckpt = (os.path.join(workdir, n) for n in ("landing", "out", "ckpt"))
+    for i, piece in enumerate(staged):
+        shutil.copytree(piece, os.path.join(landing, f"land_{i}"))
+        run_to_completion(merging.start_trip_status(_stream(spark, landing, feed.schema), out, ckpt))
+        if i == 1:  # as if the job had died before it noted the batch as done
+            os.remove(os.path.join(ckpt, "commits", "1"))
+            os.remove(os.path.join(ckpt, "commits", ".1.crc"))
+    want = merging.latest_reports(merging.trip_reports(feed))
+    assert rows(merging.read_trip_status(spark, out).toPandas()) == rows(want.toPandas())
+
+
+def test_stored_days_that_a_batch_does_not_touch_are_not_read(spark, sf0001, workdir):
+    from quarry.streaming.snapshots import add_delay_sums
+
+    feed = spark.read.parquet(os.path.join(sf0001, "feed_entities.parquet"))
+    add_delay_sums(feed, 0, workdir)
+    day = feed.where(F.col("file_name").startswith("trip_updates_20260305"))
+    _, stored = add_delay_sums(day, 1, workdir)
+    assert [str(r.day) for r in stored.select("day").distinct().collect()] == ["2026-03-05"]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2026-03-05" in plan
