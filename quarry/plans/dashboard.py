@@ -23,6 +23,13 @@ def delay_by_vehicle_type(history: DataFrame) -> DataFrame:
     return history.groupBy("vehicle_type").agg(F.avg("avg_delay").alias("avg_delay")).orderBy("vehicle_type")
 
 
+def delay_report(history: DataFrame) -> DataFrame:
+    """Per vehicle type: runs in the history and the unweighted mean of their stored delays, in seconds."""
+    return history.groupBy("vehicle_type").agg(
+        F.count_distinct("timestamp").alias("snapshots"), F.avg("avg_delay").alias("avg_delay")
+    )
+
+
 def delay_over_time(history: DataFrame) -> DataFrame:
     """Mean stored delay per run and vehicle type: one time series per type."""
     return history.groupBy("timestamp", "vehicle_type").agg(F.avg("avg_delay").alias("avg_delay"))

@@ -3,7 +3,7 @@
 Each archive is read whole by one task (a ZIP cannot be split); parallelism
 comes from the number of archives. Only the requested member is inflated.
 Values are strings; columns are picked by header name, and an empty field
-reads as NULL.
+reads as NULL unless the caller keeps empty text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 ROWS_PER_BATCH = 50_000
 
 
-def _member_rows(member: str, columns: Sequence[str], rows_per_batch: int):
+def _member_rows(member: str, columns: Sequence[str], rows_per_batch: int, keep_empty: bool):
     names = list(columns)
     schema = pa.schema([(n, pa.string()) for n in ["archive", *names]])
 
@@ -48,7 +48,7 @@ def _member_rows(member: str, columns: Sequence[str], rows_per_batch: int):
                             for n in names:
                                 i = position.get(n)
                                 value = record[i] if i is not None and i < len(record) else None
-                                out[n].append(value if value != "" else None)
+                                out[n].append(value if value != "" or keep_empty else None)
                             if len(out["archive"]) >= rows_per_batch:
                                 yield emit(out)
                                 out = {n: [] for n in ["archive", *names]}
@@ -59,21 +59,22 @@ def _member_rows(member: str, columns: Sequence[str], rows_per_batch: int):
 
 
 def read_zip_csv(
-    spark: SparkSession, path: str, member: str, columns: Sequence[str], rows_per_batch: int = ROWS_PER_BATCH
+    spark: SparkSession, path: str, member: str, columns: Sequence[str], rows_per_batch: int = ROWS_PER_BATCH,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Rows of CSV ``member`` of every ZIP at ``path``, with ``columns`` as strings."""
+    """Rows of CSV ``member`` of every ZIP at ``path``, with ``columns`` as strings.
+
+    An empty field is NULL, or '' with ``keep_empty``.
+    """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
     schema = ", ".join(f"`{c}` string" for c in ["archive", *columns])
-    return archives.mapInArrow(_member_rows(member, columns, rows_per_batch), schema).drop("archive")
+    return archives.mapInArrow(_member_rows(member, columns, rows_per_batch, keep_empty), schema).drop("archive")
 
 
-def read_timetable(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def read_timetable(spark: SparkSession, path: str, keep_empty: bool = False) -> dict[str, DataFrame]:
     """The ``routes``, ``trips`` and ``agency`` members of GTFS archives, all ids as strings."""
-    return {
-        "routes": read_zip_csv(spark, path, "routes.txt", ["route_id", "agency_id", "route_short_name"]),
-        "trips": read_zip_csv(spark, path, "trips.txt", ["route_id", "trip_id"]),
-        "agency": read_zip_csv(spark, path, "agency.txt", ["agency_id"]),
-    }
+    members = {"routes": ["route_id", "agency_id", "route_short_name"], "trips": ["route_id", "trip_id"], "agency": ["agency_id"]}
+    return {name: read_zip_csv(spark, path, f"{name}.txt", columns, keep_empty=keep_empty) for name, columns in members.items()}
 
 
 def join_timetable(routes: DataFrame, trips: DataFrame, agency: DataFrame) -> DataFrame:

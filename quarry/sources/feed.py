@@ -256,6 +256,40 @@ def decode_snapshots(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return files.select("path", "modificationTime", "content").mapInArrow(_decode_batches, ENTITY_SCHEMA)
 
 
+def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode every file; keep how many entities it holds, or why it can't be read."""
+    from google.protobuf.message import DecodeError
+
+    message_class = feed_message_class()
+    for batch in batches:
+        entities, errors = [], []
+        for content in batch.column("content").to_pylist():
+            feed = message_class()
+            try:
+                feed.ParseFromString(content)
+                entities.append(len(feed.entity))
+                errors.append(None)
+            except DecodeError as exc:
+                entities.append(None)
+                errors.append(str(exc))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), pa.array(entities, pa.int64()), pa.array(errors, pa.string())], ["path", "entities", "error"]
+        )
+
+
+def check_snapshots(spark: SparkSession, directory: str) -> DataFrame:
+    """One row per ``*.pb`` file below ``directory``: path, file_name, readable, entities, error.
+
+    A file is readable if all of it decodes. Otherwise ``entities`` is NULL, even
+    if its first entities could still be read, and ``error`` says why.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pb").load(directory).select("path", "content")
+    checked = files.mapInArrow(_check_batches, "path string, entities long, error string")
+    return checked.select(
+        "path", F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("error").isNull().alias("readable"), "entities", "error"
+    )
+
+
 def decoded_entities(decoded: DataFrame) -> DataFrame:
     """Decoded entity rows only (files that failed to decode are skipped)."""
     return decoded.where(F.col("error").isNull()).drop("error")
