@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import top_k_per_group
+from quarry.session import checkpointed
 from quarry.sources import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -93,6 +94,34 @@ def route_delay_trend(history: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("avg_delay") - F.col("previous_avg_delay"))
 
 
+def without_reruns(history: DataFrame) -> DataFrame:
+    """The history's distinct rows, without runs that only repeat an earlier one.
+
+    A run is all rows of one timestamp; it is a rerun if an earlier run has the same
+    set of routes, delays and vehicle types. Runs are first matched by a fingerprint
+    that doesn't depend on the order of rows, then compared row by row with the
+    earliest that has it. The sets themselves are never gathered in one place.
+    """
+    values = ["route_short_name", "avg_delay", "vehicle_type"]
+    rows = history.select(*values, "timestamp").distinct()
+    mark = F.struct(F.count(F.lit(1)).alias("n"), *(F.bit_xor(F.xxhash64(F.lit(k), *values)).alias(f"h{k}") for k in range(2)))
+    waiting = checkpointed(rows.groupBy("timestamp").agg(mark.alias("mark")))
+    repeated = waiting.select("timestamp").where(F.lit(False))
+    while True:
+        earliest = waiting.groupBy("mark").agg(F.min("timestamp").alias("first"), F.count(F.lit(1)).alias("runs")).where(F.col("runs") > 1)
+        later = checkpointed(waiting.join(earliest.drop("runs"), "mark").where(F.col("timestamp") > F.col("first")))
+        if later.isEmpty():
+            return rows.join(repeated, "timestamp", "left_anti").select(*values, "timestamp")
+        # As structs, rows match where both hold NULL too.
+        own = rows.join(later, "timestamp").select("timestamp", "mark.n", "first", F.struct(*values).alias("values"))
+        other = rows.select(F.col("timestamp").alias("first"), F.struct(*values).alias("values"))
+        same = own.join(other, ["first", "values"]).groupBy("timestamp", "n").count().where(F.col("count") == F.col("n"))
+        same = checkpointed(same.select("timestamp"))
+        repeated = repeated.union(same)
+        # Different sets with one fingerprint, if there are any, are compared among themselves.
+        waiting = checkpointed(later.join(same, "timestamp", "left_anti").select("timestamp", "mark"))
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 

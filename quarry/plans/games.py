@@ -146,6 +146,24 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def game_catalogue(reviews: DataFrame) -> DataFrame:
+    """One row per game: its reviews on all platforms and under all spellings of its title.
+
+    Titles that differ in case or surrounding spaces are one game. Reviews that are
+    equal in all but their id count once. The best platform is that of the greatest
+    score; among equals, the smallest.
+    """
+    columns = [c for c in reviews.columns if c != "review_id"]
+    best = F.min(F.when(F.col("score").isNotNull(), F.struct((-F.col("score")).alias("score"), "platform")))
+    return reviews.select(*columns).distinct().groupBy(F.lower(F.trim("title")).alias("game")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sort_array(F.collect_set("platform")).alias("platforms"),
+        F.min("release_year").alias("first_year"),
+        F.avg("score").alias("avg_score"),
+        best["platform"].alias("best_platform"),
+    )
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 
@@ -153,6 +171,10 @@ def _reviews(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "game_reviews")
 
 
+def game_catalogue_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return game_catalogue(read_table(spark, base, "game_reviews"))
+
+
 def top_games_for_platform_year_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return top_games_for_platform_year(_reviews(spark, base))
 
@@ -243,3 +265,10 @@ FROM game_reviews
 GROUP BY score_phrase, title, url, platform, score, genre, editors_choice, release_year, release_month, release_day
 HAVING count(*) >= 2
 """
+
+GAME_CATALOGUE_SQL = """
+SELECT lower(trim(title)) AS game, count(*) AS reviews, list_sort(list(DISTINCT platform)) AS platforms,
+       min(release_year) AS first_year, avg(score) AS avg_score,
+       first(platform ORDER BY score DESC, platform) FILTER (score IS NOT NULL) AS best_platform
+FROM (SELECT DISTINCT * EXCLUDE (review_id) FROM game_reviews) GROUP BY 1
+"""

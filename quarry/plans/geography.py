@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import top_k, top_k_per_group
+from quarry.operators.nearest import nearest_place
 from quarry.sources import read_table
 
 
@@ -169,6 +170,21 @@ def largest_cities_per_country(cities: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("country", F.col("rank").cast("int"), "name", "province", "population")
 
 
+def nearest_big_city(cities: DataFrame, more_than: int = 50_000) -> DataFrame:
+    """For every smaller city, the nearest one of over ``more_than`` inhabitants, in any country.
+
+    Cities of unknown population count as smaller ones. Of big cities at equal
+    distance, the smallest name wins, then the smallest country.
+    """
+    big = F.coalesce(F.col("population") > more_than, F.lit(False))
+    places = cities.where(big).select("latitude", "longitude", F.struct("name", "country").alias("label"))
+    smaller = cities.where(~big).select("name", "country", "province", "latitude", "longitude")
+    return smaller.join(nearest_place(smaller, places), ["latitude", "longitude"], "left").select(
+        "name", "country", "province", "latitude", "longitude",
+        F.col("label.name").alias("big_city"), F.col("label.country").alias("big_city_country"), "distance_km",
+    )
+
+
 # Entry points over stored tables: each takes (spark, base folder).
 
 
@@ -180,6 +196,10 @@ def _cities(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "cities")
 
 
+def nearest_big_city_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return nearest_big_city(read_table(spark, base, "cities"))
+
+
 def world_population_as_of_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return world_population_as_of(_countries(spark, base))
 
@@ -280,3 +300,16 @@ SELECT code, CAST(i - 1 AS INTEGER) AS pos, population[i].year AS year, populati
 UNION ALL
 SELECT code, NULL::INTEGER, NULL::BIGINT, NULL::BIGINT FROM countries WHERE population IS NULL OR len(population) = 0
 """
+
+NEAREST_BIG_CITY_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER () AS id FROM cities),
+     small AS (SELECT * FROM numbered WHERE NOT coalesce(population > 50000, false)),
+     big AS (SELECT * FROM numbered WHERE population > 50000),
+     pairs AS (
+  SELECT s.id, b.name AS big_city, b.country AS big_city_country,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - s.latitude) / 2), 2)
+           + cos(radians(s.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - s.longitude) / 2), 2)))) AS distance_km
+  FROM small s, big b)
+SELECT name, country, province, latitude, longitude, big_city, big_city_country, distance_km FROM small LEFT JOIN (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance_km, big_city, big_city_country) = 1) USING (id)
+"""

@@ -25,7 +25,7 @@ from quarry.sources import read_table
 from quarry.functions import field, half_up, split_outside_quotes, strict_int
 from quarry.operators import merge_summaries, summarize, top_k_per_group
 from quarry.session import scratch_path
-from quarry.sources.delimited import declare_delimited_table, write_text_lines
+from quarry.sources.delimited import declare_delimited_table, strip_tabs_from_text, write_text_lines
 from quarry.sources.text import read_lines
 
 # Zero-based positions of the fields the jobs read.
@@ -145,6 +145,16 @@ def stats_text(stats: DataFrame) -> DataFrame:
     )
 
 
+def import_tabbed_stats(spark: SparkSession, raw_path: str, clean_path: str, table: str = "league_stats") -> DataFrame:
+    """Statistics text as a key/value writer leaves it, a tab after the key, as a typed table.
+
+    The text without tabs replaces what ``clean_path`` held, and the table is declared
+    over it. Numbers that do not parse are NULL; an empty league id stays empty.
+    """
+    strip_tabs_from_text(spark, raw_path, clean_path)
+    return declare_delimited_table(spark, table, STATS_TABLE_SCHEMA, clean_path)
+
+
 def top_leagues(stats: DataFrame, leagues: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-paid leagues of every league level.
 

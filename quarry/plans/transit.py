@@ -17,6 +17,7 @@ count ``c`` per route; the mean per short name is ``sum(w*s) / sum(w*c)``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from quarry.functions import (
 from quarry.operators import top_k_per_group
 from quarry.operators.components import connected_components
 from quarry.sources.feed import decode_snapshots, decoded_entities, list_snapshots, newest_snapshot_path
+from quarry.session import scratch_path
 from quarry.sources.history import append_history
 
 # File-name kind of trip-update snapshots, and the agency id of the city operator.
@@ -345,6 +347,25 @@ def hourly_route_delay(observations: DataFrame) -> DataFrame:
     )
 
 
+def route_delay_buildup(feed: DataFrame) -> DataFrame:
+    """Per route, how late vehicles are at their first and last stop, and what each stop adds.
+
+    A report is one entity with at least two known delays; its first and last are
+    found inside the row, so only one small aggregate is shuffled. ``gain_per_stop``
+    is the delay gained over all reports by the stops they passed: negative where
+    vehicles catch up.
+    """
+    stops = F.transform("delays", lambda delay, k: F.struct(k.alias("stop"), delay.cast("long").alias("delay")))
+    entities = trip_update_entities(feed).where(F.size("delays") > 1).select("route_id", F.filter(stops, lambda s: s["delay"].isNotNull()).alias("known"))
+    first, last = F.col("known")[0], F.element_at("known", -1)
+    return entities.where(F.size("known") > 1).groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.avg(first["delay"]).alias("start_delay"),
+        F.avg(last["delay"]).alias("end_delay"),
+        (F.sum(last["delay"] - first["delay"]) / F.sum(last["stop"] - first["stop"])).alias("gain_per_stop"),
+    )
+
+
 def stop_observations(feed: DataFrame) -> DataFrame:
     """Arrival delays by stop: one row per stop update with a stop id, distinct rows only."""
     pruned = trip_update_rows(feed).select(
@@ -403,6 +424,23 @@ def read_timetable_folder(spark: SparkSession, path: str) -> dict[str, DataFrame
     return {name: member(name) for name in ("routes", "trips", "agency")}
 
 
+def append_route_delays(
+    routes: DataFrame, trips: DataFrame, agency: DataFrame, feed: DataFrame, history_path: str,
+    agency_id: str = CITY_AGENCY, run_time: dt.datetime | None = None,
+) -> tuple[DataFrame, int]:
+    """Append the newest snapshot's route delays to the history table, created if absent.
+
+    Returns them and the number of trip ids that timetable and snapshot share, which
+    is also logged. The run time is fixed once, so every row and every action agree on it.
+    """
+    at = run_time or dt.datetime.now(dt.timezone.utc)
+    result = route_delay_snapshot(routes, trips, agency, feed, agency_id, run_time=at)
+    append_history(result, history_path)
+    common = trip_overlap(trips, feed).first().common_trips
+    logging.getLogger(__name__).info("trip ids shared by timetable and newest snapshot: %d", common)
+    return result, common
+
+
 def run_route_delay_job(
     spark: SparkSession,
     timetable_path: str,
@@ -422,17 +460,13 @@ def run_route_delay_job(
     Returns the result rows and the number of trip ids the timetable and the
     snapshot share. Without any snapshot nothing is written.
     """
-    at = run_time or dt.datetime.now(dt.timezone.utc)
     timetable = read_timetable_folder(spark, timetable_path)
     newest = newest_snapshot_path(list_snapshots(spark, snapshot_dir, TRIP_UPDATES)).collect()
     feed = decoded_entities(decode_snapshots(spark, [row.path for row in newest]))
-    result = route_delay_snapshot(
-        timetable["routes"], timetable["trips"], timetable["agency"], feed, agency_id, run_time=at
-    )
-    common = trip_overlap(timetable["trips"], feed).first().common_trips if newest else 0
-    if newest:
-        append_history(result, history_path)
-    return result, common
+    tables = timetable["routes"], timetable["trips"], timetable["agency"], feed
+    if not newest:
+        return route_delay_snapshot(*tables, agency_id, run_time=run_time), 0
+    return append_route_delays(*tables, history_path, agency_id, run_time)
 
 
 def decoded_feed_summary(decoded: DataFrame) -> DataFrame:
@@ -460,9 +494,13 @@ def flatten_trip_updates_from_tables(spark: SparkSession, base: str) -> DataFram
 
 
 def route_delay_snapshot_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    return route_delay_snapshot(
-        _t(spark, base, "routes"), _t(spark, base, "trips"), _t(spark, base, "agency"), _t(spark, base, "feed_entities")
-    )
+    """Route delays of the newest stored snapshot, appended to a fresh history table."""
+    tables = [_t(spark, base, name) for name in ("routes", "trips", "agency", "feed_entities")]
+    return append_route_delays(*tables, scratch_path(spark, "delay-history"))[0]
+
+
+def route_delay_buildup_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return route_delay_buildup(_t(spark, base, "feed_entities"))
 
 
 def trip_overlap_from_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -650,3 +688,11 @@ STOP_DELAY_HOTSPOTS_SQL = _FLAT + """
 SELECT CAST(hour AS INTEGER) AS hour, CAST(rn AS INTEGER) AS rank, stop_id, observations, avg_delay FROM (
   SELECT *, row_number() OVER (PARTITION BY hour ORDER BY avg_delay DESC, stop_id) AS rn FROM agg) WHERE rn <= 5
 """
+
+ROUTE_DELAY_BUILDUP_SQL = f"""
+SELECT route_id, count(*) AS reports, avg(d0) AS start_delay, avg(d1) AS end_delay, sum(d1 - d0) / sum(i1 - i0) AS gain_per_stop
+FROM (SELECT file_name, entity_id, route_id, arg_min(delay, stop_index) AS d0, arg_max(delay, stop_index) AS d1,
+             min(stop_index) AS i0, max(stop_index) AS i1
+      FROM ({FLATTEN_TRIP_UPDATES_SQL}) WHERE delay IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+GROUP BY route_id
+"""

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarry.functions import strip_tabs
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _typed_fields(schema: StructType, null_value: str) -> str:
+    """SQL for the typed columns of a line split into the array ``fields``."""
+    columns = []
+    for k, field in enumerate(schema):
+        raw = f"nullif(get(fields, {k}), {_literal(null_value)})"
+        if field.dataType.simpleString() != "string":
+            # A cast alone would accept surrounding spaces.
+            raw = f"CASE WHEN {raw} = trim({raw}) THEN try_cast({raw} AS {field.dataType.simpleString()}) END"
+        columns.append(f"{raw} AS `{field.name}`")
+    return ", ".join(columns)
+
+
 def declare_delimited_table(
     spark: SparkSession,
     name: str,
@@ -16,26 +34,20 @@ def declare_delimited_table(
     sep: str = ";",
     null_value: str = "\\N",
 ) -> DataFrame:
-    """Declare, if absent, an external table over headerless, unquoted text; return it.
+    """Declare, if absent, a typed view over headerless, unquoted text; return it.
 
-    Fields keep their spaces and quote characters; a value that does not
-    parse as its declared type reads as NULL; extra fields are ignored and
-    missing trailing fields read as NULL.
+    Fields keep their spaces and quote characters, and an empty field is empty text,
+    not NULL. ``null_value`` and values that do not parse as their declared type read
+    as NULL; extra fields are ignored and missing trailing fields read as NULL. Blank
+    lines are skipped. The lines themselves are the table ``<name>_lines``.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(
-            name,
-            path=location,
-            source="csv",
-            schema=schema,
-            sep=sep,
-            quote="",
-            header="false",
-            nullValue=null_value,
-            mode="PERMISSIVE",
-        )
+        if not spark.catalog.tableExists(f"{name}_lines"):
+            spark.catalog.createTable(f"{name}_lines", path=location, source="text", schema=StructType.fromDDL("value string"))
+        fields = f"SELECT split(value, {_literal(re.escape(sep))}, -1) AS fields FROM {name}_lines WHERE trim(value) <> ''"
+        spark.sql(f"CREATE VIEW {name} AS SELECT {_typed_fields(schema, null_value)} FROM ({fields})")
     return spark.table(name)
 
 

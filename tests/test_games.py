@@ -71,3 +71,12 @@ def test_series_periods_and_first_match(spark):
         ("Iron Valley", 2000): (2, 6.0),
         ("Grid Racer", 2005): (1, 4.0),
     }
+
+
+def test_catalogue_merges_spellings(spark):
+    """Made-up reviews: case, accents and outer spaces do not make another game."""
+    schema = "review_id long, title string, platform string, score double, release_year int"
+    reviews = [(1, " Épée II", "PC", 7.0, 2001), (2, "ÉPÉE ii ", "pc", 8.0, 2000), (3, "épée ii", "Amiga", 8.0, 2003), (4, "épée ii", "Amiga", 8.0, 2003),
+               (5, "Épée  II", "PC", None, 1999), (6, "épée ii", "Amiga", None, 2003)]
+    got = {r.game: tuple(r)[1:] for r in G.game_catalogue(spark.createDataFrame(reviews, schema)).collect()}
+    assert got == {"épée ii": (4, ["Amiga", "PC", "pc"], 2000, 23 / 3, "Amiga"), "épée  ii": (1, ["PC"], 1999, None, None)}

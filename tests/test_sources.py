@@ -324,3 +324,25 @@ def test_history_times_do_not_depend_on_the_session_time_zone(spark, workdir):
             assert sorted(r.s for r in seconds) == [1_772_409_600 + 3600 * i for i in range(k + 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_declared_table_tells_empty_from_null(spark, workdir):
+    # Lines made up for the test: empty names, quotes, spaces, short, long and blank lines.
+    source = os.path.join(workdir, "lines")
+    os.makedirs(source)
+    with open(os.path.join(source, "part"), "w", encoding="utf-8") as out:
+        out.write('1;;3\n\\N;"a";\\N\n 2 ;b; 4\n\n5\n6;c;7;8\n;d;x\n')
+    got = delimited.declare_delimited_table(spark, "t_empty_names", "id string, name string, level int", source)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("1", "", 3), (None, '"a"', None), (" 2 ", "b", None), ("5", None, None), ("6", "c", 7), ("", "d", None)], key=str)
+
+
+def test_tabbed_stats_are_cleaned_and_typed(spark, workdir):
+    # Key/value stats lines made up for the test, one with an empty key and one with quotes.
+    raw, clean = os.path.join(workdir, "raw"), os.path.join(workdir, "clean")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "part-r-00000"), "w", encoding="utf-8") as out:
+        out.write('13\t;1500.50;22.50;2\n\t;700.00;31.00;1\n "7"\t;1,5;;x\n')
+    got = L.import_tabbed_stats(spark, raw, clean, "t_tabbed")
+    assert sorted(map(tuple, got.collect())) == [("", 700.0, 31.0, 1), (' "7"', None, None, None), ("13", 1500.5, 22.5, 2)]
+    assert not spark.read.text(clean).where(F.instr("value", "\t") > 0).count()

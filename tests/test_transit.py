@@ -190,3 +190,20 @@ def test_snapshot_job_equals_history_for_newest_snapshot(tables):
     history = T.route_delay_history(t["routes"], t["trips"], t["agency"], t["feed_entities"])
     at_newest = history.where(history.timestamp == T.snapshot_time(F.lit(newest))).drop("timestamp")
     assert sorted(one.collect()) == sorted(at_newest.collect())
+
+
+def test_delay_buildup_by_hand(spark):
+    """Made-up trips: gaps, unknown delays, an unset delay read as 0, and a file landed twice."""
+    schema = ("file_name string, entity_id string, trip struct<trip_id: string, route_id: string, schedule_relationship: int>, "
+              "stop_time_update array<struct<stop_sequence: int, stop_id: string, arrival: struct<delay: int, time: long>>>")
+    stops = lambda *delays: [(k, "s", None if d == "none" else (d, None)) for k, d in enumerate(delays)]
+    name = "trip_updates_20260302000000.pb"
+    rows = [
+        (name, "1", ("a", "16A", 0), stops("none", 60, "none", 120, "none")),  # two stops on: +60
+        (name, "2", ("b", "16", 0), stops(30, 0, None)),  # two stops on: -30
+        (name, "3", ("c", "16", 0), stops("none", 500)),  # one known delay is no report
+        (name, "4", ("d", None, 0), stops(10, 10)),
+        (name, "5", ("e", "", 0), None),
+    ]
+    got = {r.route_id: tuple(r)[1:] for r in T.route_delay_buildup(spark.createDataFrame(rows + rows[:1], schema)).collect()}
+    assert got == {"16": (2, 45.0, 60.0, 30 / 4), None: (1, 10.0, 10.0, 0.0)}
