@@ -37,11 +37,11 @@ KINDS = (
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
 _NAMES = ("pass", "secret", "token", "api")
-#: Escapes of one code unit each: pattern of a run, prefix, encoding of the units, bytes to a unit.
+#: Escapes of one code unit each: pattern of a run, prefix, encoding of the units, what keeps invalid ones as a character each, bytes to a unit.
 ESCAPES = (
-    (re.compile(r"(?:%[0-9A-Fa-f]{2})+"), "%", "utf-8", 1),
-    (re.compile(r"(?:\\x[0-9A-Fa-f]{2})+"), "\\x", "utf-8", 1),
-    (re.compile(r"(?:\\u[0-9A-Fa-f]{4})+"), "\\u", "utf-16-be", 2),
+    (re.compile(r"(?:%[0-9A-Fa-f]{2})+"), "%", "utf-8", "surrogateescape", 1),
+    (re.compile(r"(?:\\x[0-9A-Fa-f]{2})+"), "\\x", "utf-8", "surrogateescape", 1),
+    (re.compile(r"(?:\\u[0-9A-Fa-f]{4})+"), "\\u", "utf-16-be", "surrogatepass", 2),
 )
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 #: Lines of base64, by alphabet; the last one may be short.
@@ -117,16 +117,13 @@ def _scan(text: str) -> Iterator[tuple[int, int, int]]:
                     yield kind, m.start(), m.end()
 
 
-def _unescaped(layer: Layer, run: re.Pattern, prefix: str, encoding: str, unit: int) -> Layer | None:
+def _unescaped(layer: Layer, run: re.Pattern, prefix: str, encoding: str, errors: str, unit: int) -> Layer | None:
     """The layer with all runs of one kind of escape replaced, or None if it has none."""
     parts, first, end, at = [], [], [], 0
     width = len(prefix) + 2 * unit
     for m in run.finditer(layer.text):
-        try:
-            text = bytes.fromhex(m[0].replace(prefix, "")).decode(encoding)
-        except UnicodeDecodeError:
-            continue
-        ends = m.start() + width * np.cumsum([len(c.encode(encoding)) // unit for c in text])
+        text = bytes.fromhex(m[0].replace(prefix, "")).decode(encoding, errors)
+        ends = m.start() + width * np.cumsum([len(c.encode(encoding, errors)) // unit for c in text])
         parts += [layer.text[at : m.start()], text]
         first += [np.arange(at, m.start()), np.concatenate([[m.start()], ends[:-1]])]
         end += [np.arange(at, m.start()) + 1, ends]
