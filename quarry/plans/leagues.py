@@ -26,7 +26,7 @@ from quarry.functions import field, half_up, split_outside_quotes, strict_int
 from quarry.operators import merge_summaries, summarize, top_k_per_group
 from quarry.session import scratch_path
 from quarry.sources.delimited import declare_delimited_table, strip_tabs_from_text, write_text_lines
-from quarry.sources.text import read_lines
+from quarry.sources.text import read_data_lines
 
 # Zero-based positions of the fields the jobs read.
 PLAYER_ID, WAGE, AGE, WEIGHT, LEAGUE_ID = 0, 11, 12, 15, 16
@@ -43,8 +43,10 @@ LEAGUES_TABLE_SCHEMA = "league_id STRING, league_name STRING, league_level INT"
 
 
 def _classified(lines: DataFrame, with_header: bool) -> DataFrame:
-    source = lines if with_header else lines.where(F.col("byte_offset") != 0)
-    split = source.select("file_name", "byte_offset", "line", split_outside_quotes("line").alias("fields"))
+    # Lines without offsets come from a reader that has left the headers out.
+    place = [c for c in ("file_name", "byte_offset") if c in lines.columns]
+    source = lines if with_header or "byte_offset" not in place else lines.where(F.col("byte_offset") != 0)
+    split = source.select(*place, "line", split_outside_quotes("line").alias("fields"))
     fields = F.col("fields")
     header_ok = F.size(fields) >= MIN_FIELDS
     for index, name in EXPECTED_HEADER.items():
@@ -61,7 +63,7 @@ def _classified(lines: DataFrame, with_header: bool) -> DataFrame:
     # inline() over a one-element array evaluates the parse once per line and
     # keeps it there: later filters cannot be pushed back into the parse,
     # which would otherwise be re-evaluated for every column that reads it.
-    typed = split.select("file_name", "byte_offset", "line", F.inline(F.array(parsed)))
+    typed = split.select(*place, "line", F.inline(F.array(parsed)))
     reason = (
         F.when(F.col("line") == "", "blank")
         .when(F.col("n_fields") < MIN_FIELDS, "short")
@@ -84,9 +86,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_player_lines(lines: DataFrame) -> DataFrame:
     """Typed player records, one per valid line, whatever the weight."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(
-        "file_name", "byte_offset", "player_id", "wage", "age", "weight", "league_id"
-    )
+    return classify_lines(lines).where(F.col("reason").isNull()).drop("line", "n_fields", "reason")
 
 
 def player_line_rejects(lines: DataFrame) -> DataFrame:
@@ -285,7 +285,7 @@ def run_league_report(
 
     Returns the ranked report read from the declared tables.
     """
-    stats = league_player_stats(read_lines(spark, players_path), max_weight)
+    stats = league_player_stats(read_data_lines(spark, players_path), max_weight)
     write_text_lines(stats_text(stats), stats_path)
     return top_leagues_over_text(spark, stats_path, leagues_path, stats_table, leagues_table, k, output_path)
 

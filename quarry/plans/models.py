@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import utc_hour_of_day
 from quarry.operators.estimators import Candidate, choose, fit, mean_absolute_error, predict
 from quarry.plans import transit
+from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
 FORECAST_TEST_START = dt.datetime(2026, 3, 14, tzinfo=dt.timezone.utc)
@@ -62,7 +62,8 @@ def delay_forecast(feed: DataFrame, test_start: dt.datetime = FORECAST_TEST_STAR
     # instead of repeating the deduplicating shuffle of the feed.
     obs = delay_observations(feed).select(
         "file_name", "entity_id", "stop_index", "route_id", "hour", "snapshot_time", "delay"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    obs = checkpointed(obs)
     cutoff = F.lit(test_start).cast("timestamp")
     train = obs.where(F.col("snapshot_time") < cutoff)
     test = obs.where(F.col("snapshot_time") >= cutoff)

@@ -137,9 +137,11 @@ def newest_trip_update_file(feed: DataFrame) -> DataFrame:
 def newest_snapshot(feed: DataFrame) -> DataFrame:
     """The feed rows of the newest trip-updates snapshot.
 
-    The selector is one row by construction, so broadcasting it is safe.
+    Its name is looked up first, so that as a literal it reaches the scan, which
+    then reads no other snapshot's rows.
     """
-    return feed.join(F.broadcast(newest_trip_update_file(feed)), "file_name", "left_semi")
+    newest = newest_trip_update_file(feed).first()
+    return feed.where(F.col("file_name") == newest.file_name if newest else F.lit(False))
 
 
 def route_weights(routes: DataFrame, trips: DataFrame, agency: DataFrame, agency_id: str = CITY_AGENCY) -> DataFrame:
@@ -245,8 +247,9 @@ def trip_overlap(trips: DataFrame, feed: DataFrame) -> DataFrame:
 
 def trip_overlap_per_snapshot(trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Per trip-updates snapshot: distinct feed trips and how many the timetable knows, zeros included."""
-    reported = F.when(F.size(F.coalesce("delays", F.array())) > 0, F.col("trip_id")).alias("trip_id")
-    pairs = trip_update_entities(feed).select("file_name", "snapshot_time", reported).distinct()
+    # Only what is counted is shuffled, not the delays.
+    reported = F.when(F.size("stop_time_update.stop_sequence") > 0, F.col("trip.trip_id")).alias("trip_id")
+    pairs = trip_update_rows(feed).select("file_name", snapshot_time("file_name").alias("snapshot_time"), reported).distinct()
     known = trips.select("trip_id").distinct().withColumn("known", F.lit(1))
     return (
         pairs.join(known, "trip_id", "left")
@@ -292,8 +295,11 @@ def snapshot_catalog(feed: DataFrame) -> DataFrame:
 
 def unscheduled_feed_trips(trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed trips the timetable does not contain, with where and how they were reported."""
-    entities = trip_update_entities(feed).where(F.col("trip_id").isNotNull())
-    unknown = entities.join(trips.select("trip_id"), "trip_id", "left_anti")
+    reports = trip_update_rows(feed).select(
+        F.col("trip.trip_id").alias("trip_id"), "file_name", snapshot_time("file_name").alias("snapshot_time"),
+        F.col("trip.schedule_relationship").alias("schedule_relationship"),
+    )
+    unknown = reports.where(F.col("trip_id").isNotNull()).distinct().join(trips.select("trip_id"), "trip_id", "left_anti")
     per_file = unknown.groupBy("trip_id", "file_name", "snapshot_time").agg(
         F.collect_set("schedule_relationship").alias("rel")
     )

@@ -11,6 +11,7 @@ absent arrival stays NULL, distinct from an arrival whose delay is unset.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -241,6 +242,20 @@ def newest_snapshot_path(snapshots: DataFrame) -> DataFrame:
     return snapshots.agg(F.max_by("path", order).alias("path")).where(F.col("path").isNotNull())
 
 
+def select_snapshots(
+    spark: SparkSession, directory: str, kind: str, since: dt.datetime | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Decoded entities of the snapshots of one kind taken from ``since`` up to, not including, ``until``.
+
+    The files are chosen by their names, so no other is opened.
+    """
+    listed = list_snapshots(spark, directory, kind)
+    for bound, keep in ((since, lambda t, b: t >= b), (until, lambda t, b: t < b)):
+        if bound is not None:
+            listed = listed.where(keep(F.col("snapshot_time"), F.lit(bound).cast("timestamp")))
+    return decode_snapshots(spark, [row.path for row in listed.select("path").collect()])
+
+
 def decode_snapshots(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Decode snapshot files into one row per entity, on the executors.
 

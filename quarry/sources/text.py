@@ -56,6 +56,19 @@ def _relative_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
+def read_data_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the text files at ``path`` but the first of each: ``file_name``, ``line``.
+
+    For jobs that need no byte offsets. Spark's own reader passes over each file's
+    header, so the text is read once and never leaves the JVM. Blank lines are left out.
+    """
+    # No text holds the separator or the quote, so a line is one field.
+    whole = {"header": True, "sep": "\x01", "quote": "\x00", "escape": "\x00", "maxCharsPerColumn": -1,
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    lines = spark.read.options(**whole).schema("line string").csv(path)
+    return lines.select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"), "line")
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of the text files at ``path``: ``file_name``, ``byte_offset``, ``line``.
 

@@ -109,3 +109,12 @@ def test_series_matches_brute_force_on_random_censuses(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.year: (r.total_population, r.countries) for r in Geo.world_population_series(spark, df).collect()}
     assert got == _brute_force_series(rows)
+
+
+def test_population_history_has_a_row_for_each_census(spark, sf0001):
+    countries = spark.read.parquet(f"{sf0001}/countries.parquet")
+    held = {r.name: r.population or [] for r in countries.collect()}
+    longest = max(held, key=lambda name: len(held[name]))
+    for name in [*sorted(held)[:3], longest, "no such country"]:
+        got = Geo.population_history(countries, name).collect()
+        assert sorted(got) == sorted((name, census) for census in held.get(name, []))

@@ -346,3 +346,30 @@ def test_tabbed_stats_are_cleaned_and_typed(spark, workdir):
     got = L.import_tabbed_stats(spark, raw, clean, "t_tabbed")
     assert sorted(map(tuple, got.collect())) == [("", 700.0, 31.0, 1), (' "7"', None, None, None), ("13", 1500.5, 22.5, 2)]
     assert not spark.read.text(clean).where(F.instr("value", "\t") > 0).count()
+
+
+def test_only_snapshots_in_the_period_are_opened(spark, workdir):
+    """Every file outside the period is damaged, so opening one would give an error row."""
+    rows = [r.asDict(recursive=True) for r in hand_feed(spark).dropDuplicates(["file_name", "entity_id"]).collect()]
+    damaged = {f"trip_updates_2026030{d}000000.pb": b"\x12\x05ab" for d in (3, 4)} | {"trip_updates_20260228235959.pb": b"\x12\x05ab"}
+    _write_snapshots(rows, workdir, extra=damaged)
+    day = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    got = feed.select_snapshots(spark, workdir, "trip_updates", since=day(1), until=day(3)).collect()
+    assert {r.file_name for r in got} == {"trip_updates_20260301000000.pb", "trip_updates_20260302000000.pb"}
+    assert all(r.error is None for r in got)
+    assert feed.select_snapshots(spark, workdir, "trip_updates", since=day(5)).collect() == []
+
+
+def test_data_lines_leave_out_each_header(spark, workdir):
+    # Made-up files; the large one is read in several blocks.
+    body = [f'{k};"a;b";é \\ ' for k in range(20_000)]
+    for name, lines in {"a.csv": ["header;x", *body], "b.csv": ["header", "", " 1;'x", "last"]}.items():
+        with open(os.path.join(workdir, name), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        got = [tuple(r) for r in text.read_data_lines(spark, workdir).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(got) == sorted([("a.csv", line) for line in body] + [("b.csv", " 1;'x"), ("b.csv", "last")])
