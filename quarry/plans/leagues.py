@@ -39,6 +39,8 @@ REPORT_COLUMNS = ["league_id", "league_name", "league_level", "avg_wage", "avg_a
 
 # Declared schemas of the stats and leagues tables over headerless text.
 STATS_TABLE_SCHEMA = "league_id STRING, avg_wage DOUBLE, avg_age DOUBLE, count_players BIGINT"
+#: Fields of a player line that name the player, the club and the country.
+PLAYER_NAMES = {1: "short_name", 2: "long_name", 7: "club_name", 8: "nationality_name"}
 LEAGUES_TABLE_SCHEMA = "league_id STRING, league_name STRING, league_level INT"
 
 
@@ -130,6 +132,29 @@ def league_player_stats(lines: DataFrame, max_weight: int = 100) -> DataFrame:
     return league_stats_from_summaries(league_summaries(parse_player_lines(lines), max_weight))
 
 
+def league_age_bands(lines: DataFrame, width: int = 5, max_weight: int = 100) -> DataFrame:
+    """Per league and age band of ``width`` years: players lighter than ``max_weight`` and their exact mean wage."""
+    light = parse_player_lines(lines).where(F.col("weight") < max_weight)
+    band = (F.floor(F.col("age") / width) * width).cast("long")
+    return light.groupBy("league_id", band.alias("band_start")).agg(F.count(F.lit(1)).alias("players"), F.avg("wage").alias("avg_wage"))
+
+
+def player_register(lines: DataFrame) -> DataFrame:
+    """One typed record per player, from the newest valid line: that of the last file, farthest down.
+
+    ``lines`` counts the player's valid lines, ``versions`` their different texts:
+    above 1, the exports disagree about the player.
+    """
+    valid = classify_lines(lines).where(F.col("reason").isNull())
+    newest = F.max(F.struct("file_name", "byte_offset", "line", "wage", "age", "weight", "league_id")).alias("r")
+    # Texts are counted per player and text first, so that a player in very many lines is no single group.
+    per_text = valid.groupBy("player_id", "line").agg(F.count(F.lit(1)).alias("n"), newest)
+    players = per_text.groupBy("player_id").agg(F.max("r").alias("r"), F.sum("n").alias("lines"), F.count(F.lit(1)).alias("versions"))
+    fields = players.withColumn("fields", split_outside_quotes("r.line"))
+    names = [field(F.col("fields"), k).alias(name) for k, name in PLAYER_NAMES.items()]
+    return fields.select("player_id", *names, "r.wage", "r.age", "r.weight", "r.league_id", "lines", "versions")
+
+
 def stats_text(stats: DataFrame) -> DataFrame:
     """Stats as headerless ``league_id;avg_wage;avg_age;count_players`` lines.
 
@@ -319,6 +344,17 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "player_lines")
 
 
+def league_age_bands_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return league_age_bands(read_table(spark, base, "player_lines"))
+
+
+def player_register_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The register, stored as a table of its own and read from there."""
+    path = scratch_path(spark, "player-register")
+    player_register(read_table(spark, base, "player_lines")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def parse_player_lines_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return parse_player_lines(_lines(spark, base))
 
@@ -474,3 +510,17 @@ SELECT lc.file_name, CAST(lc.lines AS BIGINT) AS lines, coalesce(hdr.header_ok,
 FROM lc LEFT JOIN hdr USING (file_name) LEFT JOIN v USING (file_name)
 """
 
+
+_VALID = "line <> '' AND n >= 17 AND wage IS NOT NULL AND age IS NOT NULL AND weight IS NOT NULL AND league_id <> ''"
+
+LEAGUE_AGE_BANDS_SQL = VALID_PLAYERS_SQL + f"""
+SELECT league_id, CAST(floor(age / 5) * 5 AS BIGINT) AS band_start, count(*) AS players, avg(wage) AS avg_wage
+FROM typed WHERE {_VALID} AND weight < 100 GROUP BY ALL
+"""
+
+PLAYER_REGISTER_SQL = VALID_PLAYERS_SQL + f"""
+SELECT player_id, f[2] AS short_name, f[3] AS long_name, f[8] AS club_name, f[9] AS nationality_name, wage, age, weight, league_id, lines, versions
+FROM (SELECT *, count(*) OVER (PARTITION BY player_id) AS lines, count(DISTINCT line) OVER (PARTITION BY player_id) AS versions,
+             row_number() OVER (PARTITION BY player_id ORDER BY file_name DESC, byte_offset DESC) AS k FROM typed WHERE {_VALID})
+JOIN (SELECT DISTINCT file_name, byte_offset, f FROM split) USING (file_name, byte_offset) WHERE k = 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -32,6 +33,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
+    if type(value) is dt.date:  # DuckDB gives dates as midnights
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, np.ndarray):
         return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, np.generic):
