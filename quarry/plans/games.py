@@ -146,6 +146,38 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews that are equal in all but their id, once, with the ``game`` that their title names."""
+    columns = [c for c in reviews.columns if c != "review_id"]
+    return reviews.select(*columns).distinct().withColumn("game", F.lower(F.trim("title")))
+
+
+def discover_game_series(reviews: DataFrame) -> DataFrame:
+    """Series of at least two games, found from the titles alone.
+
+    A game's stem is its title up to the first colon, without a number at the end.
+    It belongs to the shortest stem of any game that its own begins with, word by
+    word: 'grid racer remastered' to 'grid racer', but 'grid racers' not.
+    """
+    rows = _distinct_reviews(reviews)
+    whole = F.trim(F.substring_index("game", ":", 1))
+    stems = rows.select("game").distinct().withColumn("stem", F.regexp_replace(whole, "(?s)^(.*[^ ]) +[0-9]+$", "$1")).where("stem <> ''")
+    words = F.split("stem", " ", -1)
+    # Only hashes of the beginnings are joined, as titles can be very long.
+    starts = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.xxhash64(F.array_join(F.slice(words, 1, n), " ")))
+    known = stems.select("stem").distinct().select(F.xxhash64("stem").alias("start"), F.col("stem").alias("series"))
+    met = stems.withColumn("start", F.explode(F.array_distinct(starts))).join(known, "start")
+    met = met.where((F.col("stem") == F.col("series")) | F.col("stem").startswith(F.concat("series", F.lit(" "))))
+    member = met.groupBy("game").agg(F.min_by("series", F.length("series")).alias("series"))
+    return rows.join(member, "game").groupBy("series").agg(
+        F.sort_array(F.collect_set("game")).alias("titles"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.min("release_year").alias("first_year"),
+        F.max("release_year").alias("last_year"),
+        F.avg("score").alias("avg_score"),
+    ).where(F.size("titles") > 1)
+
+
 def game_catalogue(reviews: DataFrame) -> DataFrame:
     """One row per game: its reviews on all platforms and under all spellings of its title.
 
@@ -153,9 +185,8 @@ def game_catalogue(reviews: DataFrame) -> DataFrame:
     equal in all but their id count once. The best platform is that of the greatest
     score; among equals, the smallest.
     """
-    columns = [c for c in reviews.columns if c != "review_id"]
     best = F.min(F.when(F.col("score").isNotNull(), F.struct((-F.col("score")).alias("score"), "platform")))
-    return reviews.select(*columns).distinct().groupBy(F.lower(F.trim("title")).alias("game")).agg(
+    return _distinct_reviews(reviews).groupBy("game").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sort_array(F.collect_set("platform")).alias("platforms"),
         F.min("release_year").alias("first_year"),
@@ -171,6 +202,10 @@ def _reviews(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "game_reviews")
 
 
+def discover_game_series_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return discover_game_series(read_table(spark, base, "game_reviews"))
+
+
 def game_catalogue_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return game_catalogue(read_table(spark, base, "game_reviews"))
 
@@ -272,3 +307,14 @@ SELECT lower(trim(title)) AS game, count(*) AS reviews, list_sort(list(DISTINCT
        first(platform ORDER BY score DESC, platform) FILTER (score IS NOT NULL) AS best_platform
 FROM (SELECT DISTINCT * EXCLUDE (review_id) FROM game_reviews) GROUP BY 1
 """
+
+DISCOVER_GAME_SERIES_SQL = """
+WITH r AS (SELECT *, lower(trim(title)) AS game FROM (SELECT DISTINCT * EXCLUDE (review_id) FROM game_reviews)),
+     stems AS (SELECT game, regexp_replace(trim(split_part(game, ':', 1)), '^(.*[^ ]) +[0-9]+$', '\\1', 's') AS stem FROM (SELECT DISTINCT game FROM r)),
+     member AS (
+  SELECT g.game, s.stem AS series FROM stems g JOIN (SELECT DISTINCT stem FROM stems WHERE stem <> '') s
+  ON g.stem = s.stem OR starts_with(g.stem, s.stem || ' ')
+  QUALIFY row_number() OVER (PARTITION BY g.game ORDER BY length(s.stem)) = 1)
+SELECT series, list_sort(list(DISTINCT game)) AS titles, count(*) AS reviews, min(release_year) AS first_year, max(release_year) AS last_year, avg(score) AS avg_score
+FROM r JOIN member USING (game) GROUP BY series HAVING count(DISTINCT game) > 1
+"""

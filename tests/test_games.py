@@ -80,3 +80,11 @@ def test_catalogue_merges_spellings(spark):
                (5, "Épée  II", "PC", None, 1999), (6, "épée ii", "Amiga", None, 2003)]
     got = {r.game: tuple(r)[1:] for r in G.game_catalogue(spark.createDataFrame(reviews, schema)).collect()}
     assert got == {"épée ii": (4, ["Amiga", "PC", "pc"], 2000, 23 / 3, "Amiga"), "épée  ii": (1, ["PC"], 1999, None, None)}
+
+
+def test_series_are_found_word_by_word(spark):
+    """Made-up titles of two series, a near miss, numbers alone and an empty stem."""
+    titles = ["Grid Racer", "grid racer 2: Night", "Grid Racer Remastered", "Grid Racers", "1942", "1942: Joint", ": x", ":", "Solo 7", "Grid  Racer"]
+    reviews = spark.createDataFrame([(k, t, None if k else 4.0, 2000 + k) for k, t in enumerate(titles)], "review_id long, title string, score double, release_year int")
+    got = {r.series: tuple(r)[1:] for r in G.discover_game_series(reviews).collect()}
+    assert got == {"grid racer": (["grid racer", "grid racer 2: night", "grid racer remastered"], 3, 2000, 2002, 4.0), "1942": (["1942", "1942: joint"], 2, 2004, 2005, None)}

@@ -19,7 +19,7 @@ EARLY, LATE = "trip_updates_20260302000000.pb", "trip_updates_20260302120000.pb"
 
 @pytest.mark.parametrize("module, job", [
     (service, "route_punctuality_share"), (service, "cancelled_trips_per_route"), (service, "cancelled_trip_waits"), (service, "feed_rule_violations"),
-    (leagues, "league_age_bands"), (leagues, "player_register"), (games, "game_catalogue"), (geography, "nearest_big_city"), (transit, "route_delay_buildup"),
+    (leagues, "league_age_bands"), (leagues, "player_register"), (games, "game_catalogue"), (games, "discover_game_series"), (geography, "nearest_big_city"), (transit, "route_delay_buildup"),
 ])
 def test_job_equals_reference_sql(spark, sf001, module, job):
     assert_same(getattr(module, f"{job}_from_tables")(spark, sf001), duck(sf001, getattr(module, f"{job.upper()}_SQL")))
