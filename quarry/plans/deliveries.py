@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import transit
 from quarry.plans.dashboard import delay_report
-from quarry.session import scratch_path
+from quarry.session import stored_table
 from quarry.sources.archive import read_timetable
 from quarry.sources.feed import check_snapshots, decode_snapshots
 from quarry.sources.history import overwrite_history_partitions, read_history
@@ -66,11 +66,9 @@ def run_delay_report(
     seen = Observation("decoded files")
     decoded = decode_snapshots(spark, snapshot_dir)
     updates = transit.trip_update_rows(decoded).observe(seen, F.count_if(F.col("error").isNotNull()).alias("damaged"))
-    # Written once and pruned to the arrivals, so that no later step decodes the files again.
-    path = scratch_path(spark, "decoded-snapshots")
+    # Stored once, so that no later step decodes the files again.
     pruned = updates.where(F.col("error").isNull()).select("file_name", "entity_id", "trip", "stop_time_update")
-    pruned.write.parquet(path)
-    feed = spark.read.schema(pruned.schema).parquet(path)
+    feed = stored_table(pruned, "decoded-snapshots")
 
     delays = transit.route_delay_history(timetable["routes"], timetable["trips"], timetable["agency"], feed, agency_id)
     overwrite_history_partitions(delays, history_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import normalize_route_id, snapshot_time, utc_date
 from quarry.plans import transit
-from quarry.session import scratch_path
+from quarry.session import stored_table
 from quarry.sources import read_table
 from quarry.sources.feed import decode_snapshots, decoded_entities, list_snapshots
 
@@ -36,18 +36,18 @@ def route_punctuality_share(feed: DataFrame, within: int = 60) -> DataFrame:
     return sums.withColumn("on_time_share", F.col("on_time") / F.col("arrivals"))
 
 
-def newest_run_reports(feed: DataFrame) -> DataFrame:
-    """Each trip run's newest report: trip_id, start_date, route_id, schedule_relationship, start_time.
+def newest_run_reports(feed: DataFrame, *more: str) -> DataFrame:
+    """Each trip run's newest report: trip_id, start_date, route_id, schedule_relationship, start_time and columns ``more``.
 
     Of one snapshot's reports on a run, the greatest entity id decides.
     """
     report = F.struct(
         snapshot_time("file_name").alias("at"), "entity_id", F.col("trip.route_id").alias("route_id"),
-        F.coalesce("trip.schedule_relationship", F.lit(SCHEDULED)).alias("schedule_relationship"), F.col("trip.start_time").alias("start_time"),
+        F.coalesce("trip.schedule_relationship", F.lit(SCHEDULED)).alias("schedule_relationship"), F.col("trip.start_time").alias("start_time"), *more,
     )
     rows = transit.trip_update_rows(feed).where(F.col("trip.trip_id").isNotNull())
     newest = rows.groupBy(F.col("trip.trip_id").alias("trip_id"), F.col("trip.start_date").alias("start_date")).agg(F.max(report).alias("r"))
-    return newest.select("trip_id", "start_date", normalize_route_id("r.route_id").alias("route_id"), "r.schedule_relationship", "r.start_time")
+    return newest.select("trip_id", "start_date", normalize_route_id("r.route_id").alias("route_id"), "r.schedule_relationship", "r.start_time", *(f"r.{c}" for c in more))
 
 
 def cancelled_trips_per_route(feed: DataFrame) -> DataFrame:
@@ -85,6 +85,41 @@ def cancelled_trip_waits(feed: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- journeys
+
+
+def earliest_arrivals(feed: DataFrame, start: dt.datetime, origin: str | None = None) -> DataFrame:
+    """From one stop and time, when every other stop can be reached first with the trips as they ran.
+
+    Passengers may change as often as they like, which takes no time. ``origin`` is
+    by default the stop that most trips call at. Every round takes all trips that the
+    last one made reachable, so there are as many rounds as the longest journey has trips.
+    """
+    ran = newest_run_reports(feed, "stop_time_update").where(F.col("schedule_relationship") != CANCELLED)
+    calls = ran.select("trip_id", "start_date", F.posexplode("stop_time_update").alias("k", "call")).select(
+        F.struct("trip_id", "start_date").alias("ride"), "k", F.col("call.stop_id").alias("stop_id"),
+        F.col("call.arrival.time").alias("arrival"), F.col("call.departure.time").alias("departure")).where("stop_id IS NOT NULL")
+    calls = stored_table(calls, "calls")
+    if origin is None:
+        busiest = calls.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").first()
+        if busiest is None:
+            return feed.sparkSession.createDataFrame([], "stop_id string, earliest_arrival timestamp")
+        origin = busiest.stop_id
+    first = feed.sparkSession.createDataFrame([(origin, int(start.timestamp()), True)], "stop_id string, at long, new boolean")
+    reached = stored_table(first, "reached")
+    before = Window.partitionBy("ride").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    while not reached.where("new").isEmpty():
+        # Trips that call at a stop whose time has just improved.
+        touched = calls.join(reached.where("new").select("stop_id", F.col("at").alias("since")), "stop_id").where(F.col("departure") >= F.col("since"))
+        rides = calls.join(touched.select("ride").distinct(), "ride", "left_semi").join(reached.select("stop_id", "at"), "stop_id", "left")
+        boarded = F.min(F.when(F.col("departure") >= F.col("at"), F.col("departure"))).over(before)
+        found = rides.withColumn("boarded", boarded).where(F.col("boarded") <= F.col("arrival")).groupBy("stop_id").agg(F.min("arrival").alias("found"))
+        met = reached.drop("new").join(found, "stop_id", "full")
+        better = F.coalesce(F.col("found") < F.col("at"), F.col("at").isNull())
+        reached = stored_table(met.select("stop_id", F.least("at", "found").alias("at"), better.alias("new")), "reached")
+    return reached.select("stop_id", F.timestamp_seconds("at").alias("earliest_arrival"))
+
+
 # ---------------------------------------------------------------- feed faults
 
 
@@ -151,10 +186,9 @@ def disruption_impact(spark: SparkSession, snapshot_dir: str, start: dt.datetime
     delays = transit.trip_update_entities(decoded_entities(decoded)).select(
         "route_id", since.between(0, length - 1).alias("during"), F.explode("delays").alias("delay")).where("delay is not null")
     sums = delays.groupBy("route_id", "during").agg(F.count("delay").alias("n"), F.sum("delay").alias("s"))
-    path = scratch_path(spark, "disruption")
-    sums.write.parquet(path)
+    stored = stored_table(sums, "disruption")
     pick = lambda column, during: F.sum(F.when(F.col("during") == during, F.col(column)))
-    routes = spark.read.schema(sums.schema).parquet(path).groupBy("route_id").agg(
+    routes = stored.groupBy("route_id").agg(
         pick("n", True).alias("observations"), (pick("s", True) / pick("n", True)).alias("delay_during"),
         (pick("s", False) / pick("n", False)).alias("delay_usual"),
     ).where(F.col("observations") > 0)
@@ -176,6 +210,11 @@ def cancelled_trip_waits_from_tables(spark: SparkSession, base: str) -> DataFram
     return cancelled_trip_waits(read_table(spark, base, "feed_entities"), read_table(spark, base, "trips"))
 
 
+def earliest_arrivals_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Journeys from the busiest stop, from the start of 2 March 2026 on."""
+    return earliest_arrivals(read_table(spark, base, "feed_entities"), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc))
+
+
 def feed_rule_violations_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return feed_rule_violations(read_table(spark, base, "feed_entities"), read_table(spark, base, "trips"))
 

@@ -54,6 +54,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the checkpoint root, and read from there.
+
+    For loops that join a table with itself: Spark plans by the size of the files. A
+    checkpoint would keep the size estimate of its plan, which such joins square
+    every time.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession, zip_path: str) -> str:
     """Zip this package's sources to ``zip_path`` and put it on every executor's Python path.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -70,3 +71,49 @@ def test_disruption_is_compared_with_the_same_hours(spark, workdir):
     assert [tuple(r) for r in found.routes.collect()] == [("16", 2, 200.0, 30.0, 170.0)] and found.damaged == 1
     with pytest.raises(ValueError):
         service.disruption_impact(spark, os.path.join(workdir), start, start)
+
+
+def _arrivals(feed, start, origin):
+    """Improves all stops by all trips until nothing changes."""
+    newest = {}
+    for r in feed.collect():
+        if r.file_name.startswith("trip_updates_") and r.trip.trip_id is not None:
+            key, at = (r.trip.trip_id, r.trip.start_date), (r.file_name[-17:-3], r.entity_id)
+            if key not in newest or newest[key][0] < at:
+                newest[key] = (at, r)
+    time = lambda event: event.time if event else None
+    rides = [[(s.stop_id, time(s.arrival), time(s.departure)) for s in r.stop_time_update or [] if s.stop_id is not None]
+             for _, r in newest.values() if r.trip.schedule_relationship != 3]
+    if origin is None:
+        calls = [stop for ride in rides for stop, *_ in ride]
+        origin = min(set(calls), key=lambda stop: (-calls.count(stop), stop))
+    best, changed = {origin: start}, True
+    while changed:
+        changed = False
+        for ride in rides:
+            for i, (stop, _, leaves) in enumerate(ride):
+                if leaves is not None and stop in best and leaves >= best[stop]:
+                    for other, arrives, _ in ride[i + 1 :]:
+                        if arrives is not None and arrives >= leaves and arrives < best.get(other, float("inf")):
+                            best[other], changed = arrives, True
+    return best
+
+
+@pytest.mark.parametrize("origin", [None, "A", "nowhere"])
+def test_earliest_arrivals_equal_repeated_improvement(spark, origin):
+    """Made-up trips with gaps, changes, times out of order and a cancelled one."""
+    rng = random.Random(1)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    base = int(start.timestamp())
+
+    def stops():
+        at, out = base + rng.randrange(-500, 9000), []
+        for k in range(rng.randint(0, 6)):
+            at += rng.randrange(-50, 600)
+            out.append((k, rng.choice([*"ABCDEFGHIJKLMNOP", None]), rng.choice([(0, at), (0, at), (0, None), None]), rng.choice([(0, at + 20), (0, at + 20), None])))
+        return out
+
+    rows = [(rng.choice([EARLY, LATE]), str(k), (f"t{k % 50}", "16", None, rng.choice(["d", None]), rng.choice([0, 0, None, 3])), stops()) for k in range(90)]
+    feed = _feed(spark, rows)
+    got = {r.stop_id: r.earliest_arrival.timestamp() for r in service.earliest_arrivals(feed, start, origin).collect()}
+    assert got == _arrivals(feed, base, origin) and (len(got) > 5 or origin == "nowhere")
