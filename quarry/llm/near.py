@@ -1,11 +1,16 @@
 """Groups near-duplicate documents by the words they share in order.
 
 A document is the set of its runs of five words. MinHash signatures, cut into
-bands, bring together sets that may be similar. Within such a group, signatures
-are compared a batch of hashes at a time: a pair is given up as soon as, after
-the matches so far, it is all but impossible that the sets are similar enough.
-Pairs that come through are compared on their full sets. Only links that join
-two groups are kept, never all pairs.
+bands, bring together sets that may be similar. Signatures of such sets are
+compared a batch of hashes at a time: a pair is given up as soon as, after the
+matches so far, it is all but impossible that the sets are similar enough. Pairs
+that come through are compared on their full sets. Only links that join two
+groups are kept, never all pairs.
+
+Each set first meets one other, the one that most of its bands point to. That
+links nearly all of a large group at a cost in proportion to its size. Only where
+some of a group stay apart do its sets meet each other, in blocks of bounded size,
+and never those that are linked already.
 
 Equal sets stand as one throughout, so thousands of copies cost no more than two.
 """
@@ -22,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import keep_rows, row_key, table
+from quarry.llm.common import keep_rows, remove_stored, row_key, stored, table
 from quarry.llm.words import windows, word_hashes
 from quarry.operators.components import connected_components
 from quarry.session import checkpointed
@@ -34,7 +39,7 @@ SHINGLE = 5
 BANDS, ROWS = 32, 6
 #: Hashes compared at a time.
 BATCH = 32
-#: Sets that one task compares with each other; larger groups are cut into blocks, and every two blocks meet.
+#: Sets to a block. One comparison holds two blocks at most.
 BLOCK = 1000
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, (BANDS * ROWS, 2)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -89,18 +94,17 @@ def least_matches(compared: int, similarity: float, miss: float) -> int:
     return compared
 
 
-def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int, miss: float) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int, miss: float, linked: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of similar sets that join all similar ones into groups.
 
     ``side`` has 0 and 1 where only pairs across are to be found, or 0 alone
-    for pairs of any two.
+    for pairs of any two. Sets with the same number in ``linked`` are joined already.
     """
     signed, across = signatures(sets), bool(side.any())
     steps = [(n, least_matches(n, percent / 100, miss)) for n in range(BATCH, signed.shape[1] + 1, BATCH)]
-    label, links = np.arange(len(sets)), []
+    label, links = np.arange(len(sets)) if linked is None else linked.copy(), []
     for i in range(1, len(sets)):
-        others = np.arange(i)
-        others = others[(side[:i] != side[i]) if across else slice(None)]
+        others = np.flatnonzero((label[:i] != label[i]) & ((side[:i] != side[i]) | (not across)))
         matches = np.zeros(len(others), np.int64)
         for n, least in steps:
             matches += (signed[others, n - BATCH : n] == signed[i, n - BATCH : n]).sum(1)
@@ -117,26 +121,70 @@ def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int, miss: floa
 
 
 def _linked(percent: int, miss: float):
-    """Links within each group, or between two blocks of a large one, of a bin of (group, side, node, text)."""
+    """Links among the sets that meet, of rows of (first, second, side, node, label, text)."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, group in rows.groupby(["group", "first", "second"]):
+        for _, group in rows.groupby(["first", "second"]):
             nodes = group["node"].to_numpy()
             sets = shingle_sets(pa.array(group["text"], pa.string()))
-            found += [(nodes[i], nodes[j]) for i, j in link_sets(sets, group["side"].to_numpy(), percent, miss)]
+            linked = np.unique(group["label"], return_inverse=True)[1]
+            found += [(nodes[i], nodes[j]) for i, j in link_sets(sets, group["side"].to_numpy(), percent, miss, linked)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return link
 
 
+def _meet_chosen(chosen: DataFrame) -> DataFrame:
+    """Places each set ``a`` beside the set ``b`` chosen for it; a set chosen by many stands in each block of them."""
+    sizes = chosen.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("a"), F.col("blocks"))
+    own = chosen.join(sizes, "b").select(F.col("b").alias("first"), block.alias("second"), F.lit(1).alias("side"), F.col("a").alias("node"), "blocks")
+    shared = sizes.select(F.col("b").alias("first"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("second"),
+                          F.lit(0).alias("side"), F.col("b").alias("node"), "blocks")
+    return own.unionByName(shared).select("first", "second", "side", "node", F.col("node").alias("label"), (F.col("blocks") > 1).alias("large"))
+
+
+def _meet_apart(members: DataFrame) -> DataFrame:
+    """Places sets of one ``component`` whose ``label`` differs beside each other.
+
+    A label with more sets than a block holds has blocks of its own, which need not
+    meet each other; all smaller ones of a component share blocks.
+    """
+    labels = members.groupBy("component", "label").agg(F.count(F.lit(1)).alias("n")).withColumn("own", F.when(F.col("n") > BLOCK, F.col("label")))
+    several = labels.groupBy("component").agg(F.count(F.lit(1)).alias("labels")).where("labels > 1").select("component")
+    sizes = labels.join(several, "component").groupBy("component", "own").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    cells = sizes.select("component", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    cells = checkpointed(cells.withColumn("cell", F.xxhash64("component", "own", "block")))
+    one, two = cells.select("component", F.col("own").alias("own_1"), F.col("cell").alias("first")), cells.select("component", F.col("own").alias("own_2"), F.col("cell").alias("second"))
+    alike = F.coalesce(F.col("own_1") == F.col("own_2"), F.lit(False))
+    meets = one.join(two, "component").where((F.col("first") <= F.col("second")) & ~alike)
+    sides = F.when(F.col("first") == F.col("second"), F.array(F.struct(F.lit(0).alias("side"), F.col("first").alias("cell")))).otherwise(
+        F.array(F.struct(F.lit(0).alias("side"), F.col("first").alias("cell")), F.struct(F.lit(1).alias("side"), F.col("second").alias("cell"))))
+    placed = meets.select("first", "second", F.inline(sides))
+    held = members.join(labels.select("component", "label", "own"), ["component", "label"]).join(
+        sizes.withColumnRenamed("own", "of"), "component").where(F.col("own").eqNullSafe(F.col("of")))
+    held = held.select("node", "label", "blocks", F.xxhash64("component", "own", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("cell"))
+    return held.join(placed, "cell").select("first", "second", "side", "node", "label", (F.col("first") != F.col("second")).alias("large"))
+
+
+def _compare(meeting: DataFrame, texts: DataFrame, sets: int, percent: int, miss: float) -> DataFrame:
+    """Links among sets that meet. Blocks of large groups come one by one, small groups many at a time."""
+    bins = max(1, -(-sets // BLOCK))
+    alone = F.when(F.col("large"), F.struct("first", "second"))
+    rows = meeting.join(texts, "node").withColumn("alone", alone).withColumn("bin", F.when(~F.col("large"), F.pmod(F.xxhash64("first", "second"), F.lit(bins))))
+    return rows.groupBy("bin", "alone").applyInPandas(_linked(percent, miss), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Groups documents linked by sets that share at least ``percent`` of their union.
 
     Returns key_id, key_text, n_shingles and component_id, component_text, the
     smallest key (null ids first) in the row's group; one row for each input row. Null texts and
-    texts without words link with nothing. ``miss`` bounds the probability with
-    which the comparison gives up a pair that is similar.
+    texts without words link with nothing. An empty table gives an empty result.
+    Texts of any length are compared whole; one text must fit a task's memory.
+    ``miss`` bounds the probability with which the comparison gives up a pair that
+    is similar.
     """
     texts = documents.select(*row_key(), "text")
     schema = f"key_id {documents.schema['doc_id'].dataType.simpleString()}, key_text long, n_shingles long, node long, bands array<long>"
@@ -144,20 +192,22 @@ def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6)
     holders = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("key_id", "key_text")).alias("holder"))
     bands = signed.where("node IS NOT NULL").dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = checkpointed(bands.join(shared, "band").where("node != other").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
-    groups = checkpointed(connected_components(near, near.select(F.explode(F.array("a", "b")).alias("node"))))
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    # Block k meets each block from k on, and itself.
-    meets = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.col("component").alias("group"), F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
-        F.when(F.col("with") < F.col("block"), 1).otherwise(0).alias("side"), "node")
-    bins = max(1, -(-groups.count() // BLOCK))
-    placed = meets.join(holders, "node").select("*", F.col("holder.key_id").alias("id"), F.col("holder.key_text").alias("sum"))
-    rows = texts.join(placed, F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))).select(
-        "group", "first", "second", "side", "node", "text", F.pmod(F.xxhash64("group", "first", "second"), F.lit(bins)).alias("bin"))
-    links = rows.dropDuplicates(["group", "first", "second", "node"]).groupBy("bin").applyInPandas(_linked(percent, miss), "a long, b long")
+    near = bands.join(shared, "band").where("node != other").groupBy(F.col("node").alias("a"), F.col("other").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    near = checkpointed(near)
+    groups = checkpointed(connected_components(near.select("a", "b"), near.select(F.explode(F.array("a", "b")).alias("node"))))
+    sets = groups.count()
+
+    # The texts of all sets that may be similar to another, once each.
+    holders = groups.select("node").join(holders, "node").select("node", F.col("holder.key_id").alias("id"), F.col("holder.key_text").alias("sum"))
+    held = texts.join(holders, F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum")))
+    held, path = stored(held.select("node", "text").dropDuplicates(["node"]), "near-texts")
+
+    chosen = near.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
+    links = checkpointed(_compare(_meet_chosen(chosen), held, sets, percent, miss))
+    labels = connected_components(links, groups.select("node")).withColumnRenamed("component", "label")
+    apart = checkpointed(groups.join(labels, "node"))
+    links = checkpointed(links.unionByName(_compare(_meet_apart(apart), held, sets, percent, miss)))
+    remove_stored(documents.sparkSession, path)
     labels = connected_components(links, groups.select("node")).withColumnRenamed("node", "of")
 
     labelled = signed.drop("bands").join(labels, F.col("node") == F.col("of"), "left").withColumn("component", F.coalesce("component", "node"))

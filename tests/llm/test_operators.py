@@ -181,6 +181,42 @@ def test_near_duplicates(documents, texts):
     assert {r.doc_id for r in near.drop_near_duplicates(documents).collect()} == set(label)
 
 
+@pytest.mark.parametrize("block", [3, 20])
+def test_near_duplicates_of_groups_larger_than_a_block(spark, monkeypatch, block):
+    """Made-up texts in chains: each differs from the one before it in a few more words, so the ends are not alike."""
+    monkeypatch.setattr(near, "BLOCK", block)
+    rng, rows = random.Random(8), []
+    for _ in range(4):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+        for _ in range(rng.choice([5, 40])):
+            at = rng.randrange(145)
+            words = words[:at] + [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([1, 1, 1, 9, 60]))] + words[at + 1 :]
+            rows.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in rows]
+    label = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and label[i] != label[j]:
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    got = near.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), percent=85).collect()
+    assert {r.key_id: r.component_id for r in got} == dict(enumerate(label)) and len(got) == len(rows)
+    assert len(set(label)) > 4
+
+
+@pytest.mark.parametrize("block", [20, 40])
+def test_sets_compared_at_a_time_are_bounded(spark, monkeypatch, block):
+    """Every two sets of a component with different labels meet once at least, in groups of two blocks at most."""
+    monkeypatch.setattr(near, "BLOCK", block)
+    members = [(k, 1, 0 if k < 90 else k // 2) for k in range(120)] + [(k, 2, 7) for k in range(200, 260)]
+    placed = near._meet_apart(spark.createDataFrame(members, "node long, component long, label long")).collect()
+    cells = defaultdict(list)
+    for r in placed:
+        cells[r.first, r.second].append(r)
+    assert max(map(len, cells.values())) <= 4 * block and {r.node for r in placed} == set(range(120))
+    met = {(a.node, b.node) for c in cells.values() for a in c for b in c if a.side != b.side or c[0].first == c[0].second}
+    assert all((a, b) in met for a, _, x in members[:120] for b, _, y in members[:120] if x != y)
+
+
 def test_exact_copies(documents, texts):
     groups = defaultdict(list)
     for i, text in enumerate(texts):
