@@ -1,11 +1,13 @@
 """Removes byte strings of 50 bytes or more that also stand in an earlier document.
 
 Only places that may hold a repeated string take part: sampled hashes of short
-runs tell which (see ``repeats``). The strings that share a run come to one task
-in document order, and are put in suffix order column by column: each round puts
-the next symbols before all strings at once, sorts them stably by these, and
-updates which neighbours still share their whole prefix. After the last round,
-neighbours that share 50 bytes are the repeats, the earliest document first.
+runs tell which (see ``repeats``). A stretch that an earlier document has in full
+is dropped at once, first among documents read together, then in each part of the
+hash range. Of the stretches left, strings whose hash recurs are put in suffix
+order column by column: each round puts the next symbols before all strings at
+once, sorts them stably by these, and updates which neighbours still share their
+whole prefix. After the last round, neighbours that share 50 bytes are the
+repeats, the earliest document first.
 """
 
 from __future__ import annotations
@@ -15,18 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import row_key, table
+from quarry.llm.common import pack, row_key, table, unpack
 from quarry.llm.repeats import repeated_anchors
 from quarry.llm.words import changes, least_within, windows
 
 #: Bytes to a repeated string, and to the runs that represent it.
 LENGTH, RUN = 50, 20
-#: Strings put in order at a time, unless more share one run.
+#: Strings put in order at a time, unless more are equal.
 SORTED = 400_000
+#: Bytes of text cut into stretches at a time, and to a part of the hash range.
+READ, PART = 8_000_000, 4_000_000
 
 
 def _represented(text: bytes) -> np.ndarray:
@@ -40,25 +46,70 @@ def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield least, np.zeros(len(least), bool)
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key_id, key_text, text, anchors) to the stretches of text whose strings a shared run represents."""
-    for whole in batches:
-        for at in range(0, len(whole), 500):
-            batch = whole.slice(at, 500)
-            rows, runs, starts, pieces = [], [], [], []
-            for row, (text, anchors) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["anchors"])):
-                least = _represented(text)
-                first = changes(least)
-                last = np.concatenate([first[1:], [len(least)]]) + LENGTH - 1
-                for k in np.flatnonzero(np.isin(least[first], anchors.values.to_numpy().view(np.uint64))):
-                    rows.append(row)
-                    runs.append(least[first[k]])
-                    starts.append(first[k])
-                    pieces.append(text[first[k] : last[k]])
-            taken = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["key_id"].take(taken), batch["key_text"].take(taken), pa.array(np.array(runs, np.uint64).view(np.int64)), pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())],
-                ["key_id", "key_text", "run", "start", "piece"])
+def document_order(ids: pa.Array, sums: pa.Array) -> np.ndarray:
+    """The place of each row key in document order, null ids first; equal keys share one."""
+    keys = pa.RecordBatch.from_arrays([ids, sums], ["id", "sum"])
+    order = pc.sort_indices(keys, [("id", "ascending"), ("sum", "ascending")], null_placement="at_start").to_numpy()
+    codes, sums = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()[order], sums.to_numpy()[order]
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(np.concatenate([[False], (codes[1:] != codes[:-1]) | (sums[1:] != sums[:-1])])[: len(order)])
+    return places
+
+
+def _cut_out(parts: int):
+    """(key_id, key_text, text, anchors) to the stretches whose strings a shared run represents, packed by part of the hash range.
+
+    Where an earlier document of the same batch has a stretch in full, only its place goes on.
+    """
+
+    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places = document_order(batch["key_id"], batch["key_text"])
+        order = np.argsort(places, kind="stable")
+        batch, places = batch.take(pa.array(order)), places[order].tolist()
+        rows, runs, starts, ends, pieces, seen = [], [], [], [], [], {}
+        for row, (text, anchors) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["anchors"])):
+            least = _represented(text)
+            first = changes(least)
+            last = np.concatenate([first[1:], [len(least)]]) + LENGTH - 1
+            shared = np.isin(least[first], anchors.values.to_numpy().view(np.uint64))
+            covered = False
+            for run, start, end in zip(least[first][shared].tolist(), first[shared].tolist(), last[shared].tolist()):
+                piece = text[start:end]
+                if seen.setdefault(piece, places[row]) == places[row]:
+                    covered = False
+                elif covered and start <= ends[-1]:  # goes on where the last one ended
+                    ends[-1] = end
+                    continue
+                else:
+                    piece, covered = b"", True
+                rows.append(row)
+                runs.append(run)
+                starts.append(start)
+                ends.append(end)
+                pieces.append(piece)
+        part = (np.array(runs, np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.append(changes(part[order]), len(order))
+        row, start, end = (np.array(x, np.int64)[order] for x in (rows, starts, ends))
+        held = pa.array(row)
+        texts = [b"".join(pieces[k] for k in order[a:b]) for a, b in zip(cuts, cuts[1:])]
+        known = np.array([not p for p in pieces], bool)[order]
+        offsets = pa.array(cuts if len(order) else [0], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[order][cuts[:-1]], pa.int64()), *(pa.ListArray.from_arrays(offsets, batch[c].take(held)) for c in ("key_id", "key_text")),
+             pa.array([pack(start[a:b], (end - start)[a:b], known[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+             pa.array([zstandard.compress(t, 3) for t in texts], pa.binary())],
+            ["part", "key_id", "key_text", "places", "pieces"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, start = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)), 0
+            while start < len(batch):
+                stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + READ)))
+                yield packed(batch.slice(start, stop - start))
+                start = stop
+
+    return cut
 
 
 def sort_by_columns(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,40 +129,77 @@ def sort_by_columns(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, same
 
 
-def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
-    """The ranges of bytes that repeat an earlier document, of stretches in document order."""
-    sizes = rows["piece"].map(len).to_numpy()
-    flat = np.frombuffer(b"".join(rows["piece"]), np.uint8)
+def string_hashes(flat: np.ndarray) -> np.ndarray:
+    """A hash of the 50 bytes from each place on; equal strings have equal ones."""
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    powers = np.cumprod(np.full(len(flat), factor))
+    inverse = np.cumprod(np.full(len(flat), np.uint64(pow(int(factor), -1, 1 << 64))))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * inverse)])
+    return (total[LENGTH:] - total[:-LENGTH]) * powers[: max(0, len(flat) - LENGTH + 1)]
+
+
+def repeated_strings(pieces: list[bytes], document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings of the pieces also stand in one of an earlier document: the piece, and where in it.
+
+    ``pieces`` are in the order of their numbers in ``document``.
+    """
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    flat = np.frombuffer(b"".join(pieces), np.uint8)
+    if not len(flat):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    begins = np.cumsum(sizes) - sizes
     counts = sizes - LENGTH + 1
-    row = np.repeat(np.arange(len(rows)), counts)
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    first = (np.cumsum(sizes) - sizes)[row] + within
+    first = np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+    hashes = string_hashes(flat)[first]
+    order = np.argsort(hashes, kind="stable")
+    alike = hashes[order][1:] == hashes[order][:-1]
+    order = order[np.concatenate([[False], alike]) | np.concatenate([alike, [False]])]
+    first, hashes = first[order], hashes[order]
     # Two bytes make one symbol.
     pairs = flat[:-1].astype(np.uint16) << 8 | flat[1:]
-    order, same = sort_by_columns(pairs[first[:, None] + np.arange(0, LENGTH, 2)])
-    document = pd.factorize(pd.MultiIndex.from_frame(rows[["key_id", "key_text"]]))[0][row][order]
-    earliest = document[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-    repeated = np.sort(order[document != earliest])
-    starts = rows["start"].to_numpy()[row[repeated]] + within[repeated]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(starts) != 1) | (np.diff(row[repeated]) != 0)]))[: len(starts)]
-    ends = starts[np.concatenate([new[1:], [len(starts)]]) - 1] + LENGTH if len(starts) else starts
-    found = rows.iloc[row[repeated][new]]
-    return pd.DataFrame({"key_id": found["key_id"].array, "key_text": found["key_text"].array, "start": starts[new], "end": ends})
-
-
-def _ordered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Takes stretches sorted by run and document, and compares all of a run together."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) * RUN >= SORTED:
-            rows = pd.concat(held, ignore_index=True)
-            open_from = int((rows["run"] != rows["run"].iloc[-1]).sum())
-            if open_from:
-                yield _repeats(rows.iloc[:open_from].reset_index(drop=True))
-            held = [rows.iloc[open_from:]]
-    if held and sum(map(len, held)):
-        yield _repeats(pd.concat(held, ignore_index=True))
+    new, found, start = changes(hashes), [np.zeros(0, np.int64)], 0
+    while start < len(first):
+        after = int(np.searchsorted(new, start + SORTED))
+        stop = int(new[after]) if after < len(new) else len(first)
+        strings = first[start:stop]
+        moved, same = sort_by_columns(pairs[strings[:, None] + np.arange(0, LENGTH, 2)])
+        owner = document[np.searchsorted(begins, strings[moved], "right") - 1]
+        earliest = owner[np.maximum.accumulate(np.where(same, 0, np.arange(len(moved))))]
+        found.append(strings[moved[owner != earliest]])
+        start = stop
+    places = np.sort(np.concatenate(found))
+    piece = np.searchsorted(begins, places, "right") - 1
+    return piece, places - begins[piece]
+
+
+def _repeats(group: pa.Table) -> pa.Table:
+    """The ranges of bytes that repeat an earlier document, in one part of the hash range."""
+    ids, sums = (pa.concat_arrays([c.flatten() for c in group[n].chunks]) for n in ("key_id", "key_text"))
+    start, size, known = (np.concatenate(x) for x in zip(*(unpack(p) for p in group["places"].to_pylist())))
+    known = known.astype(bool)
+    text = b"".join(zstandard.decompress(p) for p in group["pieces"].to_pylist())
+    ends = np.cumsum(np.where(known, 0, size))
+    document = document_order(ids, sums)
+    order = np.argsort(document, kind="stable")
+    rows, pieces, repeated, seen = [], [], [], {}
+    for k in order[~known[order]].tolist():
+        piece = text[ends[k] - size[k] : ends[k]]
+        before = seen.setdefault(piece, k)
+        if document[before] != document[k]:
+            repeated.append(k)
+        else:
+            rows.append(k)
+            pieces.append(piece)
+    whole = np.concatenate([np.flatnonzero(known), np.array(repeated, np.int64)])
+    rows = np.array(rows, np.int64)
+    piece, within = repeated_strings(pieces, document[rows])
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(within) != 1) | (np.diff(piece) != 0)]))[: len(piece)]
+    last = np.append(new[1:], len(piece))[: len(new)] - 1
+    owner = np.concatenate([whole, rows[piece[new]]])
+    begin = np.concatenate([start[whole], start[rows[piece[new]]] + within[new]])
+    end = np.concatenate([start[whole] + size[whole], start[rows[piece[new]]] + within[last] + LENGTH])
+    taken = pa.array(owner)
+    return pa.table({"key_id": ids.take(taken), "key_text": sums.take(taken), "start": begin, "end": end})
 
 
 _CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
@@ -144,13 +232,17 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     smaller id (null first, then by a hash of the text). Also returns ``kept``
     (binary: a cut may divide a character), ``n_bytes``, ``n_removed`` and
     ``n_spans``, the number of unbroken runs removed. A null text is empty. Rows
-    that repeat in id and text count as one and have the same result.
+    that repeat in id and text count as one and have the same result. An empty table
+    gives an empty result. Texts of any length are taken whole; one text must fit a
+    task's memory.
     """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // PART) or 1
     copies, held = repeated_anchors(documents, _runs)
     match = F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))
-    key = f"key_id {documents.schema['doc_id'].dataType.simpleString()}, key_text long"
-    pieces = held.mapInArrow(_cut_out, f"{key}, run long, start long, piece binary")
-    spans = pieces.repartition("run").sortWithinPartitions("run", "key_id", "key_text", "start").mapInPandas(_ordered, f"{key}, start long, end long")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    pieces = held.mapInArrow(_cut_out(parts), f"part long, key_id array<{kind}>, key_text array<long>, places binary, pieces binary")
+    spans = pieces.groupBy("part").applyInArrow(_repeats, f"key_id {kind}, key_text long, start long, end long")
     found = spans.groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumn("copy", F.lit(False)).unionByName(
         copies.withColumn("copy", F.lit(True)), allowMissingColumns=True).select(F.col("key_id").alias("id"), F.col("key_text").alias("sum"), "spans", "copy")
     text = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")

@@ -140,7 +140,27 @@ def test_packing_holds_every_token_once(documents, texts):
     assert all(abs(held[s] / 128 / middle - share) < 0.1 for s, share in shares.items())
 
 
-def test_repeated_strings(documents, texts):
+@pytest.mark.parametrize("at_a_time", [1, 30, 400_000])
+def test_strings_of_earlier_documents(monkeypatch, at_a_time):
+    monkeypatch.setattr(suffixes, "SORTED", at_a_time)
+    rng = random.Random(9)
+    base = bytes(rng.choices(b"ab", k=400))
+    pieces = [base[k : k + rng.randint(50, 80)] for k in rng.choices(range(320), k=60)] + [b"a" * 50, b"a" * 70, b"b" * 60]
+    document = np.array([k // 2 for k in range(len(pieces))])
+    seen, want = {}, set()
+    for k, piece in enumerate(pieces):
+        for s in range(len(piece) - 49):
+            if seen.setdefault(piece[s : s + 50], document[k]) != document[k]:
+                want.add((k, s))
+    piece, within = suffixes.repeated_strings(pieces, document)
+    assert want and sorted(want) == list(zip(piece.tolist(), within.tolist()))
+
+
+@pytest.mark.parametrize("read, part", [(8_000_000, 4_000_000), (3000, 2000)])
+def test_repeated_strings(documents, texts, monkeypatch, read, part):
+    """Also where little is read and grouped at a time."""
+    monkeypatch.setattr(suffixes, "READ", read)
+    monkeypatch.setattr(suffixes, "PART", part)
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
