@@ -31,7 +31,12 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
 
 
-def _packed(represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]], parts: int):
+def shortened(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """32 bits of each representative that its part of the hash range does not tell already."""
+    return (anchors // np.uint64(parts)).astype(np.uint32).view(np.int32)
+
+
+def _packed(represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]], parts: int, short: bool):
     """(key_text, text) to the representatives by part of the hash range, whose they are, and which are known to recur.
 
     A representative that several texts of a batch have is known to recur. One
@@ -59,7 +64,7 @@ def _packed(represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarra
                 order = np.lexsort((keys, part))
                 start = changes(part[order])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[order][start]), *(_lists(v[order], start) for v in (keys, anchors.view(np.int64), known))],
+                    [pa.array(part[order][start]), *(_lists(v[order], start) for v in (keys, shortened(anchors, parts) if short else anchors.view(np.int64), known))],
                     ["part", "keys", "anchors", "known"])
 
     return pack
@@ -79,7 +84,8 @@ def _recurring(rows: pa.Table) -> pa.Table:
     return pa.table({"key_text": pa.array(keys[order][start], pa.int64()), "anchors": _lists(anchors[order], start)})
 
 
-def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]) -> tuple[DataFrame, DataFrame]:
+def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]],
+                     parts: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The copies among ``documents``, and the representatives that different texts share.
 
     ``represent`` gives for each text its distinct 64-bit representatives and
@@ -87,16 +93,21 @@ def repeated_anchors(documents: DataFrame, represent: Callable[[pa.Array], Itera
     key_text of every row whose whole text also stands in a row with a smaller
     id; and, of the other rows that have any, key_id, key_text, text and ``anchors``,
     the representatives that occur in another text or again in this one.
+
+    With ``parts``, a number that grows with the corpus, the hash range has so many
+    parts, and representatives are ``shortened``. The few that are then taken for
+    each other only make more text take part.
     """
     keys = documents.select(*row_key(), F.xxhash64(F.lit(1), "text").alias("same")).distinct()
     # A null id comes before all others.
     firsts = keys.groupBy("key_text", "same").agg(F.min(F.struct("key_id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = checkpointed(keys.join(firsts, ["key_text", "same"]).where(~F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text"))
     # Several parts to a task keep what a task holds at a time small.
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind, short = ("long", False) if parts is None else ("int", True)
+    parts = parts or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = documents.select(F.xxhash64("text").alias("key_text"), "text").mapInArrow(
-        _packed(represent, parts), "part int, keys array<long>, anchors array<long>, known array<boolean>")
-    shared = packed.groupBy("part").applyInArrow(_recurring, "key_text long, anchors array<long>")
+        _packed(represent, parts, short), f"part int, keys array<long>, anchors array<{kind}>, known array<boolean>")
+    shared = packed.groupBy("part").applyInArrow(_recurring, f"key_text long, anchors array<{kind}>")
     anchors = shared.groupBy("key_text").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
     # Of equal texts the first alone goes on; told by the small side, so that texts move once.
     only = firsts.select("key_text", "first").dropDuplicates(["key_text"])

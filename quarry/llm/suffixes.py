@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.common import pack, row_key, table, unpack
-from quarry.llm.repeats import repeated_anchors
+from quarry.llm.repeats import repeated_anchors, shortened
 from quarry.llm.words import changes, least_within, windows
 
 #: Bytes to a repeated string, and to the runs that represent it.
@@ -71,7 +71,7 @@ def _cut_out(parts: int):
             least = _represented(text)
             first = changes(least)
             last = np.concatenate([first[1:], [len(least)]]) + LENGTH - 1
-            shared = np.isin(least[first], anchors.values.to_numpy().view(np.uint64))
+            shared = np.isin(shortened(least[first], parts), anchors.values.to_numpy())
             covered = False
             for run, start, end in zip(least[first][shared].tolist(), first[shared].tolist(), last[shared].tolist()):
                 piece = text[start:end]
@@ -238,12 +238,13 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PART) or 1
-    copies, held = repeated_anchors(documents, _runs)
+    copies, held = repeated_anchors(documents, _runs, parts)
     match = F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     pieces = held.mapInArrow(_cut_out(parts), f"part long, key_id array<{kind}>, key_text array<long>, places binary, pieces binary")
     spans = pieces.groupBy("part").applyInArrow(_repeats, f"key_id {kind}, key_text long, start long, end long")
-    found = spans.groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumn("copy", F.lit(False)).unionByName(
+    # Dealt out as they are, which takes less room than lists of them.
+    found = spans.repartition("key_id", "key_text").groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumn("copy", F.lit(False)).unionByName(
         copies.withColumn("copy", F.lit(True)), allowMissingColumns=True).select(F.col("key_id").alias("id"), F.col("key_text").alias("sum"), "spans", "copy")
     text = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
     joined = documents.select(F.struct("*").alias("document"), *row_key()).join(found, match, "left")
