@@ -33,6 +33,8 @@ LENGTH, RUN = 50, 20
 SORTED = 400_000
 #: Bytes of text cut into stretches at a time, and to a part of the hash range.
 READ, PART = 8_000_000, 4_000_000
+#: Bytes of text whose samples are compared at a time.
+SAMPLED = 32_000_000
 
 
 def _represented(text: bytes) -> np.ndarray:
@@ -56,10 +58,11 @@ def document_order(ids: pa.Array, sums: pa.Array) -> np.ndarray:
     return places
 
 
-def _cut_out(parts: int):
+def _cut_out(parts: int, ranges: int):
     """(key_id, key_text, text, anchors) to the stretches whose strings a shared run represents, packed by part of the hash range.
 
     Where an earlier document of the same batch has a stretch in full, only its place goes on.
+    ``ranges`` is the number of parts that the anchors were shortened by.
     """
 
     def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -71,7 +74,7 @@ def _cut_out(parts: int):
             least = _represented(text)
             first = changes(least)
             last = np.concatenate([first[1:], [len(least)]]) + LENGTH - 1
-            shared = np.isin(shortened(least[first], parts), anchors.values.to_numpy())
+            shared = np.isin(shortened(least[first], ranges), anchors.values.to_numpy())
             covered = False
             for run, start, end in zip(least[first][shared].tolist(), first[shared].tolist(), last[shared].tolist()):
                 piece = text[start:end]
@@ -237,11 +240,11 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     task's memory.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // PART) or 1
-    copies, held = repeated_anchors(documents, _runs, parts)
+    parts, ranges = (-(-size // each) or 1 for each in (PART, SAMPLED))
+    copies, held = repeated_anchors(documents, _runs, ranges)
     match = F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    pieces = held.mapInArrow(_cut_out(parts), f"part long, key_id array<{kind}>, key_text array<long>, places binary, pieces binary")
+    pieces = held.mapInArrow(_cut_out(parts, ranges), f"part long, key_id array<{kind}>, key_text array<long>, places binary, pieces binary")
     spans = pieces.groupBy("part").applyInArrow(_repeats, f"key_id {kind}, key_text long, start long, end long")
     # Dealt out as they are, which takes less room than lists of them.
     found = spans.repartition("key_id", "key_text").groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumn("copy", F.lit(False)).unionByName(
