@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import table
+from quarry.llm.common import pack, table, unpack
 from quarry.session import checkpointed
 
 #: Bits that the index keeps of each component.
 SLICES = 5
-#: Vectors to a block of the index, queries to a block of queries.
-VECTORS, QUERIES = 8192, 64
+#: Vectors to a block of the index (more in a large index, up to ``MOST``), queries to a block of queries.
+VECTORS, MOST, QUERIES = 8192, 65536, 4096
+#: Scores that are worked out at a time.
+SCORES = 1 << 19
 
 
 def _blocks(size: int):
@@ -35,11 +37,11 @@ def _blocks(size: int):
 
         def block(width: int) -> pa.RecordBatch:
             ids, rows = held.pop(width)
-            return pa.RecordBatch.from_pydict({"width": [width], "ids": [np.array(ids, np.int64).tobytes()], "vectors": [np.array(rows, np.int64).tobytes()]},
-                                              pa.schema([("width", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
+            return pa.RecordBatch.from_pydict({"width": [width], "vectors": [pack(np.array(ids, np.int64), np.concatenate(rows))]},
+                                              pa.schema([("width", pa.int32()), ("vectors", pa.binary())]))
 
         for batch in batches:
-            for key, values in zip(batch["id"].to_pylist(), batch["values"].to_pylist()):
+            for key, values in zip(batch["id"].to_pylist(), (v.values.to_numpy() for v in batch["values"])):
                 ids, rows = held.setdefault(len(values), ([], []))
                 ids.append(key)
                 rows.append(values)
@@ -56,7 +58,7 @@ def slice_bits(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     low = vectors.min(0)
     above = vectors - low
     cut = max(0, int(above.max()).bit_length() - SLICES)
-    bits = (above >> cut)[:, :, None] >> np.arange(SLICES) & 1
+    bits = (above >> cut).astype(np.uint8)[:, :, None] >> np.arange(SLICES, dtype=np.uint8) & 1
     padded = np.zeros((-(-len(vectors) // 64) * 64, *bits.shape[1:]), np.uint8)
     padded[: len(vectors)] = bits
     return np.ascontiguousarray(np.packbits(padded, axis=0, bitorder="little").transpose(1, 2, 0)).view(np.uint64), low, cut
@@ -128,35 +130,54 @@ def select_top(sums: list[np.ndarray], count: int, live: np.ndarray, slack: int)
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """(query id, id, score) of each query's ``k`` highest scores in a block, its own row left out."""
     slices, _, cut = slice_bits(vectors)
-    positive, negative = np.maximum(queries, 0), np.maximum(-queries, 0)
     # A negative component counts for what a vector lacks: the bitmap's complement.
     both = np.concatenate([slices, ~slices])
-    sums = add_slices(both, np.concatenate([positive, negative], axis=1))
     live = np.zeros(slices.shape[2] * 64, np.uint8)
     live[: len(ids)] = 1
     live = np.packbits(live, bitorder="little").view(np.uint64)
-    # Cut-off bits add less than one unit of the last kept bit for each unit of the query.
-    slack = np.abs(queries).sum(1) if cut else np.zeros(len(queries), np.int64)
-    for q, own in enumerate(query_ids):
-        rows = select_top([s[q] for s in sums], min(len(ids), k + 1), live, int(slack[q]))
-        rows = rows[ids[rows] != own]
-        scores = vectors[rows] @ queries[q]
-        for r in np.lexsort((ids[rows], -scores))[:k]:
-            yield int(own), int(ids[rows[r]]), int(scores[r])
+    step = max(1, SCORES // len(ids))
+    for at in range(0, len(queries), step):
+        some = queries[at : at + step]
+        sums = add_slices(both, np.concatenate([np.maximum(some, 0), np.maximum(-some, 0)], axis=1))
+        # Cut-off bits add less than one unit of the last kept bit for each unit of the query.
+        slack = np.abs(some).sum(1) if cut else np.zeros(len(some), np.int64)
+        for q, own in enumerate(query_ids[at : at + step]):
+            rows = select_top([s[q] for s in sums], min(len(ids), k + 1), live, int(slack[q]))
+            rows = rows[ids[rows] != own]
+            scores = vectors[rows] @ some[q]
+            for r in np.lexsort((ids[rows], -scores))[:k]:
+                yield int(own), int(ids[rows[r]]), int(scores[r])
 
 
 def _matched(k: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                shape = (-1, row["width"])
-                read = lambda name: np.frombuffer(row[name], np.int64)
-                found = [*best_of_block(read("queries").reshape(shape), read("query_ids"), read("vectors").reshape(shape), read("ids"), k)]
+            for width, *blocks in zip(batch["width"].to_pylist(), batch["queries"], batch["vectors"]):
+                (query_ids, queries), (ids, vectors) = (unpack(b.as_py()) for b in blocks)
+                found = [*best_of_block(queries.reshape(-1, width), query_ids, vectors.reshape(-1, width), ids, k)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], ["query_id", "id", "score"])
 
     return match
 
 
+def block_pairs(whole: DataFrame, is_query: Column) -> DataFrame:
+    """Every block of queries beside every block of the index with vectors as long: width, queries, vectors.
+
+    How the rows of ``whole`` are dealt out doesn't matter: blocks are filled across
+    partitions. A block of the index is sent once for each ``QUERIES`` queries.
+    """
+    total, asking = whole.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
+    size = min(MOST, max(VECTORS, total // 64))
+    rows, kind = whole.select("id", "values"), "width int, vectors binary"
+    numbered = lambda blocks, name: checkpointed(blocks.withColumn(name, F.monotonically_increasing_id()))
+    index = numbered(rows.coalesce(-(-total // size) or 1).mapInArrow(_blocks(size), kind), "block")
+    asked = numbered(whole.where(is_query).select("id", "values").repartition(-(-asking // QUERIES) or 1).mapInArrow(_blocks(QUERIES), kind), "asked")
+    pairs = checkpointed(index.select("width", "block").join(asked.select("width", "asked"), "width").select("block", "asked"))
+    # Fixed numbers of partitions: the work lies in the pairs, however few bytes they have.
+    deal = lambda blocks, name: blocks.join(F.broadcast(pairs), name).repartition(max(1, pairs.count()), "block", "asked")
+    return deal(index, "block").join(deal(asked, "asked").select("block", "asked", F.col("vectors").alias("queries")), ["block", "asked"]).select("width", "queries", "vectors")
+
+
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """Each query's ``k`` highest inner products with all other vectors.
 
@@ -167,17 +188,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     fit 64 bits.
     """
     whole = vectors.where(F.col("id").isNotNull() & (F.size("values") > 0) & ~F.exists("values", lambda v: v.isNull()))
-    kind = "width int, ids binary, vectors binary"
-    index = checkpointed(whole.select("id", "values").mapInArrow(_blocks(VECTORS), kind))
-    asked = checkpointed(whole.where(is_query).select("id", "values").mapInArrow(_blocks(QUERIES), kind))
-    # Every block of queries meets every block of the index; the pairs spread by the hash of both.
-    blocks = [b.select("width", "ids", "vectors", F.xxhash64("ids").alias("block")) for b in (index, asked)]
-    pairs = blocks[0].select("width", "block").join(blocks[1].select("width", F.col("block").alias("asked")), "width")
-    met = (
-        pairs.repartition("block", "asked").join(blocks[0].drop("width"), "block")
-        .join(blocks[1].select(F.col("block").alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "asked")
-    )
-    found = met.select("width", "ids", "vectors", "query_ids", "queries").mapInArrow(_matched(k), "query_id long, id long, score long")
+    found = block_pairs(whole, is_query).mapInArrow(_matched(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

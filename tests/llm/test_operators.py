@@ -121,6 +121,12 @@ def test_top_inner_products(spark, scale):
         assert got[q] == [(i, scores[i]) for i in sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:4]]
 
 
+def test_index_is_not_copied_for_every_partition(spark):
+    df = spark.range(0, 600, 1, 40).select("id", F.array("id", -F.col("id")).alias("values"))
+    pairs = topk.block_pairs(df, F.col("id") % 10 == 0).collect()
+    assert [[len(topk.unpack(b)[0]) for b in (r.queries, r.vectors)] for r in pairs] == [[60, 600]]
+
+
 def test_packing_holds_every_token_once(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(documents, path, length=128, block=1000).collect()
