@@ -88,6 +88,21 @@ def cancelled_trip_waits(feed: DataFrame, trips: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- journeys
 
 
+def next_arrivals(rides: DataFrame, reached: DataFrame) -> DataFrame:
+    """Where rides lead that can be boarded since the last round: stop_id, found.
+
+    ``reached`` has each stop's time ``at`` and the one known before, ``was``. A call that
+    left late enough for the earlier time has been followed already. Rides stay where
+    they are as long as the improved stops are few enough for Spark to send them there.
+    """
+    improved = reached.where(F.coalesce(F.col("at") < F.col("was"), F.lit(True))).select(F.col("stop_id").alias("board"), "at", "was")
+    leaves = F.col("call.departure")
+    boarded = rides.select("calls", F.posexplode("calls").alias("k", "call")).join(improved, F.col("call.stop_id") == F.col("board")).where(
+        (leaves >= F.col("at")) & F.coalesce(leaves < F.col("was"), F.lit(True)))
+    later = boarded.select(leaves.alias("since"), F.explode(F.slice("calls", F.col("k") + 2, F.size("calls"))).alias("call"))
+    return later.where(F.col("call.arrival") >= F.col("since")).groupBy(F.col("call.stop_id").alias("stop_id")).agg(F.min("call.arrival").alias("found"))
+
+
 def earliest_arrivals(feed: DataFrame, start: dt.datetime, origin: str | None = None) -> DataFrame:
     """From one stop and time, when every other stop can be reached first with the trips as they ran.
 
@@ -95,28 +110,20 @@ def earliest_arrivals(feed: DataFrame, start: dt.datetime, origin: str | None =
     by default the stop that most trips call at. Every round takes all trips that the
     last one made reachable, so there are as many rounds as the longest journey has trips.
     """
-    ran = newest_run_reports(feed, "stop_time_update").where(F.col("schedule_relationship") != CANCELLED)
-    calls = ran.select("trip_id", "start_date", F.posexplode("stop_time_update").alias("k", "call")).select(
-        F.struct("trip_id", "start_date").alias("ride"), "k", F.col("call.stop_id").alias("stop_id"),
-        F.col("call.arrival.time").alias("arrival"), F.col("call.departure.time").alias("departure")).where("stop_id IS NOT NULL")
-    calls = stored_table(calls, "calls")
+    calls = F.transform(F.filter("stop_time_update", lambda call: call["stop_id"].isNotNull()), lambda call: F.struct(
+        call["stop_id"].alias("stop_id"), call["arrival"]["time"].alias("arrival"), call["departure"]["time"].alias("departure")))
+    ran = newest_run_reports(feed.withColumn("stop_time_update", calls), "stop_time_update").where(F.col("schedule_relationship") != CANCELLED)
+    rides = stored_table(ran.select(F.col("stop_time_update").alias("calls")), "rides")
     if origin is None:
-        busiest = calls.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").first()
+        busiest = rides.select(F.explode("calls.stop_id").alias("stop_id")).groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").first()
         if busiest is None:
             return feed.sparkSession.createDataFrame([], "stop_id string, earliest_arrival timestamp")
         origin = busiest.stop_id
-    first = feed.sparkSession.createDataFrame([(origin, int(start.timestamp()), True)], "stop_id string, at long, new boolean")
+    first = feed.sparkSession.createDataFrame([(origin, int(start.timestamp()), None)], "stop_id string, at long, was long")
     reached = stored_table(first, "reached")
-    before = Window.partitionBy("ride").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    while not reached.where("new").isEmpty():
-        # Trips that call at a stop whose time has just improved.
-        touched = calls.join(reached.where("new").select("stop_id", F.col("at").alias("since")), "stop_id").where(F.col("departure") >= F.col("since"))
-        rides = calls.join(touched.select("ride").distinct(), "ride", "left_semi").join(reached.select("stop_id", "at"), "stop_id", "left")
-        boarded = F.min(F.when(F.col("departure") >= F.col("at"), F.col("departure"))).over(before)
-        found = rides.withColumn("boarded", boarded).where(F.col("boarded") <= F.col("arrival")).groupBy("stop_id").agg(F.min("arrival").alias("found"))
-        met = reached.drop("new").join(found, "stop_id", "full")
-        better = F.coalesce(F.col("found") < F.col("at"), F.col("at").isNull())
-        reached = stored_table(met.select("stop_id", F.least("at", "found").alias("at"), better.alias("new")), "reached")
+    while not reached.where("was IS NULL OR at < was").isEmpty():
+        met = reached.select("stop_id", F.col("at").alias("was")).join(next_arrivals(rides, reached), "stop_id", "full")
+        reached = stored_table(met.select("stop_id", F.least("was", "found").alias("at"), "was"), "reached")
     return reached.select("stop_id", F.timestamp_seconds("at").alias("earliest_arrival"))
 
 

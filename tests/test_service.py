@@ -117,3 +117,11 @@ def test_earliest_arrivals_equal_repeated_improvement(spark, origin):
     feed = _feed(spark, rows)
     got = {r.stop_id: r.earliest_arrival.timestamp() for r in service.earliest_arrivals(feed, start, origin).collect()}
     assert got == _arrivals(feed, base, origin) and (len(got) > 5 or origin == "nowhere")
+
+
+def test_a_ride_is_followed_only_once(spark):
+    """Stop A was reached at 10 and now is at 5: only what left in between is new."""
+    rides = spark.createDataFrame([([("A", None, 12), ("B", 20, None)],), ([("A", None, 7), ("C", 6, None), ("D", 9, None)],), ([("E", None, 8), ("F", 9, None)],)],
+                                  "calls array<struct<stop_id: string, arrival: long, departure: long>>")
+    reached = spark.createDataFrame([("A", 5, 10), ("E", 1, 1)], "stop_id string, at long, was long")
+    assert [tuple(r) for r in service.next_arrivals(rides, reached).collect()] == [("D", 9)]
