@@ -187,9 +187,9 @@ def _entity_row(file_name, modified, entity) -> dict:
     }
 
 
-# Decoded entities per Arrow batch handed back to Spark, so a batch of large
-# snapshot files is never held whole as Python objects.
-ENTITIES_PER_BATCH = 20_000
+# Decoded entities and stop updates per Arrow batch handed back to Spark, so many
+# or large snapshot files are never held whole as Python objects.
+PARTS_PER_BATCH = 20_000
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +200,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     message_class = feed_message_class()
     arrow_schema = to_arrow_schema(ENTITY_SCHEMA)
     rows: list[dict] = []
+    parts = 0
     for batch in batches:
         for path, modified, content in zip(
             batch.column("path").to_pylist(),
             batch.column("modificationTime").to_pylist(),
-            batch.column("content").to_pylist(),
+            (content.as_py() for content in batch.column("content")),
         ):
             file_name = path.rsplit("/", 1)[-1]
             feed = message_class()
@@ -215,9 +216,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 continue
             for entity in feed.entity:
                 rows.append(_entity_row(file_name, modified, entity))
-                if len(rows) >= ENTITIES_PER_BATCH:
+                parts += 1 + len(entity.trip_update.stop_time_update)
+                if parts >= PARTS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                    rows = []
+                    rows, parts = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
@@ -278,7 +280,7 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     message_class = feed_message_class()
     for batch in batches:
         entities, errors = [], []
-        for content in batch.column("content").to_pylist():
+        for content in (content.as_py() for content in batch.column("content")):
             feed = message_class()
             try:
                 feed.ParseFromString(content)

@@ -8,6 +8,7 @@ import json
 import os
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.plans import leagues as L
@@ -373,3 +374,16 @@ def test_data_lines_leave_out_each_header(spark, workdir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted(got) == sorted([("a.csv", line) for line in body] + [("b.csv", " 1;'x"), ("b.csv", "last")])
+
+
+def test_decoded_batches_are_bounded_by_stop_updates():
+    message = feed.feed_message_class()()
+    for k in range(100):
+        updates = message.entity.add(id=str(k)).trip_update.stop_time_update
+        for n in range(25):
+            updates.add(stop_sequence=n)
+    content = message.SerializeToString()
+    files = pa.RecordBatch.from_pydict({"path": [f"trip_updates_{k}.pb" for k in range(20)], "modificationTime": [dt.datetime(2026, 3, 2)] * 20, "content": [content] * 20})
+    found = [(len(b), sum(map(len, b["stop_time_update"].to_pylist()))) for b in feed._decode_batches(iter([files]))]
+    assert sum(n for n, _ in found) == 2000 and sum(stops for _, stops in found) == 50_000
+    assert max(n + stops for n, stops in found) < 21_000
