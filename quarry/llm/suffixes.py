@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.common import pack, row_key, table, unpack
-from quarry.llm.repeats import repeated_anchors, shortened
+from quarry.llm.repeats import dealt_anchors, shortened, texts_beside
 from quarry.llm.words import changes, least_within, windows
 
 #: Bytes to a repeated string, and to the runs that represent it.
@@ -59,22 +59,23 @@ def document_order(ids: pa.Array, sums: pa.Array) -> np.ndarray:
 
 
 def _cut_out(parts: int, ranges: int):
-    """(key_id, key_text, text, anchors) to the stretches whose strings a shared run represents, packed by part of the hash range.
+    """What ``dealt_anchors`` gives to the stretches whose strings a shared run represents, packed by part of the hash range.
 
     Where an earlier document of the same batch has a stretch in full, only its place goes on.
     ``ranges`` is the number of parts that the anchors were shortened by.
     """
 
-    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def packed(batch: pa.RecordBatch, recurring: np.ndarray) -> pa.RecordBatch:
         places = document_order(batch["key_id"], batch["key_text"])
         order = np.argsort(places, kind="stable")
         batch, places = batch.take(pa.array(order)), places[order].tolist()
         rows, runs, starts, ends, pieces, seen = [], [], [], [], [], {}
-        for row, (text, anchors) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["anchors"])):
-            least = _represented(text)
+        for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
+            least = _represented(text or b"")
             first = changes(least)
-            last = np.concatenate([first[1:], [len(least)]]) + LENGTH - 1
-            shared = np.isin(shortened(least[first], ranges), anchors.values.to_numpy())
+            last = np.append(first, len(least))[1:] + LENGTH - 1
+            short = shortened(least[first], ranges)
+            shared = np.searchsorted(recurring, short, "right") > np.searchsorted(recurring, short)
             covered = False
             for run, start, end in zip(least[first][shared].tolist(), first[shared].tolist(), last[shared].tolist()):
                 piece = text[start:end]
@@ -105,11 +106,11 @@ def _cut_out(parts: int, ranges: int):
             ["part", "key_id", "key_text", "places", "pieces"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, start = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)), 0
+        for batch, recurring in texts_beside(batches):
+            sizes, start = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()), 0
             while start < len(batch):
                 stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + READ)))
-                yield packed(batch.slice(start, stop - start))
+                yield packed(batch.slice(start, stop - start), recurring)
                 start = stop
 
     return cut
@@ -241,7 +242,7 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, ranges = (-(-size // each) or 1 for each in (PART, SAMPLED))
-    copies, held = repeated_anchors(documents, _runs, ranges)
+    copies, held = dealt_anchors(documents, _runs, ranges)
     match = F.col("key_id").eqNullSafe(F.col("id")) & (F.col("key_text") == F.col("sum"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     pieces = held.mapInArrow(_cut_out(parts, ranges), f"part long, key_id array<{kind}>, key_text array<long>, places binary, pieces binary")

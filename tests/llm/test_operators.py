@@ -15,11 +15,12 @@ from collections import Counter, defaultdict
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from quarry.llm import exact, lines, mixing, near, packing, phrases, secrets, suffixes, topk, toxicity
+from quarry.llm import exact, lines, mixing, near, packing, phrases, repeats, secrets, suffixes, topk, toxicity
 
 SCHEMA = "doc_id long, text string, source string, kept string, size long, row string"
 
@@ -178,6 +179,28 @@ def test_repeated_strings(documents, texts, monkeypatch, read, part):
     assert {r[0]: tuple(r[1:]) for r in got.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()} == want
 
 
+def test_recurring_samples_return_once_for_each_share_of_the_texts(spark, monkeypatch):
+    """Made-up texts that all quote one passage: more parts of the hash range don't bring more rows for each text."""
+    monkeypatch.setattr(repeats, "SHARES", 3)
+    rng = random.Random(12)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    quoted = prose(900)
+    rows = [(k, prose(70) + quoted) for k in range(150)]
+    documents = spark.createDataFrame(rows + [(k + 200, t) for k, t in rows[:20]] + [(None, None)], "doc_id long, text string").repartition(5)
+    copies, dealt = repeats.dealt_anchors(documents, suffixes._runs, 16)
+    assert dealt.where("anchors is not null").count() <= 3 * 16
+    assert {r.key_id for r in copies.collect()} == set(range(200, 220))
+    seen = dealt.mapInArrow(_ids_and_shares_known, "key_id long, known double").collect()
+    assert sorted(r.key_id for r in seen if r.key_id is not None) == list(range(150))
+    assert all(r.known > 0.8 for r in seen if r.key_id is not None)
+
+
+def _ids_and_shares_known(batches):
+    for batch, recurring in repeats.texts_beside(batches):
+        known = [np.isin(repeats.shortened(least, 16), recurring).mean() if len(least) else 0.0 for least, _ in suffixes._runs(batch["text"])]
+        yield pa.RecordBatch.from_arrays([batch["key_id"], pa.array(known, pa.float64())], ["key_id", "known"])
+
+
 @pytest.mark.parametrize("times", [1, 2])
 def test_repeated_passages(documents, texts, times):
     """Also where every row stands twice: both keep what one would."""
