@@ -43,7 +43,7 @@ def shortened(anchors: np.ndarray, parts: int) -> np.ndarray:
     return (anchors // np.uint64(parts)).astype(np.uint32).view(np.int32)
 
 
-def _packed(represent: Represent, parts: int, short: bool):
+def _packed(represent: Represent, parts: int):
     """(key_text, text) to the representatives by part of the hash range, whose they are, and which are known to recur.
 
     A representative that several texts of a batch have is known to recur. One
@@ -71,7 +71,7 @@ def _packed(represent: Represent, parts: int, short: bool):
                 order = np.lexsort((keys, part))
                 start = changes(part[order])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[order][start]), *(_lists(v[order], start) for v in (keys, shortened(anchors, parts) if short else anchors.view(np.int64), known))],
+                    [pa.array(part[order][start]), *(_lists(v[order], start) for v in (keys, shortened(anchors, parts), known))],
                     ["part", "keys", "anchors", "known"])
 
     return pack
@@ -89,7 +89,7 @@ def _shared(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _recurring(rows: pa.Table) -> pa.Table:
-    """The representatives in one part of the hash range that several texts have, by text."""
+    """The shortened representatives in one part of the hash range that several texts have, by text."""
     keys, anchors = _shared(rows)
     order = np.argsort(keys, kind="stable")
     start = changes(keys[order])
@@ -109,37 +109,35 @@ def _recurring_by_share(shares: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """key_id, key_text of every row whose whole text also stands in a row with a smaller id, and the first row of each such text."""
+    """key_id, key_text of every row whose whole text also stands in a row with a smaller id, and the first row of each text."""
     keys = documents.select(*row_key(), F.xxhash64(F.lit(1), "text").alias("same")).distinct()
     # A null id comes before all others.
-    firsts = keys.groupBy("key_text", "same").agg(F.min(F.struct("key_id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return checkpointed(keys.join(firsts, ["key_text", "same"]).where(~F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text")), firsts
+    firsts = keys.groupBy("key_text", "same").agg(F.min(F.struct("key_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+    return checkpointed(keys.join(firsts.where("n > 1"), ["key_text", "same"]).where(~F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text")), firsts
 
 
-def _pack(documents: DataFrame, represent: Represent, parts: int, short: bool) -> DataFrame:
+def _pack(documents: DataFrame, represent: Represent, parts: int) -> DataFrame:
     """The representatives of all texts, packed by part of the hash range."""
     return documents.select(F.xxhash64("text").alias("key_text"), "text").mapInArrow(
-        _packed(represent, parts, short), f"part int, keys array<long>, anchors array<{'int' if short else 'long'}>, known array<boolean>")
+        _packed(represent, parts), "part int, keys array<long>, anchors array<int>, known array<boolean>")
 
 
-def repeated_anchors(documents: DataFrame, represent: Represent) -> tuple[DataFrame, DataFrame]:
+def repeated_anchors(documents: DataFrame, represent: Represent, parts: int) -> tuple[DataFrame, DataFrame]:
     """The copies among ``documents``, and the representatives that different texts share.
 
     ``represent`` gives for each text its distinct 64-bit representatives and
-    whether each occurs again in the same text. Returns two tables: key_id,
-    key_text of every row whose whole text also stands in a row with a smaller
-    id; and, of the other rows that have any, key_id, key_text, text and ``anchors``,
-    the representatives that occur in another text or again in this one.
+    whether each occurs again in the same text; ``parts`` says into how many parts
+    the hash range is cut. Returns two tables: key_id, key_text of every row whose
+    whole text also stands in a row with a smaller id; and id, sum (the key of a row)
+    and ``anchors`` of the other rows that have any: the representatives, ``shortened``,
+    that occur in another text or again in this one. The few that are then taken for
+    each other only make more text take part.
     """
     copies, firsts = _copies(documents)
-    # Several parts to a task keep what a task holds at a time small.
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = _pack(documents, represent, parts, False).groupBy("part").applyInArrow(_recurring, "key_text long, anchors array<long>")
+    shared = _pack(documents, represent, parts).groupBy("part").applyInArrow(_recurring, "key_text long, anchors array<int>")
     anchors = shared.groupBy("key_text").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
-    # Of equal texts the first alone goes on; told by the small side, so that texts move once.
-    only = firsts.select("key_text", "first").dropDuplicates(["key_text"])
-    texts = documents.select(*row_key(), "text").join(anchors.join(only, "key_text", "left"), "key_text")
-    return copies, texts.where(F.col("first").isNull() | F.col("key_id").eqNullSafe(F.col("first.key_id"))).select("key_id", "key_text", "text", "anchors")
+    # Of equal texts the first alone goes on.
+    return copies, anchors.join(firsts, "key_text").select(F.col("first.key_id").alias("id"), F.col("key_text").alias("sum"), "anchors")
 
 
 def dealt_anchors(documents: DataFrame, represent: Represent, parts: int) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +150,7 @@ def dealt_anchors(documents: DataFrame, represent: Represent, parts: int) -> tup
     are then taken for each other only make more text take part.
     """
     copies, _ = _copies(documents)
-    anchors = _pack(documents, represent, parts, True).groupBy("part").applyInArrow(_recurring_by_share(SHARES), "share long, anchors array<int>")
+    anchors = _pack(documents, represent, parts).groupBy("part").applyInArrow(_recurring_by_share(SHARES), "share long, anchors array<int>")
     texts = documents.select(*row_key(), "text").withColumn("share", F.pmod("key_text", F.lit(SHARES)))
     dealt = texts.unionByName(anchors, allowMissingColumns=True).repartition("share")
     # Nulls come first, and with them the rows that hold representatives.

@@ -216,6 +216,21 @@ def test_repeated_passages(documents, texts, times):
     assert sorted(map(tuple, got.select("document.doc_id", "n_words", "n_removed", "kept").collect())) == sorted((i, *w) for i, w in want.items() for _ in range(times))
 
 
+def test_repeated_passages_move_texts_once(spark, documents, tmp_path):
+    """Spark deals the texts out once for both joins, for whole rows and for the report."""
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    stored = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        for found in (phrases.drop_repeated_passages(stored), phrases.repeated_passages_report(spark, str(tmp_path))):
+            found.collect()
+            plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert "ReusedExchange [document#" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_near_duplicates(documents, texts):
     sets = []
     for text in texts:
